@@ -42,3 +42,18 @@ def left_anti(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
     for k in on:
         cond = cond & fact[k].isNotNull()
     return fact.where(cond).join(dim.select(*on).distinct(), list(on), "left_anti")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (``<=>``).
+
+    Spark still plans this as a hash-partitioned equi-join; the result keeps the
+    left side's key columns and the right side's other columns.
+    """
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
