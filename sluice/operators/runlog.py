@@ -21,11 +21,14 @@ def _micros(c: str):
     return F.unix_micros(F.col(c))
 
 
+def is_(event: str):
+    return F.col("event") == event
+
+
 def stage_metrics(log: DataFrame) -> DataFrame:
     """One row per (run, stage) with a 'start' event: status, duration in
     seconds, the output size from its 'end' event and a byte estimate."""
     ev = log.distinct()
-    is_ = lambda e: F.col("event") == e
     per = ev.groupBy("run_id", "stage").agg(
         F.count_if(is_("start")).alias("__starts"),
         F.count_if(is_("error")).alias("__errors"),

@@ -77,9 +77,12 @@ def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.enrich_transactions(silver_transactions(spark, source_dir), silver_clients(spark, source_dir))
 
 
-def publish_enriched(df: DataFrame, path: str) -> DataFrame:
-    """Refuse an empty enriched table, then replace it partitioned by ``year``."""
-    require_rows(df, "enriched transactions")
+def publish_enriched(df: DataFrame, path: str, source: DataFrame | None = None) -> DataFrame:
+    """Refuse an empty enriched table, then replace it partitioned by ``year``.
+
+    The left join keeps every transaction, so the table is empty exactly when
+    its transactions ``source`` is; the probe reads that instead of the join."""
+    require_rows(source if source is not None else df, "enriched transactions")
     write_table(df, path, ["year"])
     return df.sparkSession.read.parquet(path).select(*B.ENRICHED_COLUMNS)
 
@@ -87,7 +90,8 @@ def publish_enriched(df: DataFrame, path: str) -> DataFrame:
 def enrich_joined_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and store the enriched table (partitioned by ``year``)."""
     root = root or fresh_root(spark, "enriched")
-    return publish_enriched(enriched(spark, source_dir), f"{root}/silver/joined")
+    return publish_enriched(enriched(spark, source_dir), f"{root}/silver/joined",
+                            bronze_transactions(spark, source_dir))
 
 
 ENRICH_JOINED_TRANSACTIONS_SQL = ENRICHED_SQL

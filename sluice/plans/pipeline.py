@@ -12,7 +12,6 @@ own write, so measuring costs no extra scan.
 from __future__ import annotations
 
 import datetime as dt
-import traceback
 import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -34,16 +33,19 @@ from sluice.sources.sinks import export_tables, write_table
 LOG_SCHEMA = "run_id string, stage string, event string, at timestamp, rows bigint, cols int, message string"
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
 class StageLog:
     """Records stage events of one run and appends them to the run log table."""
 
     def __init__(self, spark: SparkSession, path: str, run_id: str):
         self.spark, self.path, self.run_id = spark, path, run_id
 
-    def _write(self, stage: str, event: str, rows=None, cols=None, message=None) -> None:
-        at = dt.datetime.now(dt.timezone.utc)
-        row = [(self.run_id, stage, event, at, rows, cols, message)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).write.mode("append").parquet(self.path)
+    def _write(self, events) -> None:
+        rows = [(self.run_id, *e) for e in events]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.path)
 
     def done_stages(self) -> set[str]:
         """Stages of this run that already succeeded (an error wins over an end)."""
@@ -57,15 +59,18 @@ class StageLog:
 
     @contextmanager
     def stage(self, name: str):
-        """Log 'start', then 'end' with the recorded size, or 'error' on failure."""
-        self._write(name, "start")
+        """Log the stage's 'start' with its 'end' (and recorded size) when it
+        finishes, or with an 'error' when it fails.  Both events of a stage go in
+        one append; a stage cut off by a lost driver leaves no events and so
+        counts as not succeeded, which is what a resume needs."""
+        start = (name, "start", _now(), None, None, None)
         size: dict = {}
         try:
             yield size
         except Exception as exc:
-            self._write(name, "error", message=f"{type(exc).__name__}: {exc}"[:2000])
+            self._write([start, (name, "error", _now(), None, None, f"{type(exc).__name__}: {exc}"[:2000])])
             raise
-        self._write(name, "end", size.get("rows"), size.get("cols"), "completed")
+        self._write([start, (name, "end", _now(), size.get("rows"), size.get("cols"), "completed")])
 
 
 def observed_write(df: DataFrame, size: dict, write: Callable[[DataFrame], None]) -> None:
@@ -113,14 +118,15 @@ def run_pipeline(
         tx = prior_transactions.where(F.col("run_date") != day).unionByName(spark.read.parquet(bronze_tx))
         cl = prior_clients.where(F.col("run_date") != day).unionByName(spark.read.parquet(bronze_cl))
         stx, scl = B.silver_transactions(tx), B.silver_clients(cl)
-        require_rows(stx, "silver transactions")
-        require_rows(scl, "silver clients")
+        require_rows(tx, "silver transactions")
+        require_rows(cl, "silver clients")
         observed_write(stx, size, lambda d: write_table(d, silver_tx, ["year"]))
         write_table(scl, silver_cl, ["year"])
 
     def enrichment(size):
-        e = B.enrich_transactions(spark.read.parquet(silver_tx), spark.read.parquet(silver_cl))
-        require_rows(e, "enriched transactions")
+        stored_tx = spark.read.parquet(silver_tx)
+        e = B.enrich_transactions(stored_tx, spark.read.parquet(silver_cl))
+        require_rows(stored_tx, "enriched transactions")
         observed_write(e, size, lambda d: write_table(d, joined, ["year"]))
 
     def data_quality(size):
@@ -155,6 +161,3 @@ def stage_log_table(spark: SparkSession, root: str) -> DataFrame:
     """The run log written by :func:`run_pipeline` under ``root``."""
     return spark.read.parquet(f"{root}/_runs/stage_log")
 
-
-def format_failure(exc: BaseException) -> str:
-    return "".join(traceback.format_exception_only(type(exc), exc)).strip()

@@ -109,13 +109,15 @@ def silver_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.silver_clients(bronze_clients(spark, source_dir))
 
 
-def publish_silver(df: DataFrame, path: str, name: str) -> DataFrame:
+def publish_silver(df: DataFrame, path: str, name: str, source: DataFrame | None = None) -> DataFrame:
     """Refuse an empty table, then replace ``path`` partitioned by ``year``.
 
-    The emptiness check is a ``limit 1`` probe, so it stops at the first row
-    rather than computing the table twice.
+    Deduplication keeps at least one row per key, so Silver is empty exactly
+    when its landed ``source`` is; probing the source for one row costs a
+    partial scan, where probing the result would run the whole deduplication
+    a second time before the write.
     """
-    require_rows(df, name)
+    require_rows(source if source is not None else df, name)
     write_table(df, path, ["year"])
     return df.sparkSession.read.parquet(path)
 
@@ -142,8 +144,9 @@ CONFORM_CLIENTS_SQL = TYPED_CLIENTS_SQL
 def clean_silver_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and store Silver transactions (partitioned by ``year``)."""
     root = root or fresh_root(spark, "silver")
+    bronze = bronze_transactions(spark, source_dir)
     return publish_silver(
-        silver_transactions(spark, source_dir), f"{root}/silver/transactions", "silver transactions"
+        B.silver_transactions(bronze), f"{root}/silver/transactions", "silver transactions", bronze
     ).select(*B.SILVER_TRANSACTION_COLUMNS)
 
 
@@ -153,8 +156,9 @@ CLEAN_SILVER_TRANSACTIONS_SQL = SILVER_TRANSACTIONS_SQL
 def clean_silver_clients(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and store Silver clients (partitioned by ``year``)."""
     root = root or fresh_root(spark, "silver")
+    bronze = bronze_clients(spark, source_dir)
     return publish_silver(
-        silver_clients(spark, source_dir), f"{root}/silver/clients", "silver clients"
+        B.silver_clients(bronze), f"{root}/silver/clients", "silver clients", bronze
     ).select(*B.SILVER_CLIENT_COLUMNS)
 
 

@@ -44,11 +44,14 @@ def test_heavy_hitters_match_exact_shares(spark, sf, duck):
     assert_same(I.heavy_hitter_clients(spark, sf), duck, I.HEAVY_HITTER_CLIENTS_SQL)
 
 
+def _ids(df):
+    return sorted((r[0] or "") for r in df.select("transaction_id").collect())
+
+
 def test_sample_is_reproducible_and_sized(spark, sf):
     a = I.sample_transactions_by_year(spark, sf)
     b = I.sample_transactions_by_year(spark, sf)
-    ids = lambda d: sorted((r[0] or "") for r in d.select("transaction_id").collect())
-    assert ids(a) == ids(b)
+    assert _ids(a) == _ids(b)
     silver = silver_transactions(spark, sf)
     assert a.exceptAll(silver).count() == 0
     n = {r.year: r["count"] for r in silver.groupBy("year").count().collect()}
