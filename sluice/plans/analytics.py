@@ -226,9 +226,17 @@ def client_amount_outliers(
     their client's mean amount (clients with at least ``min_rows`` rows)."""
     tx = silver_transactions(spark, source_dir).where(F.col("client_id").isNotNull())
     stats = tx.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.avg("amount").alias("client_mean"),
-        F.stddev_pop("amount").alias("client_std"),
+        F.count(F.lit(1)).alias("__n"), F.sum(_money()).alias("__s"), F.sum(_money() * _money()).alias("__ss")
+    )
+    # Mean and population variance from exact decimal sums: the result does not
+    # depend on the order partial sums are merged in, and a client whose amounts
+    # are all equal gets a variance of exactly zero.
+    n = F.col("__n")
+    spread = (n * F.col("__ss") - F.col("__s") * F.col("__s")).cast("double")
+    stats = stats.select(
+        "client_id", "__n",
+        (F.col("__s").cast("double") / n).alias("client_mean"),
+        F.sqrt(spread / (n.cast("double") * n.cast("double"))).alias("client_std"),
     ).where((F.col("__n") >= min_rows) & (F.col("client_std") > 0))
     z = (F.col("amount") - F.col("client_mean")) / F.col("client_std")
     return (
@@ -241,7 +249,10 @@ def client_amount_outliers(
 
 CLIENT_AMOUNT_OUTLIERS_SQL = f"""
 WITH s AS (SELECT * FROM ({SILVER_TRANSACTIONS_SQL}) x WHERE client_id IS NOT NULL),
-st AS (SELECT client_id, count(*) AS n, avg(amount) AS m, stddev_pop(amount) AS sd FROM s GROUP BY 1)
+d AS (SELECT client_id, count(*) AS n, SUM(CAST(amount AS DECIMAL(38,2))) AS sm,
+        SUM(CAST(amount AS DECIMAL(38,2)) * CAST(amount AS DECIMAL(38,2))) AS ss FROM s GROUP BY 1),
+st AS (SELECT client_id, n, CAST(sm AS DOUBLE) / n AS m,
+         sqrt(CAST(n * ss - sm * sm AS DOUBLE) / (CAST(n AS DOUBLE) * CAST(n AS DOUBLE))) AS sd FROM d)
 SELECT s.transaction_id, s.client_id, s.amount, st.m AS client_mean, st.sd AS client_std,
   (s.amount - st.m) / st.sd AS z
 FROM s JOIN st ON s.client_id = st.client_id

@@ -48,3 +48,18 @@ def list_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataF
         .load(path)
         .selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
     )
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session's default
+    parallelism, so the per-row work after it uses every core.
+
+    A large table already scans in thousands of splits and is returned as is;
+    only a table stored in very few row groups pays the extra exchange, which
+    then lets the typing and the map-side pre-sort of a deduplication run in
+    parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
