@@ -290,3 +290,42 @@ def amount_balance_consistency(spark: SparkSession, source_dir: str) -> DataFram
         F.count_if(checked).alias("checked_pairs"),
         F.count_if(bad).alias("inconsistent_pairs"),
     ).withColumn("inconsistent_share", F.try_divide(F.col("inconsistent_pairs"), F.col("checked_pairs")))
+
+
+def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly transactions per standardised channel (trimmed, lower-cased) and
+    each channel's share of the month's rows, since Gold adds all channels up.
+
+    Month totals come from the channel totals themselves (one row per month and
+    channel), so the share costs no second pass over the transactions.
+    """
+    tx = silver_transactions(spark, source_dir)
+    per = tx.groupBy(
+        F.year("transaction_date").cast("int").alias("year"),
+        F.month("transaction_date").cast("int").alias("month"),
+        F.lower(F.trim("channel")).alias("channel"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("transaction_id").alias("nb_transactions"),
+        exact_sum("amount").alias("total_amount"),
+    )
+    months = per.groupBy(F.col("year").alias("__y"), F.col("month").alias("__m")).agg(
+        F.sum("rows").alias("__month_rows")
+    )
+    j = per.join(
+        months, F.col("year").eqNullSafe(F.col("__y")) & F.col("month").eqNullSafe(F.col("__m")), "left"
+    )
+    return j.select(
+        "year", "month", "channel", "nb_transactions", "total_amount",
+        (F.col("rows") / F.col("__month_rows")).alias("share_of_month"),
+    )
+
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+WITH s AS (SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+             lower(trim(channel)) AS channel, transaction_id, amount FROM ({SILVER_TRANSACTIONS_SQL}) x)
+SELECT year, month, channel, count(transaction_id) AS nb_transactions,
+  CAST(SUM(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS total_amount,
+  count(*) / (SUM(count(*)) OVER (PARTITION BY year, month)) AS share_of_month
+FROM s GROUP BY 1, 2, 3
+"""

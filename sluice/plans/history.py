@@ -227,3 +227,27 @@ SELECT t.transaction_id, t.client_id, t.run_date, COALESCE(v.loan_flag, -1) AS l
 FROM ({SILVER_TRANSACTIONS_SQL}) t LEFT JOIN v ON t.client_id = v.client_id
   AND v.valid_from <= t.run_date AND (v.valid_to IS NULL OR v.valid_to > t.run_date)
 """
+
+
+def delivery_survival_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed day: rows landed, rows still current in Silver (the newest
+    delivery of their key) and rows superseded by a later or preferred copy."""
+    bronze = bronze_transactions(spark, source_dir)
+    landed = bronze.groupBy("run_date").agg(F.count(F.lit(1)).alias("landed_rows"))
+    current = silver_transactions(spark, source_dir).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("silver_rows")
+    )
+    j = landed.join(current, "run_date", "left").withColumn(
+        "silver_rows", F.coalesce(F.col("silver_rows"), F.lit(0)).cast("bigint")
+    )
+    return j.select("run_date", "landed_rows", "silver_rows",
+                    (F.col("landed_rows") - F.col("silver_rows")).alias("superseded_rows"))
+
+
+DELIVERY_SURVIVAL_BY_SNAPSHOT_SQL = f"""
+WITH l AS (SELECT run_date, count(*) AS landed_rows FROM bank_transactions GROUP BY 1),
+c AS (SELECT run_date, count(*) AS silver_rows FROM ({SILVER_TRANSACTIONS_SQL}) s GROUP BY 1)
+SELECT l.run_date, l.landed_rows, COALESCE(c.silver_rows, 0) AS silver_rows,
+  l.landed_rows - COALESCE(c.silver_rows, 0) AS superseded_rows
+FROM l LEFT JOIN c ON l.run_date = c.run_date
+"""

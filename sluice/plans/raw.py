@@ -144,3 +144,41 @@ FROM (SELECT {_UNQUOTE.format(f=_FIELDS)} AS vals FROM (
   SELECT regexp_replace(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END, '\\r$', '') AS text
   FROM raw_csv_lines WHERE dataset = 'transactions') l WHERE trim(text) <> '') v
 """
+
+
+def landing_summary_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw file: data lines, lines landed, lines quarantined for a wrong
+    field count, and lines skipped as blank or all-empty."""
+    from sluice.sources.csv_lines import data_lines, field_values, headers, with_header
+
+    lines = raw_lines(spark, source_dir)
+    parsed = with_header(data_lines(lines), headers(lines)).withColumn("values", field_values())
+    non_empty = F.exists(F.col("values"), lambda v: v.isNotNull())
+    matches = F.col("field_count") == F.coalesce(F.col("expected_count"), F.lit(-1))
+    per_file = parsed.groupBy("file_path").agg(
+        F.count_if(non_empty & matches).alias("landed_lines"),
+        F.count_if(non_empty & ~matches).alias("quarantined_lines"),
+        F.count_if(~non_empty).alias("empty_field_lines"),
+    )
+    totals = lines.where(F.col("line_number") > 1).groupBy("file_path", "dataset").agg(
+        F.count(F.lit(1)).alias("data_lines")
+    )
+    j = totals.join(per_file, "file_path", "left").na.fill(0, ["landed_lines", "quarantined_lines", "empty_field_lines"])
+    return j.select(
+        "file_path", "dataset", "data_lines", "landed_lines", "quarantined_lines",
+        (F.col("data_lines") - F.col("landed_lines") - F.col("quarantined_lines")).alias("skipped_lines"),
+    )
+
+
+LANDING_SUMMARY_BY_FILE_SQL = f"""
+WITH p AS ({_PARSED_SQL}),
+f AS (SELECT file_path,
+        count_if(len(list_filter(vals, lambda v: v IS NOT NULL)) > 0 AND field_count = COALESCE(expected_count, -1)) AS landed_lines,
+        count_if(len(list_filter(vals, lambda v: v IS NOT NULL)) > 0 AND field_count <> COALESCE(expected_count, -1)) AS quarantined_lines
+      FROM p GROUP BY 1),
+t AS (SELECT file_path, dataset, count(*) AS data_lines FROM raw_csv_lines WHERE line_number > 1 GROUP BY 1, 2)
+SELECT t.file_path, t.dataset, t.data_lines, COALESCE(f.landed_lines, 0) AS landed_lines,
+  COALESCE(f.quarantined_lines, 0) AS quarantined_lines,
+  t.data_lines - COALESCE(f.landed_lines, 0) - COALESCE(f.quarantined_lines, 0) AS skipped_lines
+FROM t LEFT JOIN f ON t.file_path = f.file_path
+"""
