@@ -76,14 +76,18 @@ def export_csv(df: DataFrame, output_path: str, single_file: bool = True) -> Non
 
     ``single_file`` shuffles the finished rows into one part file.  The work
     before it stays parallel; use it only for small outputs such as aggregates.
+    Fields with commas, quotes or line breaks are quoted; a null is written as
+    an empty field, so an empty string and a null both read back as null.
     """
     out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(output_path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a CSV export written by :func:`export_csv` with its typed schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    """Read back a CSV export written by :func:`export_csv` with its typed schema.
+
+    Quoted fields may span lines, so records are parsed across line breaks."""
+    return spark.read.option("header", True).option("multiLine", True).schema(schema).csv(path)
 
 
 def export_tables(

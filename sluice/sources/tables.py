@@ -63,3 +63,23 @@ def spread_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def table_listing(spark: SparkSession, lake_root: str, tables) -> DataFrame:
+    """A listing of the files of ``tables`` (paths relative to ``lake_root``) in
+    the shape the layout operators read: ``path, table_path, partition,
+    size_bytes, modified_at``.  ``partition`` is the directory between the table
+    folder and the file (e.g. ``year=2024``), null for files at the table root."""
+    from pyspark.sql import functions as F
+
+    out = None
+    for table in tables:
+        files = list_files(spark, f"{lake_root.rstrip('/')}/{table}", "*")
+        rel = F.regexp_extract("path", rf"/{table}/(.*)$", 1)
+        part = F.regexp_extract(rel, r"^(.*)/[^/]*$", 1)
+        one = files.select(
+            "path", F.lit(table).alias("table_path"),
+            F.when(part != "", part).alias("partition"), "size_bytes", "modified_at",
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
