@@ -29,6 +29,7 @@ from sluice.plans.incremental import read_gold
 from sluice.plans.raw import DEFAULT_DELIVERY_DAY, land_delivery
 from sluice.plans.runlog import STAGES
 from sluice.sources.sinks import export_tables, write_table
+from sluice.sources.tables import spread_scan
 
 LOG_SCHEMA = "run_id string, stage string, event string, at timestamp, rows bigint, cols int, message string"
 
@@ -117,7 +118,7 @@ def run_pipeline(
     def silver_clean(size):
         tx = prior_transactions.where(F.col("run_date") != day).unionByName(spark.read.parquet(bronze_tx))
         cl = prior_clients.where(F.col("run_date") != day).unionByName(spark.read.parquet(bronze_cl))
-        stx, scl = B.silver_transactions(tx), B.silver_clients(cl)
+        stx, scl = B.silver_transactions(spread_scan(tx)), B.silver_clients(spread_scan(cl))
         require_rows(tx, "silver transactions")
         require_rows(cl, "silver clients")
         observed_write(stx, size, lambda d: write_table(d, silver_tx, ["year"]))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from sluice.plans import banking as B
 from sluice.plans.catalog import source_table
-from sluice.sources.csv_lines import count_mismatches, header_mismatches, land_by_header, positional_rows
+from sluice.sources.csv_lines import (
+    classify_lines,
+    count_mismatches,
+    header_mismatches,
+    landed_rows,
+    positional_rows,
+    quarantined_lines,
+)
 from sluice.sources.sinks import export_parquet, write_snapshot
 from sluice.workspace import fresh_root
 
@@ -34,12 +41,18 @@ def land_delivery(
     lines: DataFrame, dataset: str, bronze_path: str, quarantine_path: str, run_date: dt.date
 ) -> DataFrame:
     """Land one dataset of a delivery as the ``run_date`` snapshot of
-    ``bronze_path`` and write its quarantined lines; returns the landed rows."""
+    ``bronze_path`` and write its quarantined lines; returns the landed rows.
+
+    The lines are parsed and classified once and kept (memory, then disk) for
+    the two writes; a lost executor's share is re-parsed from the raw lines."""
     spark = lines.sparkSession
     cols = EXPECTED_HEADERS[dataset]
-    rows, quarantine = land_by_header(lines.where(F.col("dataset") == dataset), cols)
-    export_parquet(quarantine, f"{quarantine_path}/run_date={run_date.isoformat()}")
-    write_snapshot(rows, bronze_path, run_date)
+    classified = classify_lines(lines.where(F.col("dataset") == dataset)).persist()
+    try:
+        export_parquet(quarantined_lines(classified), f"{quarantine_path}/run_date={run_date.isoformat()}")
+        write_snapshot(landed_rows(classified, cols), bronze_path, run_date)
+    finally:
+        classified.unpersist()
     day = spark.read.parquet(f"{bronze_path}/run_date={run_date.isoformat()}")
     return day.select(*cols, F.lit(run_date).alias("run_date"))
 
@@ -149,21 +162,15 @@ FROM (SELECT {_UNQUOTE.format(f=_FIELDS)} AS vals FROM (
 def landing_summary_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw file: data lines, lines landed, lines quarantined for a wrong
     field count, and lines skipped as blank or all-empty."""
-    from sluice.sources.csv_lines import data_lines, field_values, headers, with_header
-
     lines = raw_lines(spark, source_dir)
-    parsed = with_header(data_lines(lines), headers(lines)).withColumn("values", field_values())
-    non_empty = F.exists(F.col("values"), lambda v: v.isNotNull())
-    matches = F.col("field_count") == F.coalesce(F.col("expected_count"), F.lit(-1))
-    per_file = parsed.groupBy("file_path").agg(
-        F.count_if(non_empty & matches).alias("landed_lines"),
-        F.count_if(non_empty & ~matches).alias("quarantined_lines"),
-        F.count_if(~non_empty).alias("empty_field_lines"),
+    per_file = classify_lines(lines).groupBy("file_path").agg(
+        F.count_if(F.col("outcome") == "landed").alias("landed_lines"),
+        F.count_if(F.col("outcome") == "quarantined").alias("quarantined_lines"),
     )
     totals = lines.where(F.col("line_number") > 1).groupBy("file_path", "dataset").agg(
         F.count(F.lit(1)).alias("data_lines")
     )
-    j = totals.join(per_file, "file_path", "left").na.fill(0, ["landed_lines", "quarantined_lines", "empty_field_lines"])
+    j = totals.join(per_file, "file_path", "left").na.fill(0, ["landed_lines", "quarantined_lines"])
     return j.select(
         "file_path", "dataset", "data_lines", "landed_lines", "quarantined_lines",
         (F.col("data_lines") - F.col("landed_lines") - F.col("quarantined_lines")).alias("skipped_lines"),

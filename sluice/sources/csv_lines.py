@@ -60,6 +60,35 @@ def map_by_header(parsed: DataFrame, columns: Sequence[str]) -> list:
     return out
 
 
+# A line whose every field is empty: only commas and empty quoted fields.
+ALL_EMPTY_PATTERN = r'^(""|)(,(""|))*\z'
+QUARANTINE_COLUMNS = ("file_path", "line_number", "dataset", "field_count", "expected_count", "line")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank data line with its header names, unquoted ``values`` and
+    ``outcome``: 'skipped' (all fields empty), 'landed' (field count equals the
+    header's) or 'quarantined'.  The all-empty test reads the text itself, so
+    the field split is not repeated for it."""
+    parsed = with_header(data_lines(lines), headers(lines)).withColumn("values", field_values())
+    outcome = (
+        F.when(F.col("text").rlike(ALL_EMPTY_PATTERN), "skipped")
+        .when(F.col("field_count") == F.coalesce(F.col("expected_count"), F.lit(-1)), "landed")
+        .otherwise("quarantined")
+    )
+    return parsed.withColumn("outcome", outcome)
+
+
+def landed_rows(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The landed lines as rows of ``columns``, matched by header name."""
+    good = classified.where(F.col("outcome") == "landed")
+    return good.select(*map_by_header(good, columns))
+
+
+def quarantined_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("outcome") == "quarantined").select(*QUARANTINE_COLUMNS)
+
+
 def land_by_header(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split a delivery into landed rows and quarantined lines.
 
@@ -67,15 +96,10 @@ def land_by_header(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     ``columns`` by header name, untrimmed, empty → null; lines whose fields are
     all empty are skipped.  Quarantine: the other lines with ``file_path``,
     ``line_number``, ``dataset``, ``field_count``, ``expected_count`` and ``line``.
+    Callers writing both outputs should persist :func:`classify_lines` instead.
     """
-    parsed = with_header(data_lines(lines), headers(lines)).withColumn("values", field_values())
-    non_empty = F.exists(F.col("values"), lambda v: v.isNotNull())
-    kept = parsed.where(non_empty)
-    good = kept.where(F.col("field_count") == F.col("expected_count"))
-    bad = kept.where(F.col("field_count") != F.coalesce(F.col("expected_count"), F.lit(-1)))
-    rows = good.select(*map_by_header(good, columns))
-    quarantine = bad.select("file_path", "line_number", "dataset", "field_count", "expected_count", "line")
-    return rows, quarantine
+    classified = classify_lines(lines)
+    return landed_rows(classified, columns), quarantined_lines(classified)
 
 
 def count_mismatches(lines: DataFrame) -> DataFrame:

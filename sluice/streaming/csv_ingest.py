@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans import banking as B
-from sluice.sources.csv_lines import land_by_header
+from sluice.sources.csv_lines import classify_lines, landed_rows, quarantined_lines
 from sluice.sources.sinks import export_parquet, write_snapshot
 from sluice.streaming.common import file_stream, run_available
 
@@ -33,9 +33,12 @@ def run_csv_ingest(
     schema = _parse_datatype_string(RAW_LINE_SCHEMA)
 
     def handle(batch: DataFrame, epoch_id: int):
-        rows, quarantine = land_by_header(batch.where(F.col("dataset") == "transactions"), B.TRANSACTION_FIELDS)
-        export_parquet(rows, f"{landing}/rows/epoch={epoch_id}")
-        export_parquet(quarantine, f"{landing}/quarantine/epoch={epoch_id}")
+        classified = classify_lines(batch.where(F.col("dataset") == "transactions")).persist()
+        try:
+            export_parquet(landed_rows(classified, B.TRANSACTION_FIELDS), f"{landing}/rows/epoch={epoch_id}")
+            export_parquet(quarantined_lines(classified), f"{landing}/quarantine/epoch={epoch_id}")
+        finally:
+            classified.unpersist()
 
     return run_available(file_stream(spark, raw_path, schema, max_files), handle, checkpoint, "csv_ingest")
 
