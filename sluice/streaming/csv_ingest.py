@@ -43,16 +43,16 @@ def run_csv_ingest(
     return run_available(file_stream(spark, raw_path, schema, max_files), handle, checkpoint, "csv_ingest")
 
 
-def landed_rows(spark: SparkSession, landing: str) -> DataFrame:
+def read_landed_rows(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.parquet(f"{landing}/rows").drop("epoch")
 
 
-def landed_quarantine(spark: SparkSession, landing: str) -> DataFrame:
+def read_landed_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.parquet(f"{landing}/quarantine").drop("epoch")
 
 
 def publish_day(spark: SparkSession, landing: str, bronze_path: str, run_date: dt.date) -> DataFrame:
     """Replace the ``run_date`` partition of Bronze with all rows landed so far."""
-    write_snapshot(landed_rows(spark, landing), bronze_path, run_date)
+    write_snapshot(read_landed_rows(spark, landing), bronze_path, run_date)
     day = spark.read.parquet(f"{bronze_path}/run_date={run_date.isoformat()}")
     return day.select(*B.TRANSACTION_FIELDS, F.lit(run_date).alias("run_date"))
