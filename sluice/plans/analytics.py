@@ -16,6 +16,7 @@ from sluice.operators.windows import latest_by, previous_row, running_total, top
 from sluice.plans import banking as B
 from sluice.plans.gold import ENRICHED_SQL, enriched
 from sluice.plans.silver import SILVER_CLIENTS_SQL, SILVER_TRANSACTIONS_SQL, silver_clients, silver_transactions
+from sluice.workspace import stage_table
 
 _DEC = "decimal(38,2)"
 
@@ -179,6 +180,7 @@ def running_amount_per_account(spark: SparkSession, source_dir: str) -> DataFram
     tx = silver_transactions(spark, source_dir).where(F.col("transaction_date").isNotNull()).select(
         "account_id", "transaction_id", "transaction_date", "amount"
     )
+    tx = stage_table(tx, "running-amount-input")
     return running_total(tx, "account_id", "transaction_date", "transaction_id", "amount", "running_amount")
 
 
@@ -224,7 +226,11 @@ def client_amount_outliers(
 ) -> DataFrame:
     """Transactions more than ``z_limit`` population standard deviations from
     their client's mean amount (clients with at least ``min_rows`` rows)."""
-    tx = silver_transactions(spark, source_dir).where(F.col("client_id").isNotNull())
+    tx = stage_table(
+        silver_transactions(spark, source_dir).where(F.col("client_id").isNotNull()).select(
+            "transaction_id", "client_id", "amount"),
+        "outlier-input",
+    )
     stats = tx.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("__n"), F.sum(_money()).alias("__s"), F.sum(_money() * _money()).alias("__ss")
     )
@@ -281,6 +287,7 @@ def amount_balance_consistency(spark: SparkSession, source_dir: str) -> DataFram
     tx = silver_transactions(spark, source_dir).where(
         F.col("transaction_date").isNotNull() & F.col("account_id").isNotNull()
     ).select("account_id", "transaction_id", "transaction_date", "transaction_type", "amount", "balance_after")
+    tx = stage_table(tx, "balance-consistency-input")
     with_prev = previous_row(tx, "account_id", "transaction_date", "transaction_id", ["balance_after"])
     delta = F.col("balance_after") - F.col("prev_balance_after")
     checked = F.col("prev_balance_after").isNotNull() & signed_amount().isNotNull()

@@ -22,6 +22,7 @@ from sluice.operators.aggregates import (
     as_levelled,
     grain_rows,
     iso_week_totals,
+    period_totals,
 )
 from sluice.operators.quality import require_rows
 from sluice.plans import banking as B
@@ -34,7 +35,7 @@ from sluice.plans.silver import (
     silver_transactions,
 )
 from sluice.sources.sinks import export_csv, export_parquet, export_tables, write_table
-from sluice.workspace import fresh_root
+from sluice.workspace import fresh_root, stage_table
 
 # The run time stamped on a quality report when the caller gives none.
 DEFAULT_RUN_AT = dt.datetime(2026, 1, 6, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -381,8 +382,8 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
 
 def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly totals against the previous calendar month."""
-    totals = all_period_totals(enriched(spark, source_dir), B.period_measures())
-    return month_over_month(grain_rows(totals, "monthly"))
+    monthly = period_totals(enriched(spark, source_dir), "monthly", B.period_measures())
+    return month_over_month(stage_table(monthly, "monthly-totals"))
 
 
 MONTH_OVER_MONTH_GROWTH_SQL = f"""

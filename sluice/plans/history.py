@@ -12,6 +12,7 @@ from sluice.functions.parsing import parse_date
 from sluice.operators.cleaning import conform, deduplicate
 from sluice.operators.history import snapshot_diff, validity_intervals
 from sluice.plans import banking as B
+from sluice.workspace import stage_table
 from sluice.plans.silver import (
     SILVER_TRANSACTIONS_SQL,
     TYPED_CLIENTS_SQL,
@@ -203,7 +204,9 @@ def client_changes_join_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     transactions then join that table on the exact (client, day) key, which is
     many-to-one.
     """
-    tx = silver_transactions(spark, source_dir).select("transaction_id", "client_id", "run_date")
+    tx = stage_table(
+        silver_transactions(spark, source_dir).select("transaction_id", "client_id", "run_date"), "pit-join-input"
+    )
     versions = client_versions(spark, source_dir).select(
         "client_id", "valid_from", "valid_to", "loan_flag", "contact"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +27,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_root(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/sluice/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a fresh shared folder and read it back.
+
+    Used where a job feeds one input into several branches (a self-join, a
+    window beside an aggregate): column pruning gives each branch a different
+    projection, so Spark cannot reuse a shuffle between them and would compute
+    the input once per branch.  The staged copy is columnar, cuts the lineage,
+    and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_root(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
