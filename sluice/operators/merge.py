@@ -40,6 +40,17 @@ def _semi_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond, "left_semi")
 
 
+def partition_in(partition_col: str, values) -> Column:
+    """A filter on a partition column that Spark prunes statically: only the
+    listed partition directories (null meaning the default null partition) are
+    read.  The value list is bounded by the table's partition count."""
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(partition_col).isNull()
+    return cond
+
+
 def upsert(
     spark: SparkSession,
     table_path: str,
@@ -50,7 +61,10 @@ def upsert(
     work_dir: str,
 ) -> bool:
     """Merge ``incoming`` into the table at ``table_path``; returns whether the
-    table changed.  ``work_dir`` must be a fresh folder for this merge."""
+    table changed.  ``work_dir`` must be a fresh folder for this merge.
+
+    Finding where incoming keys live reads only the key and partition columns
+    of the table; the rewrite then reads only the touched partitions."""
     columns = incoming.columns
     if not table_exists(spark, table_path):
         deduplicate(incoming, keys, order_by).write.partitionBy(partition_col).parquet(table_path)
@@ -62,7 +76,8 @@ def upsert(
     staged_touched = f"{work_dir}/touched"
     touched.write.parquet(staged_touched)
     touched = spark.read.parquet(staged_touched)
-    before = _semi_null_safe(current, touched, [partition_col])
+    touched_values = [r[0] for r in touched.collect()]
+    before = current.where(partition_in(partition_col, touched_values))
     merged = deduplicate(before.unionByName(inc), keys, order_by)
     staged = f"{work_dir}/merged"
     merged.write.partitionBy(partition_col).parquet(staged)
@@ -74,7 +89,7 @@ def upsert(
         partition_col
     ).parquet(table_path)
     kept = {r[0] for r in after.select(partition_col).distinct().collect()}
-    emptied = [r[0] for r in touched.collect() if r[0] not in kept]
+    emptied = [v for v in touched_values if v not in kept]
     for value in emptied:
         name = NULL_PARTITION if value is None else str(value)
         spark.createDataFrame([], after.drop(partition_col).schema).write.mode("overwrite").parquet(

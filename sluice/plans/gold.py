@@ -284,7 +284,9 @@ def gate_gold_on_quality(
 ) -> DataFrame:
     """The quality verdict per check and whether Gold was published."""
     root = root or fresh_root(spark, "gate")
-    report, published = publish_gold_if_clean(enriched(spark, source_dir), root, run_at)
+    stored = publish_enriched(enriched(spark, source_dir), f"{root}/silver/joined",
+                              bronze_transactions(spark, source_dir))
+    report, published = publish_gold_if_clean(stored, root, run_at)
     return report.select("check_name", "status", "metric_value", F.lit(published).alias("gold_published"))
 
 

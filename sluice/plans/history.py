@@ -152,9 +152,9 @@ def late_arrivals_by_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
     Every table joined here has one row per landed day, except the rows
     themselves, which meet the day table in a many-to-one join.
     """
-    rows = bronze_transactions(spark, source_dir).select(
+    rows = stage_table(bronze_transactions(spark, source_dir).select(
         "transaction_id", "run_date", parse_date("transaction_date").alias("d")
-    )
+    ), "late-arrivals-input")
     days = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"), F.max("d").alias("__max_d"))
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("watermark", F.max("__max_d").over(earlier)).drop("__max_d")

@@ -8,7 +8,9 @@ keep their newest version (Silver's rule) in a stored winners table, and the
 totals of the dates a batch touches are recomputed from it.
 
 State is three tables: per-epoch progress (the batch's latest date), per-epoch
-key registrations (first sighting and whether late) and the winners table.
+key registrations (first sighting and whether late) and the winners table,
+partitioned by the month of the transaction date, so a batch re-reads only the
+months it touched.
 Per-epoch folders are overwritten on replay and a replay only reads state of
 earlier epochs, so a stop at any point cannot double-count.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.aggregates import period_totals
-from sluice.operators.merge import table_exists, upsert
+from sluice.operators.merge import partition_in, table_exists, upsert
 from sluice.plans import banking as B
 from sluice.sources.sinks import export_parquet
 from sluice.streaming.common import attempt_dir, file_stream, run_available
@@ -91,9 +93,13 @@ def run_daily_totals(
         touched = spark.read.parquet(touched_path)
 
         order = B.newest_first(B.SILVER_TRANSACTION_COLUMNS, "transaction_id")
-        upsert(spark, winners, counted, ["transaction_id"], order, "year", f"{work}/merge")
+        keyed = counted.withColumn("date_month", F.trunc("transaction_date", "month"))
+        upsert(spark, winners, keyed, ["transaction_id"], order, "date_month", f"{work}/merge")
 
-        stored = spark.read.parquet(winners)
+        dates = [r[0] for r in touched.collect()]
+        months = sorted({d.replace(day=1) if d is not None else None for d in dates},
+                        key=lambda d: (d is None, d))
+        stored = spark.read.parquet(winners).where(partition_in("date_month", months))
         hit = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_semi")
         totals = period_totals(hit, "daily", daily_measures())
         # A touched date left without rows gets a row of null measures, which
