@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.aggregates import LEVELS
 from sluice.operators.merge import table_exists
-from sluice.operators.quality import require_rows
+from sluice.operators.quality import all_passed, require_rows
 from sluice.operators.runlog import resume_points
 from sluice.plans import banking as B
 from sluice.plans.gold import publish_period_totals, publish_report, quality_report
@@ -92,14 +92,18 @@ def run_pipeline(
     run_id: str | None = None,
     run_at: dt.datetime | None = None,
     stop_after: str | None = None,
+    gate_on_quality: bool = False,
 ) -> DataFrame | None:
     """Run (or resume) the pipeline day ``run_date`` under ``root``.
 
     ``prior_*`` are the Bronze snapshots landed before this delivery; rows of
     ``run_date`` in them are superseded by this landing.  A ``run_id`` already
     in the run log resumes after its last successful stage.  ``stop_after``
-    ends the run after the named stage (a planned stop).  Returns the Gold
-    totals as stored, or ``None`` when the run stopped before publishing them.
+    ends the run after the named stage (a planned stop).  With
+    ``gate_on_quality`` the Gold stages run only when every quality check
+    passed; otherwise the run ends after the report and earlier Gold stays as
+    it was.  Returns the Gold totals as stored, or ``None`` when the run
+    stopped before publishing them.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     run_id = run_id or f"{run_at:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:6]}"
@@ -133,6 +137,7 @@ def run_pipeline(
     def data_quality(size):
         report = publish_report(quality_report(spark.read.parquet(joined), run_at), f"{root}/quality/report")
         size["rows"], size["cols"] = report.count(), len(report.columns)
+        size["passed"] = all_passed(report)
 
     def gold_mart(size):
         mart = B.transactions_mart(spark.read.parquet(joined))
@@ -155,6 +160,8 @@ def run_pipeline(
             steps[name](size)
         if name == stop_after and name != STAGES[-1]:
             return None
+        if name == "data_quality" and gate_on_quality and not size["passed"]:
+            return None
     return read_gold(spark, gold)
 
 

@@ -59,8 +59,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     then lets the typing and the map-side pre-sort of a deduplication run in
     parallel.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 

@@ -43,3 +43,11 @@ def test_rerun_and_resume_give_identical_layers(spark, sf, tmp_path):
     assert {r.stage: r["count"] for r in starts} == {s: 1 for s in STAGES}
     ends = log.where("run_id = 's1' AND event = 'end' AND stage = 'silver_clean'").first()
     assert ends.rows == spark.read.parquet(f"{other}/silver/transactions").count()
+
+
+def test_quality_gate_keeps_earlier_gold(spark, sf, tmp_path):
+    root = str(tmp_path / "lake")
+    assert run_pipeline(spark, *_args(spark, sf), root, run_id="g1", gate_on_quality=True) is None
+    import os
+    assert not os.path.exists(f"{root}/gold")
+    assert os.path.exists(f"{root}/quality/report/parquet")
