@@ -9,7 +9,6 @@ aggregate, not a driver-side directory walk.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -143,7 +142,3 @@ def compact(
         out = table.repartition(int(total))
     write_table(out, dst, partition_by, format=format, rebalance=False)
     return per_part
-
-
-def files_needed(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(total_bytes / target_bytes))

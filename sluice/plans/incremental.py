@@ -7,7 +7,6 @@ nothing, and days merged one by one give the same tables as a full rebuild.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +115,3 @@ def build_gold(spark: SparkSession, silver_tx_path: str, silver_clients_path: st
     tx = spark.read.parquet(silver_tx_path)
     cl = spark.read.parquet(silver_clients_path)
     return publish_period_totals(B.enrich_transactions(tx, cl), gold_dir)
-
-
-def day_rows(bronze: DataFrame, day: dt.date) -> DataFrame:
-    return bronze.where(F.col("run_date") == F.lit(day))

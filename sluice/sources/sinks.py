@@ -11,7 +11,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _norm(path: str) -> str:
@@ -123,13 +122,3 @@ def convert_table(
     refuse_overlap(src, dst)
     table = spark.read.format(src_format).load(src)
     write_table(table, dst, partition_by, format=format, rebalance=bool(partition_by))
-
-
-def schema_string(df: DataFrame) -> str:
-    """``name type, …`` DDL of a DataFrame, for reading CSV exports back typed."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def null_partition_value() -> F.Column:
-    """The directory value Spark uses for a null partition key."""
-    return F.lit("__HIVE_DEFAULT_PARTITION__")
