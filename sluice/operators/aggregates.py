@@ -31,17 +31,21 @@ def period_totals(
     measures: Measures,
     date_col: str = "transaction_date",
     year_col: str = "year",
+    iso_year_weeks: bool = False,
 ) -> DataFrame:
     """Measures per calendar period of one grain.
 
     ``daily`` groups by the date; ``weekly`` by the stored year and the ISO week
-    of the date; ``monthly`` by the stored year and calendar month.  A null key
-    is its own group and periods without rows get no row.  Spark plans a partial
-    aggregate before the shuffle, so only one row per period and task moves.
+    of the date (or, with ``iso_year_weeks``, by the ISO week-year, so a week
+    spanning New Year stays whole); ``monthly`` by the stored year and calendar
+    month.  A null key is its own group and periods without rows get no row.
+    Spark plans a partial aggregate before the shuffle, so only one row per
+    period and task moves.
     """
+    week_year = iso_year(date_col) if iso_year_weeks else F.col(year_col)
     keys = {
         "daily": [F.col(date_col).alias("transaction_date")],
-        "weekly": [F.col(year_col).alias("year"), iso_week(date_col).alias("week")],
+        "weekly": [week_year.alias("year"), iso_week(date_col).alias("week")],
         "monthly": [F.col(year_col).alias("year"), F.month(date_col).cast("int").alias("month")],
     }[level]
     return df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])

@@ -123,3 +123,11 @@ def test_dedup_is_idempotent_and_partition_free(deliveries):
     twice = B.latest_transactions(once)
     shuffled = B.silver_transactions(tx.repartition(5, F.rand(3)))
     assert _rows(once) == _rows(twice) == _rows(shuffled)
+
+
+def test_weekly_totals_by_iso_year(deliveries):
+    tx, cl = deliveries
+    e = B.enrich_transactions(B.silver_transactions(tx), B.silver_clients(cl))
+    got = {(r.year, r.week): r.nb_transactions
+           for r in period_totals(e, "weekly", B.period_measures(), iso_year_weeks=True).collect()}
+    assert got == {(2020, 53): 1, (2024, 1): 2, (2025, 1): 1, (2024, 2): 1, (None, None): 1}
