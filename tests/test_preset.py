@@ -131,3 +131,13 @@ def test_weekly_totals_by_iso_year(deliveries):
     got = {(r.year, r.week): r.nb_transactions
            for r in period_totals(e, "weekly", B.period_measures(), iso_year_weeks=True).collect()}
     assert got == {(2020, 53): 1, (2024, 1): 2, (2025, 1): 1, (2024, 2): 1, (None, None): 1}
+
+
+def test_exact_sum_is_exact_and_keeps_unfit_values(spark):
+    from sluice.functions.parsing import exact_sum
+
+    cents = spark.createDataFrame([(0.1,), (0.2,), (0.3,), (-0.6,)], "a double")
+    assert cents.agg(exact_sum("a")).first()[0] == 0.0
+    huge = spark.createDataFrame([("g", 1e40), ("g", 1.0), ("h", 2.5)], "k string, a double")
+    got = {r.k: r.s for r in huge.groupBy("k").agg(exact_sum("a").alias("s")).collect()}
+    assert got == {"g": 1e40 + 1.0, "h": 2.5}
