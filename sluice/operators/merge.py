@@ -66,12 +66,15 @@ def upsert(
     order_by: Sequence[Column],
     partition_col: str,
     work_dir: str,
+    skip_unchanged: bool = True,
 ) -> bool:
     """Merge ``incoming`` into the table at ``table_path``; returns whether the
     table changed.  ``work_dir`` must be a fresh folder for this merge.
 
     Finding where incoming keys live reads only the key and partition columns
-    of the table; the rewrite then reads only the touched partitions."""
+    of the table; the rewrite then reads only the touched partitions.  With
+    ``skip_unchanged`` (two extra passes over the touched partitions) an
+    unchanged result writes nothing, so a rerun leaves the files untouched."""
     columns = incoming.columns
     if not table_exists(spark, table_path):
         deduplicate(incoming, keys, order_by).write.partitionBy(partition_col).parquet(table_path)
@@ -90,7 +93,7 @@ def upsert(
     merged.write.partitionBy(partition_col).parquet(staged)
     after = spark.read.parquet(staged).select(*columns)
     after = after.withColumn(partition_col, F.col(partition_col).cast(dict(incoming.dtypes)[partition_col]))
-    if after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
+    if skip_unchanged and after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
         return False
     after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition_col

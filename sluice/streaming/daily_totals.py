@@ -94,7 +94,8 @@ def run_daily_totals(
 
         order = B.newest_first(B.SILVER_TRANSACTION_COLUMNS, "transaction_id")
         keyed = counted.withColumn("date_month", F.trunc("transaction_date", "month"))
-        upsert(spark, winners, keyed, ["transaction_id"], order, "date_month", f"{work}/merge")
+        upsert(spark, winners, keyed, ["transaction_id"], order, "date_month", f"{work}/merge",
+               skip_unchanged=False)
 
         dates = [r[0] for r in touched.collect()]
         months = sorted({d.replace(day=1) if d is not None else None for d in dates},
