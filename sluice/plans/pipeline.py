@@ -5,8 +5,8 @@ Every stage reads what the previous stage stored and replaces its own outputs
 whole, so a rerun of the day, or a resume from the first stage that did not
 succeed, yields the same Bronze, Silver, report and Gold.  Stage events go to a
 run log with the same shape as the operational ``stage_log`` (one row per
-start / end / error), and the row counts come from ``observe`` on each stage's
-own write, so measuring costs no extra scan.
+start / end / error), and each stage's row count is read back from what it
+wrote (Parquet footers), which costs no pass over the data.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.aggregates import LEVELS
@@ -74,11 +74,17 @@ class StageLog:
         self._write([start, (name, "end", _now(), size.get("rows"), size.get("cols"), "completed")])
 
 
-def observed_write(df: DataFrame, size: dict, write: Callable[[DataFrame], None]) -> None:
-    """Run ``write`` on ``df`` while counting its rows through an observation."""
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    size["rows"] = obs.get["rows"]
+def measured_write(df: DataFrame, size: dict, path: str, write: Callable[[DataFrame], None]) -> None:
+    """Run ``write`` on ``df`` and record the stored table's rows and columns.
+
+    The count of a stored Parquet table is answered from file footers.  An
+    ``observe`` on the write would also avoid a pass, but once a session has
+    used observations, scoring with Spark ML models trained in it fails to
+    serialize (the models keep their training summary, which holds the
+    session), so the stage log does not use them.
+    """
+    write(df)
+    size["rows"] = df.sparkSession.read.parquet(path).count()
     size["cols"] = len(df.columns)
 
 
@@ -125,14 +131,14 @@ def run_pipeline(
         stx, scl = B.silver_transactions(spread_scan(tx)), B.silver_clients(spread_scan(cl))
         require_rows(tx, "silver transactions")
         require_rows(cl, "silver clients")
-        observed_write(stx, size, lambda d: write_table(d, silver_tx, ["year"]))
+        measured_write(stx, size, silver_tx, lambda d: write_table(d, silver_tx, ["year"]))
         write_table(scl, silver_cl, ["year"])
 
     def enrichment(size):
         stored_tx = spark.read.parquet(silver_tx)
         e = B.enrich_transactions(stored_tx, spark.read.parquet(silver_cl))
         require_rows(stored_tx, "enriched transactions")
-        observed_write(e, size, lambda d: write_table(d, joined, ["year"]))
+        measured_write(e, size, joined, lambda d: write_table(d, joined, ["year"]))
 
     def data_quality(size):
         report = publish_report(quality_report(spark.read.parquet(joined), run_at), f"{root}/quality/report")
@@ -141,7 +147,8 @@ def run_pipeline(
 
     def gold_mart(size):
         mart = B.transactions_mart(spark.read.parquet(joined))
-        observed_write(mart, size, lambda d: write_table(d, f"{gold}/transactions_mart", ["year"]))
+        measured_write(mart, size, f"{gold}/transactions_mart",
+                       lambda d: write_table(d, f"{gold}/transactions_mart", ["year"]))
 
     def gold_aggregates(size):
         totals = publish_period_totals(spark.read.parquet(joined), gold)

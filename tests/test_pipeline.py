@@ -51,3 +51,12 @@ def test_quality_gate_keeps_earlier_gold(spark, sf, tmp_path):
     import os
     assert not os.path.exists(f"{root}/gold")
     assert os.path.exists(f"{root}/quality/report/parquet")
+
+
+def test_models_score_after_a_pipeline_run(spark, sf, tmp_path):
+    from sluice.plans import insights
+
+    run_pipeline(spark, *_args(spark, sf), str(tmp_path / "lake"), run_id="m1", stop_after="silver_clean")
+    scores = insights.default_risk_model(spark, sf, str(tmp_path / "model"))
+    scores.write.format("noop").mode("overwrite").save()
+    assert insights.default_risk_auc(spark, str(tmp_path / "model")) >= 0.65
