@@ -197,7 +197,7 @@ def quality_report_run(
     return publish_report(quality_report(enriched(spark, source_dir), run_at), f"{root}/quality/report")
 
 
-def _checks_sql(source: str, high_value: str) -> str:
+def _rule_metrics_sql(source: str, high_value: str) -> str:
     return f"""
 WITH e AS ({source}),
 m AS (SELECT count(*) AS n, count_if(transaction_id IS NULL) AS q2, count_if(client_id IS NULL) AS q3,
@@ -218,7 +218,7 @@ UNION ALL SELECT 'high_value_ratio', CASE WHEN ratio <= 0.20 THEN 'PASS' ELSE 'F
 """
 
 
-QUALITY_CHECKS_SQL = _checks_sql(ENRICHED_SQL, "high_value_txn_flag = 1")
+QUALITY_CHECKS_SQL = _rule_metrics_sql(ENRICHED_SQL, "high_value_txn_flag = 1")
 
 QUALITY_REPORT_RUN_SQL = f"""
 SELECT '20260106_000000' AS run_id, check_name, status, metric_value, threshold,
@@ -236,7 +236,7 @@ def quality_checks_pre_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 QUALITY_CHECKS_PRE_DEDUP_SQL = (
     "SELECT check_name, status, metric_value, threshold FROM ("
-    + _checks_sql(TYPED_TRANSACTIONS_SQL, "amount > 1000")
+    + _rule_metrics_sql(TYPED_TRANSACTIONS_SQL, "amount > 1000")
     + ") q"
 )
 
