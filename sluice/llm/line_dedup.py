@@ -11,7 +11,9 @@ diagonal that this many edits can reach, and each character moves all diagonals
 at once.
 
 Only the first occurrence of each line is listed and compared, so a line that a
-third of all documents hold costs no more than any other.
+third of all documents hold costs no more than any other.  Where many different
+lines share a segment, each is first compared with the earliest of them alone;
+only those that this leaves in place are compared with the rest.
 """
 
 from __future__ import annotations
@@ -25,8 +27,21 @@ from sluice.llm.expressions import let, lines
 from sluice.workspace import stage_table
 
 
+def _after_common_start(a: Column, b: Column, body) -> Column:
+    """``body`` of the two texts without the start that they share, found by halving steps."""
+    steps = F.transform(F.sequence(F.lit(0), F.lit(30)), lambda k: F.call_function("shiftright", F.lit(1 << 30), k))
+    shared = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= F.length(a)) & (at + step <= F.length(b)) & (F.substr(a, at + 1, step) == F.substr(b, at + 1, step)), at + step
+    ).otherwise(at))
+    return let(shared, lambda n: let(F.struct(F.substr(a, n + 1).alias("a"), F.substr(b, n + 1).alias("b")), lambda rest: body(rest["a"], rest["b"])))
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether inserting, deleting and replacing at most ``edits`` characters turns ``a`` into ``b``."""
+    """Whether inserting, deleting and replacing at most ``edits`` characters turns ``a`` into ``b``.
+
+    What the two share at their start and end takes no edit, so only what lies
+    between is compared character by character.
+    """
     width, middle = 2 * edits + 1, edits
     band = (1 << width) - 1
     any_of = lambda masks: reduce(Column.bitwiseOR, masks)
@@ -59,18 +74,21 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
     characters = lambda s: F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, ""))
     close = F.abs(F.length(a) - F.length(b)) <= edits
-    return close & let(characters(a), lambda x: let(characters(b), lambda y: run(x, y)))
+    between = _after_common_start(a, b, lambda p, q: _after_common_start(F.reverse(p), F.reverse(q), lambda x, y: (
+        let(characters(x), lambda xs: let(characters(y), lambda ys: run(xs, ys)))
+    )))
+    return F.when(close, between).otherwise(False)
 
 
-def _substrings(line: Column, edits: int) -> Column:
-    """The substrings of a line that could be a segment of one up to ``edits`` shorter.
+def _substrings(line: Column, chars: Column, edits: int) -> Column:
+    """The substrings of a line of ``chars`` characters that could be a segment of one up to ``edits`` shorter.
 
     ``own`` marks the line's own segments.  A key holds the segment's number, the
     length of the line it belongs to, and the text.
     """
     parts, found = edits + 1, []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
+        length = chars - shorter
         size = F.floor(length / parts).cast("int")
         long_from = parts - length % parts  # segments from this number (0-based) on are one longer
         for k in range(parts):
@@ -78,7 +96,7 @@ def _substrings(line: Column, edits: int) -> Column:
             extent = size + F.when(k >= long_from, 1).otherwise(0)
             # Edits before a segment shift it, and so do those after it, seen from the end.
             for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1):
-                fits = (start + shift >= 1) & (start + shift + extent - 1 <= F.length(line))
+                fits = (start + shift >= 1) & (start + shift + extent - 1 <= chars)
                 key = F.xxhash64(F.substr(line, start + shift, extent), F.lit(k), length)
                 found.append(F.struct(F.when(fits, key).alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
     return F.array(*found)
@@ -119,24 +137,35 @@ def near_lines(
 
     distinct = at(first.select("first.*").groupBy("id").agg(F.collect_list("place").alias("places")))
     listed = stage_table(
-        distinct.select(F.struct("id", "place").alias("spot"), F.explode(_substrings(F.col("line"), edits)).alias("s"))
+        distinct.withColumn("chars", F.length("line"))
+        .select(F.struct("id", "place").alias("spot"), F.explode(_substrings(F.col("line"), F.col("chars"), edits)).alias("s"))
         .select("spot", "s.key", "s.own").where("key is not null"), "segments",
     )
-    met = (
-        listed.where("own").select("key", F.col("spot").alias("a")).join(listed.select("key", F.col("spot").alias("b")), "key")
-        .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    met = stage_table(met, "line-pairs")
-    texts = at(
-        met.select(F.explode(F.array("a", "b")).alias("s")).select("s.*").distinct().groupBy("id").agg(F.collect_list("place").alias("places"))
-    ).select(F.struct("id", "place").alias("spot"), "line")
-    near = (
-        met.join(texts.withColumnsRenamed({"spot": "a", "line": "a_line"}), "a")
-        .join(texts.withColumnsRenamed({"spot": "b", "line": "b_line"}), "b")
-        .where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select("b").distinct()
+    earliest = listed.where("own").groupBy("key").agg(F.min("spot").alias("lead"))
+    met = stage_table(listed.join(earliest, "key").where("spot != lead"), "line-matches")
+    texts = stage_table(at(
+        met.select(F.explode(F.array("lead", "spot")).alias("s")).select("s.*").distinct().groupBy("id").agg(F.collect_list("place").alias("places"))
+    ).select(F.struct("id", "place").alias("spot"), "line"), "line-texts")
+
+    def later_of_near(pairs: DataFrame) -> DataFrame:
+        """The later line of each pair (``a``, ``b``) that is near enough."""
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return (
+            ordered.join(texts.withColumnsRenamed({"spot": "a", "line": "a_line"}), "a")
+            .join(texts.withColumnsRenamed({"spot": "b", "line": "b_line"}), "b")
+            .where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select(F.col("b").alias("spot")).distinct()
+        )
+
+    with_lead = stage_table(later_of_near(met.select(F.col("lead").alias("a"), F.col("spot").alias("b"))), "near-lines")
+    rest = met.join(with_lead, "spot", "left_anti")
+    own, every = met.where("own").select("key", F.col("spot").alias("a")), met.select("key", F.col("spot").alias("a"))
+    others = (
+        own.join(rest.select("key", F.col("spot").alias("b")), "key").where("a < b")
+        .union(every.join(rest.where("own").select("key", F.col("spot").alias("b")), "key").where("a < b"))
     )
+    near = with_lead.union(later_of_near(others.select("a", "b"))).select("spot.*")
     # A line close to an earlier one goes wherever it stands; its repeats are in `again`.
-    return near.select("b.*").union(again).groupBy("id").agg(F.collect_set("place").alias("gone")).withColumnRenamed("id", id_col)
+    return near.union(again).groupBy("id").agg(F.collect_set("place").alias("gone")).withColumnRenamed("id", id_col)
 
 
 def remove_near_lines(
