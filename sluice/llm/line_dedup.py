@@ -10,8 +10,8 @@ The band is held in bits: one number for each count of edits has a bit for every
 diagonal that this many edits can reach, and each character moves all diagonals
 at once.
 
-Only the first occurrence of each line is listed and compared, so a line that a
-third of all documents hold costs no more than any other.  Where many different
+Equal lines meet as one, so a line that a third of all documents hold is compared
+no more often than any other.  Where many different
 lines share a segment, each is first compared with the earliest of them alone;
 only those that this leaves in place are compared with the rest.
 """
@@ -86,20 +86,28 @@ def _substrings(line: Column, chars: Column, edits: int) -> Column:
     ``own`` marks the line's own segments.  A key holds the segment's number, the
     length of the line it belongs to, and the text.
     """
-    parts, found = edits + 1, []
-    for shorter in range(edits + 1):
-        length = chars - shorter
-        size = F.floor(length / parts).cast("int")
-        long_from = parts - length % parts  # segments from this number (0-based) on are one longer
-        for k in range(parts):
-            start = size * k + F.greatest(k - long_from, F.lit(0)) + 1
-            extent = size + F.when(k >= long_from, 1).otherwise(0)
-            # Edits before a segment shift it, and so do those after it, seen from the end.
-            for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1):
-                fits = (start + shift >= 1) & (start + shift + extent - 1 <= chars)
-                key = F.xxhash64(F.substr(line, start + shift, extent), F.lit(k), length)
-                found.append(F.struct(F.when(fits, key).alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*found)
+    parts = edits + 1
+    # Edits before a segment shift it, and so do those after it, seen from the end.
+    choices = F.array(*(
+        F.struct(*(F.lit(v).alias(n) for n, v in (("shorter", shorter), ("k", k), ("shift", shift))))
+        for shorter in range(edits + 1) for k in range(parts)
+        for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
+    ))
+
+    def substring(choice: Column) -> Column:
+        length, k = chars - choice["shorter"], choice["k"]
+        size = F.call_function("div", length, F.lit(parts)).cast("int")
+        longer = k - (parts - length % parts)  # from 0 on, the segment is one character longer
+        start = size * k + F.greatest(longer, F.lit(0)) + choice["shift"] + 1
+        return let(F.struct(start.alias("start"), F.when(longer >= 0, size + 1).otherwise(size).alias("extent")), lambda at: F.struct(
+            F.when(
+                (at["start"] >= 1) & (at["start"] + at["extent"] - 1 <= chars),
+                F.xxhash64(F.substr(line, at["start"], at["extent"]), k, length),
+            ).alias("key"),
+            ((choice["shorter"] == 0) & (choice["shift"] == 0)).alias("own"),
+        ))
+
+    return F.transform(choices, substring)
 
 
 def near_lines(
@@ -116,36 +124,35 @@ def near_lines(
     if edits < 1 or least_chars <= edits:
         raise ValueError("lines must be longer than the edits allowed, and one edit the least")
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    hashed = (
-        keyed.select("id", F.posexplode(lines(F.col("text"))).alias("place", "line"))
-        .where(F.length("line") >= least_chars)
-        .select("id", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
+    long_lines = (
+        keyed.select("id", F.posexplode(lines(F.col("text"))).alias("place", "line")).withColumn("chars", F.length("line"))
+        .where(F.col("chars") >= least_chars).withColumn("h1", F.xxhash64("line"))
     )
-    hashed = stage_table(hashed, "lines")
     spot = F.struct("id", "place")
+    hashed = stage_table(long_lines.select("id", "place", "h1", F.xxhash64(F.lit(1), "line").alias("h2")), "lines")
     first = hashed.groupBy("h1", "h2").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
-    again = (
-        hashed.join(first.where("first != last"), ["h1", "h2"]).where(spot != F.col("first")).select("id", "place")
-    )
-
-    def at(places: DataFrame) -> DataFrame:
-        """The text of the lines at ``places`` (``id, places``)."""
-        found = let(lines(F.col("text")), lambda all_lines: F.transform(
-            "places", lambda k: F.struct(k.alias("place"), F.get(all_lines, k).alias("line"))
-        ))
-        return keyed.join(places, "id").select("id", F.explode(found).alias("l")).select("id", "l.place", "l.line")
+    again = hashed.join(first.where("first != last"), ["h1", "h2"]).where(spot != F.col("first")).select("id", "place")
 
-    distinct = at(first.select("first.*").groupBy("id").agg(F.collect_list("place").alias("places")))
     listed = stage_table(
-        distinct.withColumn("chars", F.length("line"))
-        .select(F.struct("id", "place").alias("spot"), F.explode(_substrings(F.col("line"), F.col("chars"), edits)).alias("s"))
-        .select("spot", "s.key", "s.own").where("key is not null"), "segments",
+        long_lines.select(spot.alias("spot"), "h1", F.explode(_substrings(F.col("line"), F.col("chars"), edits)).alias("s"))
+        .select("spot", "h1", "s.key", "s.own").where("key is not null"), "segments",
+    )
+    earliest = listed.where("own").groupBy("key").agg(F.min(F.struct("spot", "h1")).alias("lead"))
+    met = stage_table(
+        listed.join(earliest, "key").where(F.col("h1") != F.col("lead.h1"))
+        .groupBy("key", "h1", "own").agg(F.min("spot").alias("spot"), F.min("lead.spot").alias("lead")), "line-matches",
+    )
+    # Only the texts of lines that met another one are fetched.
+    places = (
+        met.select(F.explode(F.array("lead", "spot")).alias("s")).select("s.*").distinct()
+        .groupBy("id").agg(F.collect_list("place").alias("places"))
+    )
+    line_at = let(lines(F.col("text")), lambda all_lines: F.transform(
+        "places", lambda k: F.struct(k.alias("place"), F.get(all_lines, k).alias("line"))
+    ))
+    texts = stage_table(
+        keyed.join(places, "id").select("id", F.explode(line_at).alias("l")).select(F.struct("id", "l.place").alias("spot"), "l.line"), "line-texts"
     )
-    earliest = listed.where("own").groupBy("key").agg(F.min("spot").alias("lead"))
-    met = stage_table(listed.join(earliest, "key").where("spot != lead"), "line-matches")
-    texts = stage_table(at(
-        met.select(F.explode(F.array("lead", "spot")).alias("s")).select("s.*").distinct().groupBy("id").agg(F.collect_list("place").alias("places"))
-    ).select(F.struct("id", "place").alias("spot"), "line"), "line-texts")
 
     def later_of_near(pairs: DataFrame) -> DataFrame:
         """The later line of each pair (``a``, ``b``) that is near enough."""
