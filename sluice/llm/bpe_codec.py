@@ -26,7 +26,7 @@ from sluice.llm.bytelevel import PieceWalk, Vocabulary
 from sluice.llm.token_counts import merged_length
 
 #: Pairs of tokens whose compatibility is remembered per worker process.
-CACHED_PAIRS = 500_000
+CACHED_PAIRS = 300_000
 _NEVER = 1 << 60
 
 

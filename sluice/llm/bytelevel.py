@@ -17,8 +17,8 @@ from typing import Any
 
 import regex
 
-#: Words, and pieces of text, remembered per worker process; about 150 bytes each.
-REMEMBERED = 500_000
+#: Words, and pieces of text, remembered per worker process at most; about 150 bytes each.
+REMEMBERED = 300_000
 
 #: White space followed by a space: here the run of white space crosses pieces.
 _RUN = regex.compile(r"\s ")
@@ -98,18 +98,26 @@ class Vocabulary:
 
 
 class _Remembered(dict):
-    """``compute`` with its answers for short keys kept, up to a fixed number."""
+    """``compute`` with its answers for short keys kept, up to a fixed number.
+
+    When half of that is reached, the answers step back, and only those that are
+    asked for again come forward; so frequent keys stay and rare ones go.
+    """
 
     def __init__(self, compute: Callable) -> None:
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, key: str):
-        value = self.compute(key)
-        if len(key) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = value
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+            if len(key) >= 64:
+                return value
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 

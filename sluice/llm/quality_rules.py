@@ -24,16 +24,21 @@ TRUSTED_DOCUMENTS = 20_000
 #: The lowest mean log-ratio of a document that is kept.
 LEAST_RATIO = -0.15
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
 
-def repeated_words(parts: Column, window: int = REPEAT_WINDOW) -> Column:
+def word_hashes(parts: Column) -> Column:
+    """A hash for each word; words are compared by these from here on."""
+    return F.transform(parts, lambda w: F.xxhash64(w))
+
+
+def repeated_words(hashes: Column, window: int = REPEAT_WINDOW) -> Column:
     """How many of the words lie in a run of ``window`` words that the list holds
     twice or more, the first time included."""
-    n = F.size(parts)
-    places = F.sequence(F.lit(1), n - window + 1)
-    runs = F.transform(places, lambda i: F.xxhash64(F.slice(parts, i, window)))
+    n = F.size(hashes)
+    places = F.sequence(F.lit(0), n - window)
+    runs = F.transform(places, lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(window))))
 
     def covered(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -56,13 +61,13 @@ def repeated_lines(text: Column) -> Column:
     return let(worded, lambda w: F.size(w) - F.size(F.array_distinct(w))).cast("long")
 
 
-def _buckets(parts: Column) -> Column:
+def _buckets(hashes: Column) -> Column:
     """The bucket of every word and of every pair of neighbouring words."""
     return F.concat(
-        F.transform(parts, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")),
+        F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")),
         F.transform(
-            F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))),
-            lambda w, i: F.pmod(F.xxhash64(w, F.get(parts, i + 1)), F.lit(BUCKETS)).cast("int"),
+            F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
+            lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(BUCKETS)).cast("int"),
         ),
     )
 
@@ -79,9 +84,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
         .orderBy(F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS).withColumn("good", F.lit(1))
     )
     counts = (
-        docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+        docs.select(F.col(id_col).alias("id"), word_hashes(words(F.col(text_col))).alias("hashes"))
         .join(F.broadcast(chosen), "id", "left")
-        .select("good", F.explode(_buckets(F.col("words"))).alias("bucket"))
+        .select("good", F.explode(_buckets(F.col("hashes"))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good"))
     ).collect()
     total = np.ones((2, BUCKETS))  # one more of each, so that no share is zero
@@ -102,16 +107,18 @@ def apply_rules(
     ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    solid = F.translate(text, SPACES, "")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select("id", "text", words(F.col("text")).alias("words"))
+    rows = rows.select(
+        "id", "text", F.length(F.array_join("words", "")).cast("long").alias("word_chars"), word_hashes(F.col("words")).alias("hashes")
+    )
     table = F.lit(weights)
-    mean = let(_buckets(F.col("words")), lambda b: (
+    mean = let(_buckets(F.col("hashes")), lambda b: (
         F.aggregate(b, F.lit(0.0), lambda total, k: total + F.get(table, k)) / F.greatest(F.size(b), F.lit(1))
     ))
     counted = rows.select(
-        F.col("id").alias(id_col), F.size("words").cast("long").alias("n_words"), F.length(solid).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        repeated_lines(text).alias("n_dup_lines"), repeated_words(F.col("words")).alias("n_repeat_words"), mean.alias("ratio"),
+        F.col("id").alias(id_col), F.size("hashes").cast("long").alias("n_words"), "word_chars",
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        repeated_lines(text).alias("n_dup_lines"), repeated_words(F.col("hashes")).alias("n_repeat_words"), mean.alias("ratio"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
