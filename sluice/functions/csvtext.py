@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field preceded by its comma: a double-quoted run (quotes doubled inside)
-# or a run of characters other than a comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field preceded by its comma: runs outside quotes, quoted runs (which may hold
+# commas), and a quote that nothing closes.  No part gives back what it has taken,
+# so long fields need no deep matching.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|")*+)'
 BYTE_ORDER_MARK = "\ufeff"
 
 

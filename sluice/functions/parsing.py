@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # Accepted number text after trimming spaces: optional sign, digits, optional
 # fraction, optional exponent ("12", "-25.50", "1.5E3").  "NaN", "1,234.56",
@@ -65,15 +66,30 @@ def yes_no_flag(c: Column | str) -> Column:
     )
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a money column, exact for values of up to two decimal places.
+#: Leaves ten digits for sums, so that they can't overflow.
+_CENTS = "decimal(28,2)"
+
+
+def exact_add(a: Column, b: Column) -> Column:
+    """``a + b`` for two money totals, by the same rule as ``exact_sum``."""
+    x, y = a.try_cast(_CENTS), b.try_cast(_CENTS)
+    fit = F.coalesce((x.cast("double") == a) & (y.cast("double") == b), F.lit(False))
+    return F.when(fit, (x + y).cast("double")).otherwise(a + b)
+
+
+def exact_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Sum of a money column as a double, in a group or over a window.
 
     Doubles summed in a different order give different last bits, so totals would
-    change with partitioning.  Summing as ``decimal(38, 2)`` is exact and order
-    independent; the result is returned as a double.  Should any value not fit the
-    decimal type, the group falls back to the plain double sum rather than drop it.
+    change with partitioning.  Values that a decimal of two places holds unchanged are
+    therefore summed exactly; the others (finer than a cent, or huge) are summed as
+    doubles and added.  No value is rounded or left out.
     """
     x = _col(c)
-    dec = x.try_cast("decimal(38,2)")
-    unfit = F.count_if(x.isNotNull() & dec.isNull())
-    return F.when(unfit > 0, F.sum(x)).otherwise(F.sum(dec).cast("double"))
+    cents = x.try_cast(_CENTS)
+    fits = F.coalesce(cents.cast("double") == x, F.lit(False))
+    exact, rest = F.sum(F.when(fits, cents)), F.sum(F.when(~fits, x))
+    if over is not None:
+        exact, rest = exact.over(over), rest.over(over)
+    exact = exact.cast("double")
+    return F.coalesce(exact + rest, exact, rest)

@@ -79,7 +79,8 @@ def upsert(
     if not table_exists(spark, table_path):
         deduplicate(incoming, keys, order_by).write.partitionBy(partition_col).parquet(table_path)
         return True
-    current = spark.read.parquet(table_path).select(*columns)
+    # With the schema given, a table that an interrupted first write left empty reads as empty.
+    current = spark.read.schema(incoming.schema).parquet(table_path).select(*columns)
     inc = incoming.select(*columns)
     moved = _semi_null_safe(current, inc, keys).select(partition_col)
     touched = inc.select(partition_col).union(moved).distinct()
@@ -91,8 +92,7 @@ def upsert(
     merged = deduplicate(before.unionByName(inc), keys, order_by)
     staged = f"{work_dir}/merged"
     merged.write.partitionBy(partition_col).parquet(staged)
-    after = spark.read.parquet(staged).select(*columns)
-    after = after.withColumn(partition_col, F.col(partition_col).cast(dict(incoming.dtypes)[partition_col]))
+    after = spark.read.schema(incoming.schema).parquet(staged).select(*columns)
     if skip_unchanged and after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
         return False
     after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.parsing import exact_add, exact_sum
 from sluice.operators.joins import join_null_safe
 
 
@@ -42,20 +43,19 @@ def running_total(
     ordered by ``day`` then ``tie`` (nulls first).  Rows with a null ``day`` are
     not ordered and should be removed first.
 
-    Sums are kept exact as ``decimal(38, 2)`` and returned as double.
+    Sums are those of ``exact_sum``, returned as double.
     """
-    dec = F.col(value).try_cast("decimal(38,2)")
     within = Window.partitionBy(group, day).orderBy(F.col(tie).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = df.withColumn("__local", F.sum(dec).over(within))
-    days = df.groupBy(group, day).agg(F.sum(dec).alias("__day_total"))
+    local = df.withColumn("__local", exact_sum(value, within))
+    days = df.groupBy(group, day).agg(exact_sum(value).alias("__day_total"))
     before = Window.partitionBy(group).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(
-        group, day, F.coalesce(F.sum("__day_total").over(before), F.lit(0)).alias("__offset")
+        group, day, F.coalesce(exact_sum("__day_total", before), F.lit(0.0)).alias("__offset")
     )
     joined = join_null_safe(local, offsets, [group, day])
-    return joined.withColumn(out, (F.col("__local") + F.col("__offset")).cast("double")).drop(
+    return joined.withColumn(out, exact_add(F.col("__local"), F.col("__offset"))).drop(
         "__local", "__offset"
     )
 
@@ -71,7 +71,9 @@ def trailing_day_totals(
         .orderBy(F.unix_date(F.col(day)))
         .rangeBetween(-(span_days - 1), 0)
     )
-    return daily.select(group, day, *[F.sum(src).over(w).alias(dst) for dst, src in sums.items()])
+    kinds = dict(daily.dtypes)
+    total = lambda c: exact_sum(c, w) if kinds[c] == "double" else F.sum(c).over(w)
+    return daily.select(group, day, *[total(src).alias(dst) for dst, src in sums.items()])
 
 
 def latest_by(

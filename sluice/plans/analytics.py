@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 from sluice.functions.parsing import exact_sum
 from sluice.operators.windows import latest_by, previous_row, running_total, top_k_per_group, trailing_day_totals
 from sluice.plans import banking as B
-from sluice.plans.gold import ENRICHED_SQL, enriched
+from sluice.plans.gold import ENRICHED_SQL, flagged
 from sluice.plans.silver import SILVER_CLIENTS_SQL, SILVER_TRANSACTIONS_SQL, silver_clients, silver_transactions
 from sluice.workspace import stage_table
 
-_DEC = "decimal(38,2)"
-
-
-def _money(c: str = "amount"):
-    return F.col(c).try_cast(_DEC)
-
-
 def client_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per client: transactions, total, first and last date, high-value count,
     weekend share, and whether the client exists in Silver clients."""
-    e = enriched(spark, source_dir).where(F.col("client_id").isNotNull())
+    e = flagged(spark, source_dir).where(F.col("client_id").isNotNull())
     per_client = e.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("txns"),
         exact_sum("amount").alias("total_amount"),
@@ -57,11 +50,11 @@ FROM ({ENRICHED_SQL}) e WHERE e.client_id IS NOT NULL GROUP BY e.client_id
 
 def top_clients_by_month(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` clients with the largest totals in each (stored year, month)."""
-    e = enriched(spark, source_dir).where(
+    e = flagged(spark, source_dir).where(
         F.col("year").isNotNull() & F.col("transaction_date").isNotNull() & F.col("client_id").isNotNull()
     )
     totals = e.groupBy("year", F.month("transaction_date").cast("int").alias("month"), "client_id").agg(
-        F.sum(_money()).alias("__total")
+        exact_sum("amount").alias("__total")
     )
     ranked = top_k_per_group(
         totals, ["year", "month"], [F.col("__total").desc(), F.col("client_id").asc()], k
@@ -88,7 +81,7 @@ def _per_client(tx: DataFrame) -> DataFrame:
     """Transactions pre-aggregated per client id (null is one group)."""
     return tx.groupBy("client_id").agg(
         F.count("transaction_id").alias("__n"),
-        F.sum(_money()).alias("__amount"),
+        exact_sum("amount").alias("__amount"),
         F.sum(F.when(F.col("amount") > B.HIGH_VALUE_THRESHOLD, 1).otherwise(0)).alias("__hv"),
     )
 
@@ -96,7 +89,7 @@ def _per_client(tx: DataFrame) -> DataFrame:
 def _segment_totals(per_client: DataFrame, keys) -> DataFrame:
     return per_client.groupBy(*keys).agg(
         F.sum("__n").cast("bigint").alias("nb_transactions"),
-        F.sum("__amount").cast("double").alias("total_amount"),
+        exact_sum("__amount").alias("total_amount"),
         F.sum("__hv").cast("bigint").alias("high_value_count"),
         F.count("client_id").alias("clients"),
     )
@@ -199,7 +192,7 @@ def rolling_30day_client_totals(spark: SparkSession, source_dir: str, span_days:
         F.col("client_id").isNotNull() & F.col("transaction_date").isNotNull()
     )
     daily = tx.groupBy("client_id", "transaction_date").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(_money()).alias("__amount")
+        F.count(F.lit(1)).alias("__n"), exact_sum("amount").alias("__amount")
     )
     rolled = trailing_day_totals(daily, "client_id", "transaction_date", span_days,
                                  {"txns_30d": "__n", "__amount_30d": "__amount"})
@@ -231,18 +224,22 @@ def client_amount_outliers(
             "transaction_id", "client_id", "amount"),
         "outlier-input",
     )
+    small = F.col("amount").try_cast("decimal(15,2)")
+    cents = F.when(small.cast("double") == F.col("amount"), small)
     stats = tx.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(_money()).alias("__s"), F.sum(_money() * _money()).alias("__ss")
+        F.count(F.lit(1)).alias("__n"), F.count(cents).alias("__fit"), F.sum(cents).alias("__s"), F.sum(cents * cents).alias("__ss"),
+        exact_sum("amount").alias("__sum"), F.stddev_pop("amount").alias("__std"),
     )
     # Mean and population variance from exact decimal sums: the result does not
     # depend on the order partial sums are merged in, and a client whose amounts
-    # are all equal gets a variance of exactly zero.
+    # are all equal gets a variance of exactly zero.  Clients with amounts that have
+    # no exact square here get the deviation of doubles instead.
     n = F.col("__n")
     spread = (n * F.col("__ss") - F.col("__s") * F.col("__s")).cast("double")
     stats = stats.select(
         "client_id", "__n",
-        (F.col("__s").cast("double") / n).alias("client_mean"),
-        F.sqrt(spread / (n.cast("double") * n.cast("double"))).alias("client_std"),
+        (F.col("__sum") / n).alias("client_mean"),
+        F.when(F.col("__fit") == n, F.sqrt(spread / (n.cast("double") * n.cast("double")))).otherwise(F.col("__std")).alias("client_std"),
     ).where((F.col("__n") >= min_rows) & (F.col("client_std") > 0))
     z = (F.col("amount") - F.col("client_mean")) / F.col("client_std")
     return (

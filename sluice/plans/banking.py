@@ -133,6 +133,17 @@ def silver_clients(bronze: DataFrame) -> DataFrame:
     return latest_clients(conform_clients(bronze))
 
 
+def flag_transactions(tx: DataFrame) -> DataFrame:
+    """Silver transactions with the features that need no client: high value,
+    weekend and negative balance.  Totals and checks read these without a join."""
+    return tx.select(
+        "transaction_id", "client_id", "amount", "transaction_date", "year",
+        above("amount", HIGH_VALUE_THRESHOLD).alias("high_value_txn_flag"),
+        is_weekend("transaction_date").alias("weekend_flag"),
+        below("balance_after", 0).alias("balance_flag"),
+    )
+
+
 def enrich_transactions(tx: DataFrame, clients: DataFrame) -> DataFrame:
     """The 12-column enriched table: each Silver transaction with its client's
     contact, creation date and loan flag, and five derived features.

@@ -78,6 +78,11 @@ def enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.enrich_transactions(silver_transactions(spark, source_dir), silver_clients(spark, source_dir))
 
 
+def flagged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lazy transactions with the features that need no client."""
+    return B.flag_transactions(silver_transactions(spark, source_dir))
+
+
 def publish_enriched(df: DataFrame, path: str, source: DataFrame | None = None) -> DataFrame:
     """Refuse an empty enriched table, then replace it partitioned by ``year``.
 
@@ -85,7 +90,7 @@ def publish_enriched(df: DataFrame, path: str, source: DataFrame | None = None)
     its transactions ``source`` is; the probe reads that instead of the join."""
     require_rows(source if source is not None else df, "enriched transactions")
     write_table(df, path, ["year"])
-    return df.sparkSession.read.parquet(path).select(*B.ENRICHED_COLUMNS)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*B.ENRICHED_COLUMNS)
 
 
 def enrich_joined_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -101,7 +106,7 @@ ENRICH_JOINED_TRANSACTIONS_SQL = ENRICHED_SQL
 def publish_mart(df_joined: DataFrame, path: str) -> DataFrame:
     mart = B.transactions_mart(df_joined)
     write_table(mart, path, ["year"])
-    return df_joined.sparkSession.read.parquet(path).select(*B.MART_COLUMNS)
+    return df_joined.sparkSession.read.schema(mart.schema).parquet(path).select(*B.MART_COLUMNS)
 
 
 def gold_transactions_mart(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -145,7 +150,7 @@ def publish_period_totals(df_joined: DataFrame, gold_dir: str) -> DataFrame:
 def gold_period_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily, weekly and monthly totals of the enriched table, stored and exported."""
     root = root or fresh_root(spark, "gold")
-    return publish_period_totals(enriched(spark, source_dir), f"{root}/gold")
+    return publish_period_totals(flagged(spark, source_dir), f"{root}/gold")
 
 
 GOLD_PERIOD_TOTALS_SQL = PERIOD_TOTALS_SQL
@@ -156,21 +161,28 @@ def gold_reexport_aggregates(spark: SparkSession, source_dir: str, root: str | N
     folders without recomputing it, and return the rows read from the copies."""
     root = root or fresh_root(spark, "gold")
     gold = f"{root}/gold"
-    publish_period_totals(enriched(spark, source_dir), gold)
+    publish_period_totals(flagged(spark, source_dir), gold)
+    return copied_totals(spark, gold)
+
+
+def copied_totals(spark: SparkSession, gold: str) -> DataFrame:
+    """Export the stored grains, check both copies of each against it, and return
+    the rows of the Parquet copies.  A copy that differs raises an error."""
     paths = export_tables(spark, f"{gold}/aggregates", f"{gold}/exports", LEVELS)
-    stored = spark.read.parquet(f"{gold}/aggregates/_combined")
     out = None
     for level in LEVELS:
+        stored = spark.read.parquet(f"{gold}/aggregates/{level}")
         pq, csv = paths[level]
-        schema = grain_rows(stored, level).schema
-        for part in (spark.read.parquet(pq), spark.read.schema(schema).option("header", True).csv(csv)):
-            part = as_levelled(part, level)
-            out = part if out is None else out.unionByName(part)
+        copy = spark.read.parquet(pq)
+        for other in (copy, spark.read.schema(stored.schema).option("header", True).csv(csv)):
+            if not (stored.exceptAll(other).isEmpty() and other.exceptAll(stored).isEmpty()):
+                raise RuntimeError(f"an export of {level} differs from the stored table")
+        part = as_levelled(copy, level)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
-# Each grain appears twice: once from its Parquet copy and once from its CSV copy.
-GOLD_REEXPORT_AGGREGATES_SQL = f"SELECT * FROM ({PERIOD_TOTALS_SQL}) a UNION ALL SELECT * FROM ({PERIOD_TOTALS_SQL}) b"
+GOLD_REEXPORT_AGGREGATES_SQL = PERIOD_TOTALS_SQL
 
 
 # --- quality -----------------------------------------------------------------
@@ -194,7 +206,7 @@ def quality_report_run(
 ) -> DataFrame:
     """Run the checks on the enriched table and publish the report."""
     root = root or fresh_root(spark, "quality")
-    return publish_report(quality_report(enriched(spark, source_dir), run_at), f"{root}/quality/report")
+    return publish_report(quality_report(flagged(spark, source_dir), run_at), f"{root}/quality/report")
 
 
 def _rule_metrics_sql(source: str, high_value: str) -> str:
@@ -314,7 +326,7 @@ PARTITIONED_WRITE_YEAR_MONTH_SQL = f"SELECT *, CAST(month(transaction_date) AS I
 
 def weekly_totals_iso_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly totals keyed by ISO week-year, so a week spanning New Year is whole."""
-    return iso_week_totals(enriched(spark, source_dir), B.period_measures())
+    return iso_week_totals(flagged(spark, source_dir), B.period_measures())
 
 
 WEEKLY_TOTALS_ISO_YEAR_SQL = f"""
@@ -344,7 +356,7 @@ FROM ({SILVER_TRANSACTIONS_SQL}) s GROUP BY 1, 2, 3
 
 def high_value_ratio_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The high-value ratio rule judged per month (stored year, calendar month)."""
-    e = enriched(spark, source_dir)
+    e = flagged(spark, source_dir)
     agg = e.groupBy(
         F.col("year"), F.month("transaction_date").cast("int").alias("month")
     ).agg(
@@ -384,7 +396,7 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
 
 def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly totals against the previous calendar month."""
-    monthly = period_totals(enriched(spark, source_dir), "monthly", B.period_measures())
+    monthly = period_totals(flagged(spark, source_dir), "monthly", B.period_measures())
     return month_over_month(stage_table(monthly, "monthly-totals"))
 
 

@@ -29,7 +29,6 @@ from sluice.plans.incremental import read_gold
 from sluice.plans.raw import DEFAULT_DELIVERY_DAY, land_delivery
 from sluice.plans.runlog import STAGES
 from sluice.sources.sinks import export_tables, write_table
-from sluice.sources.tables import spread_scan
 
 LOG_SCHEMA = "run_id string, stage string, event string, at timestamp, rows bigint, cols int, message string"
 
@@ -38,6 +37,10 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+#: The stages that change what readers of Gold see.
+GOLD_STAGES = STAGES[STAGES.index("gold_mart"):]
+
+
 class StageLog:
     """Records stage events of one run and appends them to the run log table."""
 
@@ -69,7 +72,7 @@ class StageLog:
         try:
             yield size
         except Exception as exc:
-            self._write([start, (name, "error", _now(), None, None, f"{type(exc).__name__}: {exc}"[:2000])])
+            self._write([start, (name, "error", _now(), None, None, f"{type(exc).__name__}: {exc}")])
             raise
         self._write([start, (name, "end", _now(), size.get("rows"), size.get("cols"), "completed")])
 
@@ -128,7 +131,7 @@ def run_pipeline(
     def silver_clean(size):
         tx = prior_transactions.where(F.col("run_date") != day).unionByName(spark.read.parquet(bronze_tx))
         cl = prior_clients.where(F.col("run_date") != day).unionByName(spark.read.parquet(bronze_cl))
-        stx, scl = B.silver_transactions(spread_scan(tx)), B.silver_clients(spread_scan(cl))
+        stx, scl = B.silver_transactions(tx), B.silver_clients(cl)
         require_rows(tx, "silver transactions")
         require_rows(cl, "silver clients")
         measured_write(stx, size, silver_tx, lambda d: write_table(d, silver_tx, ["year"]))
@@ -143,7 +146,6 @@ def run_pipeline(
     def data_quality(size):
         report = publish_report(quality_report(spark.read.parquet(joined), run_at), f"{root}/quality/report")
         size["rows"], size["cols"] = report.count(), len(report.columns)
-        size["passed"] = all_passed(report)
 
     def gold_mart(size):
         mart = B.transactions_mart(spark.read.parquet(joined))
@@ -155,20 +157,21 @@ def run_pipeline(
         size["rows"], size["cols"] = totals.count(), len(totals.columns)
 
     def gold_exports(size):
-        export_tables(spark, f"{gold}/aggregates", f"{gold}/exports", LEVELS)
-        size["rows"], size["cols"] = len(LEVELS), 2
+        paths = export_tables(spark, f"{gold}/aggregates", f"{gold}/exports", LEVELS)
+        copies = [spark.read.parquet(pq) for pq, _ in paths.values()]
+        size["rows"], size["cols"] = sum(c.count() for c in copies), len({name for c in copies for name in c.columns})
 
     steps = dict(zip(STAGES, (bronze_ingest, silver_clean, enrichment, data_quality,
                               gold_mart, gold_aggregates, gold_exports)))
     for name in STAGES:
         if name in done:
             continue
+        if name in GOLD_STAGES and gate_on_quality and not all_passed(spark.read.parquet(f"{root}/quality/report/parquet")):
+            return None  # read from the stored report, so a resumed run is held back too
         with log.stage(name) as size:
             steps[name](size)
         if name == stop_after and name != STAGES[-1]:
             return None
-        if name == "data_quality" and gate_on_quality and not size["passed"]:
-            return None
     return read_gold(spark, gold)
 
 

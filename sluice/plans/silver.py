@@ -22,7 +22,6 @@ from sluice.operators.quality import require_rows
 from sluice.plans import banking as B
 from sluice.plans.catalog import source_table
 from sluice.sources.sinks import write_table
-from sluice.sources.tables import spread_scan
 from sluice.workspace import fresh_root
 
 # --- reference SQL shared by the Silver checks -------------------------------
@@ -101,12 +100,12 @@ def bronze_clients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy Silver transactions computed from every landed snapshot."""
-    return B.silver_transactions(spread_scan(bronze_transactions(spark, source_dir)))
+    return B.silver_transactions(bronze_transactions(spark, source_dir))
 
 
 def silver_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lazy Silver clients computed from every landed snapshot."""
-    return B.silver_clients(spread_scan(bronze_clients(spark, source_dir)))
+    return B.silver_clients(bronze_clients(spark, source_dir))
 
 
 def publish_silver(df: DataFrame, path: str, name: str, source: DataFrame | None = None) -> DataFrame:
@@ -119,7 +118,7 @@ def publish_silver(df: DataFrame, path: str, name: str, source: DataFrame | None
     """
     require_rows(source if source is not None else df, name)
     write_table(df, path, ["year"])
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # --- jobs --------------------------------------------------------------------
@@ -146,7 +145,7 @@ def clean_silver_transactions(spark: SparkSession, source_dir: str, root: str |
     root = root or fresh_root(spark, "silver")
     bronze = bronze_transactions(spark, source_dir)
     return publish_silver(
-        B.silver_transactions(spread_scan(bronze)), f"{root}/silver/transactions", "silver transactions", bronze
+        B.silver_transactions(bronze), f"{root}/silver/transactions", "silver transactions", bronze
     ).select(*B.SILVER_TRANSACTION_COLUMNS)
 
 
@@ -158,7 +157,7 @@ def clean_silver_clients(spark: SparkSession, source_dir: str, root: str | None
     root = root or fresh_root(spark, "silver")
     bronze = bronze_clients(spark, source_dir)
     return publish_silver(
-        B.silver_clients(spread_scan(bronze)), f"{root}/silver/clients", "silver clients", bronze
+        B.silver_clients(bronze), f"{root}/silver/clients", "silver clients", bronze
     ).select(*B.SILVER_CLIENT_COLUMNS)
 
 

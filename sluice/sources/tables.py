@@ -50,25 +50,6 @@ def list_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataF
     )
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session's default
-    parallelism, so the per-row work after it uses every core.
-
-    A large table already scans in thousands of splits and is returned as is;
-    only a table stored in very few row groups pays the extra exchange, which
-    then lets the typing and the map-side pre-sort of a deduplication run in
-    parallel.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
-
-
 def table_listing(spark: SparkSession, lake_root: str, tables) -> DataFrame:
     """A listing of the files of ``tables`` (paths relative to ``lake_root``) in
     the shape the layout operators read: ``path, table_path, partition,
