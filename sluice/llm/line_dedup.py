@@ -164,13 +164,16 @@ def near_lines(
         )
 
     with_lead = stage_table(later_of_near(met.select(F.col("lead").alias("a"), F.col("spot").alias("b"))), "near-lines")
-    rest = met.join(with_lead, "spot", "left_anti")
-    own, every = met.where("own").select("key", F.col("spot").alias("a")), met.select("key", F.col("spot").alias("a"))
-    others = (
-        own.join(rest.select("key", F.col("spot").alias("b")), "key").where("a < b")
-        .union(every.join(rest.where("own").select("key", F.col("spot").alias("b")), "key").where("a < b"))
+
+    # The rest carry their texts into the join, which passes on near lines only, not every pair that met.
+    worded = stage_table(met.select("key", "spot", "own").join(texts, "spot"), "line-rest")
+    earlier = worded.select("key", F.col("spot").alias("a"), F.col("line").alias("a_line"), F.col("own").alias("a_own"))
+    later = worded.join(with_lead, "spot", "left_anti").withColumnsRenamed({"key": "b_key", "spot": "b", "line": "b_line", "own": "b_own"})
+    near_rest = earlier.join(
+        later, (F.col("key") == F.col("b_key")) & (F.col("a") < F.col("b")) & (F.col("a_own") | F.col("b_own"))
+        & within_edits(F.col("a_line"), F.col("b_line"), edits), "inner",
     )
-    near = with_lead.union(later_of_near(others.select("a", "b"))).select("spot.*")
+    near = with_lead.union(near_rest.select(F.col("b").alias("spot")).distinct()).select("spot.*")
     # A line close to an earlier one goes wherever it stands; its repeats are in `again`.
     return near.union(again).groupBy("id").agg(F.collect_set("place").alias("gone")).withColumnRenamed("id", id_col)
 
