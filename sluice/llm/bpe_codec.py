@@ -26,7 +26,7 @@ from sluice.llm.bytelevel import PieceWalk, Vocabulary
 from sluice.llm.token_counts import merged_length
 
 #: Pairs of tokens whose compatibility is remembered per worker process.
-CACHED_PAIRS = 300_000
+CACHED_PAIRS = 200_000
 _NEVER = 1 << 60
 
 
@@ -44,7 +44,8 @@ class Codec:
             i for i, raw in vocabulary.text.items()
             if i not in vocabulary.specials.values() and merged_length(raw, vocabulary) == 1
         ]
-        self._ready = False
+        self.pieces: PieceWalk | None = None
+        self.table: list[bytes] = []
 
     def _prepare(self) -> None:
         self.automaton = ahocorasick.Automaton()
@@ -54,9 +55,6 @@ class Codec:
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.pieces = PieceWalk(self._encode_packed, b"".join, self.vocabulary.specials)
-        size = max(self.vocabulary.text) + 1
-        self.table = [self.vocabulary.text.get(i, b"") for i in range(size)]
-        self._ready = True
 
     def _border(self, token: int, side: int) -> list[tuple[int, int]]:
         """The symbols that ``token`` shows at its left (0) or right (1) edge, each
@@ -107,7 +105,7 @@ class Codec:
         return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
-        if not self._ready:
+        if self.pieces is None:
             self._prepare()
         found: list[bytes] = []
         for k, segment in enumerate(self.pieces.segments(text or "")):
@@ -118,8 +116,8 @@ class Codec:
         return b"".join(found)
 
     def decode(self, ids: bytes | None) -> str:
-        if not self._ready:
-            self._prepare()
+        if not self.table:
+            self.table = [self.vocabulary.text.get(i, b"") for i in range(max(self.vocabulary.text) + 1)]
         return b"".join(map(self.table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
 
 
@@ -141,7 +139,12 @@ class ColumnCodec:
         def decode(ids: pd.Series) -> pd.Series:
             return ids.map(shared.value.decode)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids binary, text string")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(shared.value.encode)
+            return pd.DataFrame({"ids": ids, "text": ids.map(shared.value.decode)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text as little-endian unsigned 32-bit integers;
@@ -151,3 +154,8 @@ class ColumnCodec:
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids; bytes that are no UTF-8 become U+FFFD."""
         return self._decode(F.coalesce(ids, F.lit(b"")))
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of each text's ``ids`` and the ``text`` they decode to, in one pass
+        over the data and with half the worker processes of two."""
+        return self._round_trip(F.coalesce(text, F.lit("")))

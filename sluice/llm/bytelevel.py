@@ -18,7 +18,7 @@ from typing import Any
 import regex
 
 #: Words, and pieces of text, remembered per worker process at most; about 150 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 240_000
 
 #: White space followed by a space: here the run of white space crosses pieces.
 _RUN = regex.compile(r"\s ")

@@ -50,10 +50,10 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     codec = ColumnCodec(spark, vocabulary_path())
-    encoded = _table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = _table(spark, folder, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("r")).select("doc_id", "r.*")
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
