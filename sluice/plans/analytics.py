@@ -333,3 +333,32 @@ SELECT year, month, channel, count(transaction_id) AS nb_transactions,
   count(*) / (SUM(count(*)) OVER (PARTITION BY year, month)) AS share_of_month
 FROM s GROUP BY 1, 2, 3
 """
+
+
+#: White space around categories: tabs and line breaks count too.
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def status_outcomes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and channel, how many transactions failed or were reversed, and
+    their shares of all.  Status and channel are trimmed and lower-cased first."""
+    tidy = lambda c: F.lower(F.btrim(F.col(c), F.lit(_WHITE_SPACE)))
+    counted = silver_transactions(spark, source_dir).groupBy(
+        F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month"),
+        tidy("channel").alias("channel"),
+    ).agg(
+        F.count(F.lit(1)).alias("txns"), F.count_if(tidy("status") == "failed").alias("failed"),
+        F.count_if(tidy("status") == "reversed").alias("reversed"),
+    )
+    return counted.withColumns({"failed_share": F.col("failed") / F.col("txns"), "reversed_share": F.col("reversed") / F.col("txns")})
+
+
+STATUS_OUTCOMES_BY_MONTH_SQL = f"""
+WITH s AS (SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
+             lower(regexp_replace(channel, '^[ \\t-\\r]+|[ \\t-\\r]+$', '', 'g')) AS channel,
+             lower(regexp_replace(status, '^[ \\t-\\r]+|[ \\t-\\r]+$', '', 'g')) AS status FROM ({SILVER_TRANSACTIONS_SQL}) x)
+SELECT year, month, channel, count(*) AS txns, count(*) FILTER (status = 'failed') AS failed,
+  count(*) FILTER (status = 'reversed') AS reversed, count(*) FILTER (status = 'failed') / count(*) AS failed_share,
+  count(*) FILTER (status = 'reversed') / count(*) AS reversed_share
+FROM s GROUP BY year, month, channel
+"""

@@ -9,6 +9,7 @@ from tests.compare import assert_same
 
 CASES = [
     ("channel_mix_by_month", analytics.channel_mix_by_month, analytics.CHANNEL_MIX_BY_MONTH_SQL),
+    ("status_outcomes_by_month", analytics.status_outcomes_by_month, analytics.STATUS_OUTCOMES_BY_MONTH_SQL),
     ("delivery_survival_by_snapshot", history.delivery_survival_by_snapshot,
      history.DELIVERY_SURVIVAL_BY_SNAPSHOT_SQL),
     ("landing_summary_by_file", raw.landing_summary_by_file, raw.LANDING_SUMMARY_BY_FILE_SQL),
