@@ -80,8 +80,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(close, between).otherwise(False)
 
 
-def _substrings(line: Column, chars: Column, edits: int) -> Column:
-    """The substrings of a line of ``chars`` characters that could be a segment of one up to ``edits`` shorter.
+def _segments(lines_of: DataFrame, edits: int) -> DataFrame:
+    """``spot, h1, key, own``: the substrings of each line that could be a segment of one up to ``edits`` shorter.
 
     ``own`` marks the line's own segments.  A key holds the segment's number, the
     length of the line it belongs to, and the text.
@@ -93,21 +93,17 @@ def _substrings(line: Column, chars: Column, edits: int) -> Column:
         for shorter in range(edits + 1) for k in range(parts)
         for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1)
     ))
-
-    def substring(choice: Column) -> Column:
-        length, k = chars - choice["shorter"], choice["k"]
-        size = F.call_function("div", length, F.lit(parts)).cast("int")
-        longer = k - (parts - length % parts)  # from 0 on, the segment is one character longer
-        start = size * k + F.greatest(longer, F.lit(0)) + choice["shift"] + 1
-        return let(F.struct(start.alias("start"), F.when(longer >= 0, size + 1).otherwise(size).alias("extent")), lambda at: F.struct(
-            F.when(
-                (at["start"] >= 1) & (at["start"] + at["extent"] - 1 <= chars),
-                F.xxhash64(F.substr(line, at["start"], at["extent"]), k, length),
-            ).alias("key"),
-            ((choice["shorter"] == 0) & (choice["shift"] == 0)).alias("own"),
-        ))
-
-    return F.transform(choices, substring)
+    k, length = F.col("c.k"), F.col("chars") - F.col("c.shorter")
+    size = F.call_function("div", length, F.lit(parts)).cast("int")
+    longer = k - (parts - length % parts)  # from 0 on, the segment is one character longer
+    start = size * k + F.greatest(longer, F.lit(0)) + F.col("c.shift") + 1
+    extent = F.when(longer >= 0, size + 1).otherwise(size)
+    return lines_of.select("spot", "h1", "line", "chars", F.explode(choices).alias("c")).where(
+        (start >= 1) & (start + extent - 1 <= F.col("chars"))
+    ).select(
+        "spot", "h1", F.xxhash64(F.substr("line", start, extent), k, length).alias("key"),
+        ((F.col("c.shorter") == 0) & (F.col("c.shift") == 0)).alias("own"),
+    )
 
 
 def near_lines(
@@ -133,10 +129,13 @@ def near_lines(
     first = hashed.groupBy("h1", "h2").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
     again = hashed.join(first.where("first != last"), ["h1", "h2"]).where(spot != F.col("first")).select("id", "place")
 
-    listed = stage_table(
-        long_lines.select(spot.alias("spot"), "h1", F.explode(_substrings(F.col("line"), F.col("chars"), edits)).alias("s"))
-        .select("spot", "h1", "s.key", "s.own").where("key is not null"), "segments",
+    listed = stage_table(_segments(long_lines.withColumn("spot", spot), edits), "segments")
+    # Few segments stand in two different lines; only those go on to be matched.
+    shared = stage_table(
+        listed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("owned"))
+        .where("owned and low != high").select("key"), "shared-segments",
     )
+    listed = stage_table(listed.join(shared, "key", "left_semi"), "segments-in-two")
     earliest = listed.where("own").groupBy("key").agg(F.min(F.struct("spot", "h1")).alias("lead"))
     met = stage_table(
         listed.join(earliest, "key").where(F.col("h1") != F.col("lead.h1"))
