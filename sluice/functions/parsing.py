@@ -26,6 +26,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Spaces, tabs and line breaks around a category are not part of it.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def trimmed(c: Column | str) -> Column:
+    """Text without white space at its ends, tabs and line breaks included."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def parse_number(c: Column | str) -> Column:
     """Double value of number text, null for anything else."""
     t = F.trim(_col(c))

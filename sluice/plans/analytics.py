@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.parsing import exact_sum
+from sluice.functions.parsing import exact_sum, trimmed
 from sluice.operators.windows import latest_by, previous_row, running_total, top_k_per_group, trailing_day_totals
 from sluice.plans import banking as B
 from sluice.plans.gold import ENRICHED_SQL, flagged
@@ -268,7 +268,7 @@ BALANCE_TOLERANCE = 0.005
 
 def signed_amount():
     """Effect of a transaction on its account: credits add, debits and transfers subtract."""
-    kind = F.lower(F.trim("transaction_type"))
+    kind = F.lower(trimmed("transaction_type"))
     return F.when(kind == "credit", F.col("amount")).when(kind.isin("debit", "transfer"), -F.col("amount"))
 
 
@@ -307,7 +307,7 @@ def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     per = tx.groupBy(
         F.year("transaction_date").cast("int").alias("year"),
         F.month("transaction_date").cast("int").alias("month"),
-        F.lower(F.trim("channel")).alias("channel"),
+        F.lower(trimmed("channel")).alias("channel"),
     ).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("transaction_id").alias("nb_transactions"),
@@ -327,7 +327,7 @@ def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 CHANNEL_MIX_BY_MONTH_SQL = f"""
 WITH s AS (SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
-             lower(trim(channel)) AS channel, transaction_id, amount FROM ({SILVER_TRANSACTIONS_SQL}) x)
+             lower(trim(channel, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS channel, transaction_id, amount FROM ({SILVER_TRANSACTIONS_SQL}) x)
 SELECT year, month, channel, count(transaction_id) AS nb_transactions,
   CAST(SUM(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS total_amount,
   count(*) / (SUM(count(*)) OVER (PARTITION BY year, month)) AS share_of_month
@@ -335,14 +335,10 @@ FROM s GROUP BY 1, 2, 3
 """
 
 
-#: White space around categories: tabs and line breaks count too.
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
-
-
 def status_outcomes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and channel, how many transactions failed or were reversed, and
     their shares of all.  Status and channel are trimmed and lower-cased first."""
-    tidy = lambda c: F.lower(F.btrim(F.col(c), F.lit(_WHITE_SPACE)))
+    tidy = lambda c: F.lower(trimmed(c))
     counted = silver_transactions(spark, source_dir).groupBy(
         F.year("transaction_date").cast("int").alias("year"), F.month("transaction_date").cast("int").alias("month"),
         tidy("channel").alias("channel"),

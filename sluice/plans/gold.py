@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.parsing import exact_sum
+from sluice.functions.parsing import exact_sum, trimmed
 from sluice.operators import quality as Q
 from sluice.operators.aggregates import (
     LEVELS,
@@ -342,13 +342,13 @@ def currency_totals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return tx.groupBy(
         F.year("transaction_date").cast("int").alias("year"),
         F.month("transaction_date").cast("int").alias("month"),
-        F.upper(F.trim("currency")).alias("currency_code"),
+        F.upper(trimmed("currency")).alias("currency_code"),
     ).agg(F.count("transaction_id").alias("nb_transactions"), exact_sum("amount").alias("total_amount"))
 
 
 CURRENCY_TOTALS_BY_MONTH_SQL = f"""
 SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_date) AS INTEGER) AS month,
-  upper(trim(currency)) AS currency_code, count(transaction_id) AS nb_transactions,
+  upper(trim(currency, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS currency_code, count(transaction_id) AS nb_transactions,
   CAST(SUM(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS total_amount
 FROM ({SILVER_TRANSACTIONS_SQL}) s GROUP BY 1, 2, 3
 """

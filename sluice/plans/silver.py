@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.calendar import calendar_parts as _calendar_parts
+from sluice.functions.parsing import trimmed
 from sluice.operators.aggregates import duplicate_keys as _duplicate_keys
 from sluice.operators.aggregates import preview, row_count as _row_count
 from sluice.operators.cleaning import deduplicate, fill_nulls
@@ -305,7 +306,7 @@ def category_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     tx = silver_transactions(spark, source_dir).select(*PROFILED_COLUMNS)
     long = tx.unpivot([], list(PROFILED_COLUMNS), "column_name", "raw_value")
     return long.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows")).select(
-        "column_name", "raw_value", F.lower(F.trim("raw_value")).alias("standard_value"), "rows"
+        "column_name", "raw_value", F.lower(trimmed("raw_value")).alias("standard_value"), "rows"
     )
 
 
@@ -316,6 +317,6 @@ long AS (
   UNION ALL SELECT 'transaction_type', transaction_type FROM s
   UNION ALL SELECT 'channel', channel FROM s
   UNION ALL SELECT 'status', status FROM s)
-SELECT column_name, raw_value, lower(trim(raw_value)) AS standard_value, count(*) AS rows
+SELECT column_name, raw_value, lower(trim(raw_value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS standard_value, count(*) AS rows
 FROM long GROUP BY column_name, raw_value
 """
