@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.sources.sinks import refuse_overlap, write_table
@@ -112,33 +112,38 @@ def compact(
     format: str = "parquet",
 ) -> DataFrame:
     """Rewrite ``src`` into ``dst`` with files of about ``target_bytes``,
-    keeping every row; returns the plan used (files per partition).
+    keeping every row; returns the plan used (per partition ``files_before``,
+    ``bytes_before`` and ``files_after``).
 
     The file count per partition comes from the stored sizes (a metadata
-    listing, no data read).  Rows are spread over that many buckets per
-    partition by a hash of the whole row and shuffled on (partition, bucket), so
-    each output file is written by one task.  ``dst`` may not overlap ``src``.
+    listing, no data read) and never exceeds the present one.  Rows are spread
+    over that many buckets per partition by a hash of the whole row, and every
+    bucket has a task, and so a file, of its own.  ``src`` is only read and
+    ``dst`` may not overlap it: a stop midway leaves the stored table whole, and
+    a rerun replaces what was written.
     """
     from sluice.sources.tables import list_files
 
     refuse_overlap(src, dst)
     table = spark.read.format(format).load(src)
-    files = list_files(spark, src, f"*.{format}")
-    plan_cols = [F.regexp_extract("path", rf".*/{c}=([^/]*)/", 1).alias(c) for c in partition_by]
-    per_part = files.select(*plan_cols, "size_bytes").groupBy(*partition_by).agg(
-        F.sum("size_bytes").alias("bytes")
-    ).withColumn("files_after", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int"))
-    total = per_part.agg(F.sum("files_after")).first()[0] or 1
-    if partition_by:
-        keyed = table.withColumns({f"__k_{c}": F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-                                   for c in partition_by})
-        plan = per_part.select(*[F.col(c).alias(f"__k_{c}") for c in partition_by], "files_after")
-        keyed = keyed.join(plan, [f"__k_{c}" for c in partition_by], "left")
-        bucket = F.pmod(F.xxhash64(*table.columns), F.coalesce(F.col("files_after"), F.lit(1)))
-        out = keyed.withColumn("__bucket", bucket).repartition(
-            int(total), *partition_by, "__bucket"
-        ).drop("__bucket", "files_after", *[f"__k_{c}" for c in partition_by])
-    else:
-        out = table.repartition(int(total))
+    names = [f"__k_{c}" for c in partition_by]
+    folders = [F.regexp_extract("path", rf".*/{c}=([^/]*)/", 1).alias(n) for c, n in zip(partition_by, names)]
+    sized = list_files(spark, src, f"*.{format}").select(*folders, "size_bytes").groupBy(*names).agg(
+        F.count(F.lit(1)).alias("files_before"), F.sum("size_bytes").alias("bytes_before")
+    )
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bytes_before") / F.lit(target_bytes)))
+    # One row per partition of the table, so numbering the files in one window is cheap.
+    so_far = Window.orderBy(*names or [F.lit(1)]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plan = sized.withColumn("files_after", F.least("files_before", needed).cast("bigint")).withColumn(
+        "__first", F.sum("files_after").over(so_far) - F.col("files_after")
+    )
+    total = plan.agg(F.sum("files_after")).first()[0] or 1
+    # A missing value is stored under a folder name of its own.
+    keyed = table.withColumns({
+        n: F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for c, n in zip(partition_by, names)
+    }) if names else table
+    placed = keyed.join(plan, names, "left") if names else keyed.withColumns({"__first": F.lit(0), "files_after": F.lit(total)})
+    slot = F.col("__first") + F.pmod(F.xxhash64(*table.columns), F.col("files_after"))
+    out = placed.withColumn("__slot", slot.cast("int")).repartitionById(int(total), "__slot").select(*table.columns)
     write_table(out, dst, partition_by, format=format, rebalance=False)
-    return per_part
+    return plan.drop("__first").withColumnsRenamed(dict(zip(names, partition_by)))

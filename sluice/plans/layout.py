@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.parsing import exact_sum
 from sluice.operators import layout as L
 from sluice.plans import banking as B
 from sluice.plans.catalog import source_table
@@ -37,6 +38,19 @@ def compaction_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.compaction_plan(listing(spark, source_dir))
 
 
+def compact_by_year(spark: SparkSession, stored: str, compacted: str, target_bytes: int = L.TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite a table stored by year into few files; per year, the files and bytes
+    before, the files after, and rows and total amount as read back."""
+    plan = L.compact(spark, stored, compacted, ["year"], target_bytes)
+    back = spark.read.schema(spark.read.parquet(stored).schema).parquet(compacted).groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"), exact_sum("amount").alias("total_amount")
+    )
+    files = plan.withColumn("year", F.col("year").try_cast("int"))
+    return files.join(back, files["year"].eqNullSafe(back["year"]), "left").select(
+        files["year"], "files_before", "bytes_before", "files_after", "rows", "total_amount"
+    )
+
+
 def layout_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and MiB of the fragmented Silver table against its converted copy."""
     return L.layout_compare(listing(spark, source_dir), FRAGMENTED_TABLE, CONVERTED_TABLE)

@@ -60,6 +60,19 @@ def test_compaction_keeps_rows_in_fewer_files(spark, sf, tmp_path):
         compact(spark, src, f"{src}/inside", ["year"])
 
 
+def test_compaction_writes_the_planned_files(spark, tmp_path):
+    src, dst = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).cast("int").alias("year"))
+    rows.repartition(12).write.partitionBy("year").parquet(src)
+    plan = {r.year: r for r in compact(spark, src, dst, ["year"], target_bytes=5000).collect()}
+    assert len(plan) == 3 and all(1 < r.files_after < r.files_before for r in plan.values())
+    for year, planned in plan.items():
+        assert len(_data_files(f"{dst}/year={year}")) == planned.files_after
+    assert spark_rows(spark.read.parquet(dst)) == spark_rows(spark.read.parquet(src))
+    whole = compact(spark, src, f"{dst}-whole").first()
+    assert whole.files_after == len(_data_files(f"{dst}-whole")) == 1
+
+
 def test_convert_refuses_overlap_and_unknown_format(spark, sf, tmp_path):
     src = str(tmp_path / "t")
     silver_transactions(spark, sf).write.parquet(src)
