@@ -80,6 +80,22 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(close, between).otherwise(False)
 
 
+def _odd_characters(line: Column) -> Column:
+    """A bit for each character (by code, modulo 64) that the line holds an odd number of times.
+
+    An edit changes two bits at most, so lines that differ in more than twice the
+    edits allowed need no comparison.
+    """
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(c), F.lit(64)).cast("int"))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+
+
+def _near(a: str, b: str, edits: int) -> Column:
+    """Whether the lines in columns ``<a>_line`` and ``<b>_line`` are near enough."""
+    alike = F.bit_count(F.col(f"{a}_odd").bitwiseXOR(F.col(f"{b}_odd"))) <= 2 * edits
+    return F.when(alike, within_edits(F.col(f"{a}_line"), F.col(f"{b}_line"), edits)).otherwise(False)
+
+
 def _segments(lines_of: DataFrame, edits: int) -> DataFrame:
     """``spot, h1, key, own``: the substrings of each line that could be a segment of one up to ``edits`` shorter.
 
@@ -150,27 +166,27 @@ def near_lines(
         "places", lambda k: F.struct(k.alias("place"), F.get(all_lines, k).alias("line"))
     ))
     texts = stage_table(
-        keyed.join(places, "id").select("id", F.explode(line_at).alias("l")).select(F.struct("id", "l.place").alias("spot"), "l.line"), "line-texts"
+        keyed.join(places, "id").select("id", F.explode(line_at).alias("l")).select(F.struct("id", "l.place").alias("spot"), "l.line", _odd_characters(F.col("l.line")).alias("odd")), "line-texts"
     )
 
     def later_of_near(pairs: DataFrame) -> DataFrame:
         """The later line of each pair (``a``, ``b``) that is near enough."""
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return (
-            ordered.join(texts.withColumnsRenamed({"spot": "a", "line": "a_line"}), "a")
-            .join(texts.withColumnsRenamed({"spot": "b", "line": "b_line"}), "b")
-            .where(within_edits(F.col("a_line"), F.col("b_line"), edits)).select(F.col("b").alias("spot")).distinct()
+            ordered.join(texts.withColumnsRenamed({"spot": "a", "line": "a_line", "odd": "a_odd"}), "a")
+            .join(texts.withColumnsRenamed({"spot": "b", "line": "b_line", "odd": "b_odd"}), "b")
+            .where(_near("a", "b", edits)).select(F.col("b").alias("spot")).distinct()
         )
 
     with_lead = stage_table(later_of_near(met.select(F.col("lead").alias("a"), F.col("spot").alias("b"))), "near-lines")
 
     # The rest carry their texts into the join, which passes on near lines only, not every pair that met.
     worded = stage_table(met.select("key", "spot", "own").join(texts, "spot"), "line-rest")
-    earlier = worded.select("key", F.col("spot").alias("a"), F.col("line").alias("a_line"), F.col("own").alias("a_own"))
-    later = worded.join(with_lead, "spot", "left_anti").withColumnsRenamed({"key": "b_key", "spot": "b", "line": "b_line", "own": "b_own"})
+    earlier = worded.select("key", F.col("spot").alias("a"), F.col("line").alias("a_line"), F.col("odd").alias("a_odd"), F.col("own").alias("a_own"))
+    later = worded.join(with_lead, "spot", "left_anti").withColumnsRenamed({"key": "b_key", "spot": "b", "line": "b_line", "odd": "b_odd", "own": "b_own"})
     near_rest = earlier.join(
         later, (F.col("key") == F.col("b_key")) & (F.col("a") < F.col("b")) & (F.col("a_own") | F.col("b_own"))
-        & within_edits(F.col("a_line"), F.col("b_line"), edits), "inner",
+        & _near("a", "b", edits), "inner",
     )
     near = with_lead.union(near_rest.select(F.col("b").alias("spot")).distinct()).select("spot.*")
     # A line close to an earlier one goes wherever it stands; its repeats are in `again`.
