@@ -8,9 +8,13 @@ sub-folder there, so reruns never collide and nothing has to be deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when the session names none."""
@@ -29,6 +33,21 @@ def fresh_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sluice/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files go as soon as the query ends.
+
+    Spark otherwise keeps them on the executors' disks until the driver happens to
+    collect its garbage, though nothing reads them once the result is stored.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under a fresh shared folder and read it back.
 
@@ -40,5 +59,6 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{fresh_root(spark, name)}/table"
-    df.write.parquet(path)
+    with shuffles_freed(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)
