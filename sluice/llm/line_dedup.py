@@ -97,7 +97,7 @@ def _near(a: str, b: str, edits: int) -> Column:
 
 
 def _segments(lines_of: DataFrame, edits: int) -> DataFrame:
-    """``spot, h1, key, own``: the substrings of each line that could be a segment of one up to ``edits`` shorter.
+    """``id, place, h1, key, own``: the substrings of each line that could be a segment of one up to ``edits`` shorter.
 
     ``own`` marks the line's own segments.  A key holds the segment's number, the
     length of the line it belongs to, and the text.
@@ -114,10 +114,10 @@ def _segments(lines_of: DataFrame, edits: int) -> DataFrame:
     longer = k - (parts - length % parts)  # from 0 on, the segment is one character longer
     start = size * k + F.greatest(longer, F.lit(0)) + F.col("c.shift") + 1
     extent = F.when(longer >= 0, size + 1).otherwise(size)
-    return lines_of.select("spot", "h1", "line", "chars", F.explode(choices).alias("c")).where(
+    return lines_of.select("id", "place", "h1", "line", "chars", F.explode(choices).alias("c")).where(
         (start >= 1) & (start + extent - 1 <= F.col("chars"))
     ).select(
-        "spot", "h1", F.xxhash64(F.substr("line", start, extent), k, length).alias("key"),
+        "id", "place", "h1", F.xxhash64(F.substr("line", start, extent), k, length).alias("key"),
         ((F.col("c.shorter") == 0) & (F.col("c.shift") == 0)).alias("own"),
     )
 
@@ -145,13 +145,14 @@ def near_lines(
     first = hashed.groupBy("h1", "h2").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
     again = hashed.join(first.where("first != last"), ["h1", "h2"]).where(spot != F.col("first")).select("id", "place")
 
-    listed = stage_table(_segments(long_lines.withColumn("spot", spot), edits), "segments")
     # Few segments stand in two different lines; only those go on to be matched.
+    # Listing all segments twice costs less than storing them.
+    listed = _segments(long_lines, edits)
     shared = stage_table(
         listed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("owned"))
         .where("owned and low != high").select("key"), "shared-segments",
     )
-    listed = stage_table(listed.join(shared, "key", "left_semi"), "segments-in-two")
+    listed = stage_table(listed.join(shared, "key", "left_semi"), "segments-in-two").select("key", "h1", "own", spot.alias("spot"))
     earliest = listed.where("own").groupBy("key").agg(F.min(F.struct("spot", "h1")).alias("lead"))
     met = stage_table(
         listed.join(earliest, "key").where(F.col("h1") != F.col("lead.h1"))
