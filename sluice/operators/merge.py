@@ -6,7 +6,9 @@ the incoming keys (a key may move partition when its year is corrected).  The
 merged contents of those partitions are computed from the current rows and the
 incoming rows, staged in a work folder, and then swapped in with a dynamic
 partition overwrite; a touched partition left without rows is overwritten with
-an empty file.  The winner per key is defined by an order over the rows, so a
+an empty file.  A note in the table's ``_swap`` folder, which scans pass over,
+names the staged copy while it is swapped in; should that stop half way, the next
+merge finishes it first.  The winner per key is defined by an order over the rows, so a
 merge is idempotent and a rerun after a stop at any point converges to the same
 table.  When nothing would change, nothing is written.
 """
@@ -17,10 +19,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluice.operators.cleaning import deduplicate
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOTE = "staged string, emptied array<string>"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -58,6 +62,34 @@ def partition_in(partition_col: str, values) -> Column:
     return cond
 
 
+def _note_swap(spark: SparkSession, table_path: str, staged: str | None, emptied: Sequence[str] = ()) -> None:
+    """Note which copy is being swapped in, or (``None``) that none is.
+
+    A note lost while it is written means the same as none: the swap has then
+    either not begun or already ended.
+    """
+    rows = [] if staged is None else [(staged, list(emptied))]
+    spark.createDataFrame(rows, _NOTE).coalesce(1).write.mode("overwrite").parquet(f"{table_path}/_swap")
+
+
+def _swap_in(table_path: str, after: DataFrame, partition_col: str, emptied: Sequence[str]) -> None:
+    """Replace the partitions that ``after`` holds and clear those named in ``emptied``."""
+    after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
+    none = after.sparkSession.createDataFrame([], after.drop(partition_col).schema)
+    for name in emptied:
+        none.write.mode("overwrite").parquet(f"{table_path}/{partition_col}={name}")
+
+
+def finish_swap(spark: SparkSession, table_path: str, schema: StructType, partition_col: str) -> None:
+    """Finish a merge into the table that stopped while its partitions were swapped in."""
+    if not table_exists(spark, f"{table_path}/_swap"):
+        return
+    for note in spark.read.schema(_NOTE).parquet(f"{table_path}/_swap").collect():
+        after = spark.read.schema(schema).parquet(note["staged"]).select(*schema.names)
+        _swap_in(table_path, after, partition_col, note["emptied"])
+        _note_swap(spark, table_path, None)
+
+
 def upsert(
     spark: SparkSession,
     table_path: str,
@@ -79,6 +111,7 @@ def upsert(
     if not table_exists(spark, table_path):
         deduplicate(incoming, keys, order_by).write.partitionBy(partition_col).parquet(table_path)
         return True
+    finish_swap(spark, table_path, incoming.schema, partition_col)
     # With the schema given, a table that an interrupted first write left empty reads as empty.
     current = spark.read.schema(incoming.schema).parquet(table_path).select(*columns)
     inc = incoming.select(*columns)
@@ -95,14 +128,9 @@ def upsert(
     after = spark.read.schema(incoming.schema).parquet(staged).select(*columns)
     if skip_unchanged and after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
         return False
-    after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        partition_col
-    ).parquet(table_path)
     kept = {r[0] for r in after.select(partition_col).distinct().collect()}
-    emptied = [v for v in touched_values if v not in kept]
-    for value in emptied:
-        name = NULL_PARTITION if value is None else str(value)
-        spark.createDataFrame([], after.drop(partition_col).schema).write.mode("overwrite").parquet(
-            f"{table_path}/{partition_col}={name}"
-        )
+    emptied = [NULL_PARTITION if v is None else str(v) for v in touched_values if v not in kept]
+    _note_swap(spark, table_path, staged, emptied)
+    _swap_in(table_path, after, partition_col, emptied)
+    _note_swap(spark, table_path, None)
     return True

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import merge
 from sluice.operators.merge import upsert
 from sluice.plans import banking as B
 from sluice.plans.incremental import merge_transactions_day
@@ -72,3 +74,34 @@ def test_upsert_creates_missing_table(spark, tmp_path):
     df = spark.createDataFrame([("k", 1, 2020)], "k string, v int, p int")
     assert upsert(spark, str(tmp_path / "t"), df, ["k"], [F.col("v").desc()], "p", str(tmp_path / "w"))
     assert spark.read.parquet(str(tmp_path / "t")).count() == 1
+
+
+def test_merge_stopped_while_swapping_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int, p int")
+    table, best = str(tmp_path / "t"), [F.col("v").desc()]
+    upsert(spark, table, rows(("a", 1, 2020), ("b", 1, 2021), ("c", 1, 2022)), ["k"], best, "p", str(tmp_path / "w0"))
+
+    def stop_half_way(path, after, partition_col, emptied):
+        """The old partition is gone and the new one is not there yet."""
+        after.drop("p").limit(0).write.mode("overwrite").parquet(f"{path}/p=2021")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_swap_in", stop_half_way)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert(spark, table, rows(("a", 2, 2021)), ["k"], best, "p", str(tmp_path / "w1"))
+    stored = lambda: sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v", "p").collect())
+    assert ("b", 1, 2021) not in stored()
+
+    # Another delivery comes first; the stopped one is neither lost nor needed again.
+    assert upsert(spark, table, rows(("c", 3, 2022)), ["k"], best, "p", str(tmp_path / "w2"))
+    assert stored() == [("a", 2, 2021), ("b", 1, 2021), ("c", 3, 2022)]
+    assert not upsert(spark, table, rows(("a", 2, 2021)), ["k"], best, "p", str(tmp_path / "w3"))
+
+
+def test_merging_an_empty_delivery_changes_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, 2020)], "k string, v int, p int")
+    for k, delivery in enumerate([rows, rows.limit(0)]):
+        changed = upsert(spark, str(tmp_path / "t"), delivery, ["k"], [F.col("v").desc()], "p", str(tmp_path / f"w{k}"))
+        assert changed == (k == 0)
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1
