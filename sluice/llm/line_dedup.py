@@ -146,13 +146,14 @@ def near_lines(
     again = hashed.join(first.where("first != last"), ["h1", "h2"]).where(spot != F.col("first")).select("id", "place")
 
     # Few segments stand in two different lines; only those go on to be matched.
-    # Listing all segments twice costs less than storing them.
+    # Listing all segments twice costs less than storing them.  What two lines share
+    # grows with the corpus, so the joins with it are merge joins at every size.
     listed = _segments(long_lines, edits)
     shared = stage_table(
         listed.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("own").alias("owned"))
         .where("owned and low != high").select("key"), "shared-segments",
     )
-    listed = stage_table(listed.join(shared, "key", "left_semi"), "segments-in-two").select("key", "h1", "own", spot.alias("spot"))
+    listed = stage_table(listed.join(shared.hint("merge"), "key", "left_semi"), "segments-in-two").select("key", "h1", "own", spot.alias("spot"))
     earliest = listed.where("own").groupBy("key").agg(F.min(F.struct("spot", "h1")).alias("lead"))
     met = stage_table(
         listed.join(earliest, "key").where(F.col("h1") != F.col("lead.h1"))
@@ -167,7 +168,7 @@ def near_lines(
         "places", lambda k: F.struct(k.alias("place"), F.get(all_lines, k).alias("line"))
     ))
     texts = stage_table(
-        keyed.join(places, "id").select("id", F.explode(line_at).alias("l")).select(F.struct("id", "l.place").alias("spot"), "l.line", _odd_characters(F.col("l.line")).alias("odd")), "line-texts"
+        keyed.join(places.hint("merge"), "id").select("id", F.explode(line_at).alias("l")).select(F.struct("id", "l.place").alias("spot"), "l.line", _odd_characters(F.col("l.line")).alias("odd")), "line-texts"
     )
 
     def later_of_near(pairs: DataFrame) -> DataFrame:
