@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.expressions import let, lines
+from sluice.llm.expressions import SPACES, let, lines
 from sluice.workspace import stage_table
 
 
@@ -129,19 +129,22 @@ def near_lines(
 
     A line goes if an earlier one (in a document with a smaller id, or higher up in
     the same one) is at most ``edits`` edits away, as the documents stood on input.
-    Lines of fewer than ``least_chars`` characters all stay: there a few edits make
-    another line.  Documents with a null id lose none; documents that share an id
+    In lines of fewer than ``least_chars`` characters a few edits make another line,
+    so those go only if an earlier one equals them, and stay if they hold no word.
+    Documents with a null id lose none; documents that share an id
     lose the same places.
     """
     if edits < 1 or least_chars <= edits:
         raise ValueError("lines must be longer than the edits allowed, and one edit the least")
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    long_lines = (
+    long_enough = F.col("chars") >= least_chars
+    listed_lines = (
         keyed.select("id", F.posexplode(lines(F.col("text"))).alias("place", "line")).withColumn("chars", F.length("line"))
-        .where(F.col("chars") >= least_chars).withColumn("h1", F.xxhash64("line"))
+        .where(long_enough | (F.btrim("line", F.lit(SPACES)) != "")).withColumn("h1", F.xxhash64("line"))
     )
+    long_lines = listed_lines.where(long_enough)
     spot = F.struct("id", "place")
-    hashed = stage_table(long_lines.select("id", "place", "h1", F.xxhash64(F.lit(1), "line").alias("h2")), "lines")
+    hashed = stage_table(listed_lines.select("id", "place", "h1", F.xxhash64(F.lit(1), "line").alias("h2")), "lines")
     first = hashed.groupBy("h1", "h2").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
     again = hashed.join(first.where("first != last"), ["h1", "h2"]).where(spot != F.col("first")).select("id", "place")
 

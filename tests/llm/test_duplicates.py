@@ -97,15 +97,15 @@ def test_lines_equal_brute_force(spark):
             line = line[:k] + draw.choice(["", "x", "yz"]) + line[k + draw.randrange(2):]
         return line
 
-    texts = ["\n".join(change(draw.choice(base)) for _ in range(6)) for _ in range(25)] + [None, "", "\n\n", "short\nshort"]
+    texts = ["\n".join(change(draw.choice(base)) for _ in range(6)) for _ in range(25)] + [None, "", "\n\n", "short\nshort", " \n \nshore\nshort"]
     earlier, expected = [], {}
     for i, text in enumerate(texts):
         kept, all_lines = [], (text or "").split("\n")
         for line in all_lines:
-            if len(line) < 8 or not any(_edits(line, other) <= 2 for other in earlier):
+            near = lambda other: line == other or min(len(line), len(other)) >= 8 and _edits(line, other) <= 2
+            if not line.strip() or not any(map(near, earlier)):
                 kept.append(line)
-            if len(line) >= 8:
-                earlier.append(line)
+            earlier.append(line)
         expected[i] = (len(all_lines), len(all_lines) - len(kept), "\n".join(kept))
     found = remove_near_lines(_docs(spark, texts), least_chars=8).collect()
     assert {r.doc_id: (r.n_lines, r.n_removed, r.kept) for r in found} == expected
