@@ -17,7 +17,7 @@ from sluice.llm.bpe_codec import ColumnCodec
 from sluice.llm.line_dedup import remove_near_lines
 from sluice.llm.line_quality import fit_quality, quality_column
 from sluice.llm.passages import remove_repeated_passages
-from sluice.llm.quality_rules import apply_rules, bucket_weights
+from sluice.llm.quality_rules import PARTS, apply_rules, bucket_weights
 from sluice.llm.simhash import near_duplicates
 from sluice.llm.surrogates import replace_personal_data
 from sluice.llm.token_counts import token_count
@@ -94,8 +94,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Junk counts of every document and whether it reads like the ones labelled good."""
     docs = _table(spark, folder, "documents")
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return apply_rules(docs, bucket_weights(docs, good))
+    labels = _table(spark, folder, "labels")
+    weights = bucket_weights(docs, labels.where("quality = 1").select("doc_id"), parts=PARTS)
+    return apply_rules(docs, weights, labels=labels)
 
 
 def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
