@@ -22,8 +22,6 @@ from sluice.workspace import stage_table
 
 #: Hash buckets of words and word pairs.
 BUCKETS = 10_000
-#: Trusted documents that the target shares are counted on at most.
-TRUSTED_DOCUMENTS = 20_000
 #: The lowest mean log-ratio of a document that is kept, where no labels tell good from bad.
 LEAST_RATIO = -0.05
 #: Parts of the trusted documents; a text is scored without its own part.
@@ -89,18 +87,15 @@ def bucket_weights(
 ) -> np.ndarray:
     """The log-ratio of each bucket's share in trusted documents to that in all.
 
-    ``trusted`` lists ids of good documents; at most ``TRUSTED_DOCUMENTS`` of them,
-    chosen by a hash of the id, make the target.  All of ``docs`` is counted for
-    the other side.  Row ``p`` of the result leaves part ``p`` of the trusted texts
+    ``trusted`` lists ids of good documents, which all make the target.  All of
+    ``docs`` is counted for the other side.  Row ``p`` of the result leaves part ``p`` of the trusted texts
     out; a single part leaves out none.  Only one count for each bucket and part
     reaches the driver.
     """
-    chosen = (
-        trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-        .orderBy(F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS).withColumn("good", F.lit(1))
-    )
+    chosen = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct().withColumn("good", F.lit(1))
+    # Trusted ids grow with the corpus, so this is a merge join at every size.
     counts = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id", "left")
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen.hint("merge"), "id", "left")
         .select(F.when(F.col("good") == 1, _part(F.col("text"), parts)).alias("part"), word_hashes(words(F.col("text"))).alias("hashes"))
         .select("part", F.explode(_buckets(F.col("hashes"))).alias("bucket"))
         .groupBy("bucket", "part").count()
