@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates, in DataFrame expressions.
 
-E-mail addresses, phone numbers, IP addresses, card numbers, secrets and names
-after a form of address are found by pattern.  Each is replaced by an invented one
+E-mail addresses, phone numbers, IP addresses, card numbers, secrets and names are
+found by pattern; names by what stands before them: a form of address, a greeting,
+the end of a letter or an introduction.  Each is replaced by an invented one
 of the same kind and format: digits stand for digits, names keep their script and
 the gender that the form of address shows.  Surrogates come from a keyed hash, so
 the same value gets the same surrogate everywhere, and without the key nobody can
@@ -25,14 +26,57 @@ FEMALE = ["mrs.", "mrs", "ms.", "ms", "miss", "frau", "madame", "mme", "señora"
 MALE = ["mr.", "mr", "herr", "monsieur", "señor", "sr.", "signor", "господин", "г-н"]
 
 _ADDRESS = "|".join(x.replace(".", r"\.") for x in sorted(FEMALE + MALE, key=len, reverse=True))
+#: What stands before a name: greetings, ends of letters and introductions.
+_GREETINGS = (
+    "dear|hello|hi|hey|liebe|lieber|hallo|guten tag|cher|chère|bonjour|salut|hola|estimado|estimada|querido|querida|"
+    "привет|здравствуйте|уважаемый|уважаемая"
+)
+_CLOSINGS = (
+    "regards|sincerely|yours truly|yours faithfully|best wishes|cheers|grüßen|grüße|cordialement|bien à vous|"
+    "saludos|un saludo|atentamente|с уважением"
+)
+_INTRODUCTIONS = "my name is|signed by|mein name ist|ich heiße|je m'appelle|mon nom est|me llamo|mi nombre es|меня зовут"
+#: Words in the place of a name that greet nobody by name.
+_NOBODY = (
+    "sir|sirs|madam|all|team|world|there|everyone|everybody|friend|friends|colleague|colleagues|customer|customers|reader|readers|"
+    "editor|welt|zusammen|kunde|kunden|kollegen|freunde|damen|client|clients|amis|collègues|tous|cliente|clientes|amigos|todos|mundo"
+)
+_NAME = r"\p{Lu}[\p{L}'-]++(?:[ \t]+\p{Lu}(?:\.|[\p{L}'-]++)){0,2}"
+_NAME_ENDS = r"(?=[ \t]*(?:[,!:;.\r\n]|$))"
+_AFTER = r"(?<=(?<![\p{L}\p{N}])(?iu:%s)%s)"
+
+#: Starts that show whose key or token a secret is; surrogates keep them.
+_KEY_STARTS = (
+    r"-----BEGIN (?:[A-Z]{1,9} ){0,2}PRIVATE KEY-----|AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk-|[rsp]k_(?:live|test)_|xox[abeoprs]-|AIza|hf_|npm_|eyJ"
+)
+_H = "[0-9A-Fa-f]{1,4}"
+
 #: A pattern for each kind.  None can start inside a run of its own characters, so a long run is read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
-    "person": rf"(?<![\p{{L}}\p{{N}}])(?iu:{_ADDRESS})[ \t]+\p{{Lu}}[\p{{L}}'-]++(?:[ \t]+\p{{Lu}}[\p{{L}}'-]++){{0,2}}",
+    "secret": (
+        r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])|A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
+        r"|(?:gh[pousr]_|github_pat_|hf_|npm_|[rsp]k_(?:live|test)_)\w{16,255}+|(?:glpat-|sk-|xox[abeoprs]-|AIza)(?=[A-Za-z_-]{0,99}\d)[\w-]{20,255}+"
+        r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)"
+        r"|-----BEGIN (?:[A-Z]{1,9} ){0,2}PRIVATE KEY-----[A-Za-z0-9+/=\s]++"
+    ),
+    "ip": (
+        r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+        rf"|(?<![\w:.])[23Ff][0-9A-Fa-f]{{3}}(?:(?::{_H}){{7}}|(?::{_H}){{0,6}}::(?:{_H}(?::{_H}){{0,5}})?)(?![\w:])"
+    ),
+    "phone": (
+        r"(?<![\d+])(?:\+|00(?=[1-9](?:[ .()-]{0,2}\d){8}))\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+        # Without a country code: three, three and four digits, or nine to twelve from a 0 on that are no date.
+        r"|(?<![\w+.-])(?:1[ .-])?(?:\(\d{3}\)[ .-]?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?![.-]?\w)"
+        r"|(?<![\w+.-])(?!\d\d[./-]\d\d[./-]\d{4})(?=\(?0[1-9](?:[ ./()-]{0,3}\d){7,10}(?![ .-]?\d))"
+        r"(?:\(0\d{1,4}\)[ ]?|0\d{1,4}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,4}(?![.-]?\w)"
+    ),
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    "person": rf"(?<![\p{{L}}\p{{N}}])(?iu:{_ADDRESS})[ \t]+\p{{Lu}}[\p{{L}}'-]++(?:[ \t]+\p{{Lu}}[\p{{L}}'-]++){{0,2}}"
+    rf"|(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?!(?iu:{_NOBODY})(?!\p{{L}}))(?:"
+    + _AFTER % (_GREETINGS, r"[ \t]{1,3}") + _NAME + _NAME_ENDS
+    + "|" + _AFTER % (_CLOSINGS, r"(?:,[ \t]{1,3}|[,.]?[ \t]{0,3}\r?\n{1,2}[ \t]{0,3})") + _NAME + _NAME_ENDS
+    + "|" + _AFTER % (_INTRODUCTIONS, r"[ \t]{1,3}") + _NAME + ")",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -43,8 +87,8 @@ _LATIN, _CYRILLIC = "abdeiklmnorstuv", "абдеиклмнорстув"
 
 def kind_of(value: Column) -> Column:
     """The kind of a value that ``ANY`` found."""
-    kinds = F.lit(None).cast("string")
-    for kind, pattern in reversed(PATTERNS.items()):
+    kinds = F.lit("person")  # a name no longer shows what stood before it
+    for kind, pattern in reversed([p for p in PATTERNS.items() if p[0] != "person"]):
         kinds = F.when(value.rlike(rf"^(?:{pattern})$"), kind).otherwise(kinds)
     return kinds
 
@@ -70,17 +114,18 @@ def _name(draw: Column, first: int, syllables: int, end: Column) -> Column:
 
 
 def _person(value: Column, draw: Column, again: Column) -> Column:
-    """The same form of address before an invented name with as many parts."""
+    """An invented name with as many parts, after the same form of address if there is one."""
     parts = F.split(value, r"[ \t]+")
+    address = F.when(F.get(parts, F.lit(0)).isin(FEMALE + MALE), F.get(parts, F.lit(0)))
     female = F.get(parts, F.lit(0)).isin(FEMALE)
     given = _name(draw, 0, 3, F.when(female, "na").otherwise("n"))
     family = _name(draw, 8, 4, F.when(again > 2, F.concat(F.lower(_name(draw, 20, 4, F.lit(""))), F.lit("r"))).otherwise("r"))
-    count = F.size(parts) - 1
+    count = F.size(parts) - F.when(address.isNull(), 0).otherwise(1)
     name = F.when(count == 1, family).when(count == 2, F.concat_ws(" ", given, family)).otherwise(
         F.concat_ws(" ", given, _name(draw, 16, 2, F.when(female, "a").otherwise("s")), family)
     )
     written = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(F.lower(name), _LATIN, _CYRILLIC)).otherwise(F.lower(name))
-    return F.concat_ws(" ", F.get(parts, F.lit(0)), written)
+    return F.concat_ws(" ", address, written)
 
 
 def _surrogate(kind: Column, value: Column, draw: Column, again: Column) -> Column:
@@ -90,12 +135,16 @@ def _surrogate(kind: Column, value: Column, draw: Column, again: Column) -> Colu
     don't run out of surrogates.
     """
     more = F.when(again > 2, "00000000").otherwise("")
+    after = lambda start: F.concat(
+        F.regexp_extract(value, start, 0), _same_format(F.concat(F.regexp_replace(value, start, ""), more), draw, "abcdef")
+    )
     labels = F.regexp_replace(value, r"\.[^.]*$", "")  # without the last one, such as com
     return (
         F.when(kind == "email", F.concat(_same_format(F.concat(more, labels), draw), F.lit(".example")))
-        .when(kind == "secret", _same_format(F.concat(value, more), draw, "abcdef"))
+        .when(kind == "secret", after(rf"^(?i:{_KEY_STARTS})"))
+        .when((kind == "ip") & value.contains(":"), F.concat_ws(":", F.lit("2001:db8"), *(F.substr(draw, F.lit(4 * k + 1), F.lit(4)) for k in range(6))))
         .when(kind == "ip", F.concat_ws(".", *(_number(draw, F.lit(k)) % 254 + 1 for k in range(4))))
-        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^\+\d{1,3}", 0), _same_format(F.concat(F.regexp_replace(value, r"^\+\d{1,3}", ""), more), draw)))
+        .when(kind == "phone", after(r"^(?:(?:\+|00)\d{1,3}|\(?0)"))
         .when(kind == "card", _same_format(F.concat(value, more), draw))
         .otherwise(_person(value, draw, again))
     )
@@ -133,6 +182,8 @@ def _as_written(value: Column, surrogate: Column) -> Column:
     """The surrogate in capitals, with capital initials or in small letters, as the value is."""
     small, large = F.lower(value), F.upper(value)
     return F.when((value == large) & (small != large), F.upper(surrogate)).when(
+        value.rlike(rf"^{_NAME}$") & ~value.rlike(rf"^(?iu:{_ADDRESS})[ \t]"), F.initcap(surrogate)
+    ).when(
         value.rlike(r"^[\p{L}.-]+[ \t]+\p{Lu}"), F.concat_ws(" ", F.regexp_extract(value, r"^\S+", 0), F.initcap(F.regexp_replace(surrogate, r"^\S+\s+", "")))
     ).otherwise(surrogate)
 
