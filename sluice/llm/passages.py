@@ -1,9 +1,8 @@
 """Removing passages that other documents already hold, word for word.
 
 A passage is a window of 50 words, and only few windows repeat.  Windows are
-therefore compared level by level, each level twice as long as the one before:
-only where a half-length window repeats can a full one.  At the first level even
-the half windows are thinned: every full window is stood for by the half window
+therefore compared at two levels, half windows and then full ones: only where a
+half-length window repeats can a full one.  At the first level even the half windows are thinned: every full window is stood for by the half window
 in it with the smallest hash, so equal full windows always have the same stand-in
 and about one position in thirteen is compared.  Where a stand-in occurs in two
 different texts, the full windows it stands for are compared by 128-bit hashes.
