@@ -17,6 +17,7 @@ from sluice.llm.bpe_codec import ColumnCodec
 from sluice.llm.line_dedup import remove_near_lines
 from sluice.llm.line_quality import fit_quality, quality_column
 from sluice.llm.passages import remove_repeated_passages
+from sluice.llm.piece_codec import PieceColumns
 from sluice.llm.quality_rules import PARTS, apply_rules, bucket_weights
 from sluice.llm.simhash import near_duplicates
 from sluice.llm.surrogates import replace_personal_data
@@ -57,6 +58,17 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def encode_and_decode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``encode_and_decode``, with the SentencePiece vocabulary ``piece_bpe_32k.model``."""
+    codec = PieceColumns(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = _table(spark, folder, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("r")).select("doc_id", "r.*")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), digest(F.col("text")).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies it belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
