@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.benchmark_overlap import find_test_passages
 from sluice.llm.bpe_codec import ColumnCodec
+from sluice.llm.collocations import collocations
 from sluice.llm.line_dedup import remove_near_lines
 from sluice.llm.line_quality import fit_quality, quality_column
 from sluice.llm.passages import remove_repeated_passages
@@ -134,3 +135,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_warc(spark, path).where("is_last").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(_table(spark, folder, "documents"))
