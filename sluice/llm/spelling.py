@@ -53,18 +53,19 @@ def _pivots(prefix: list[tuple[int, int]]) -> list[int]:
     return best[1]
 
 
-def _entries(word: str, frequency: dict[str, int]) -> Iterator[tuple[str, int | None, bool]]:
+def _entries(word: str, ranks: dict[str, tuple[int, int]]) -> Iterator[tuple[str, int | None, bool, int]]:
     """The index entries of a word, 16 at most: key, place of the pair (none if it stands
-    in several), and whether it is a pivot."""
+    in several), whether it is a pivot, and the rank of the pair that ends the prefix.
+    ``ranks`` gives the rank, rarest first, and frequency of each pair."""
     length = len(word)
-    pairs = [(frequency[word[i:i + 2]], word[i:i + 2], i) for i in range(length - 1)]
-    last = sorted(pairs)[2][:2]
-    prefix = [(i, n) for n, pair, i in pairs if (n, pair) <= last]
+    pairs = [ranks[word[i:i + 2]] for i in range(length - 1)]
+    last = sorted(pairs)[2][0]
+    prefix = [(i, n) for i, (rank, n) in enumerate(pairs) if rank <= last]
     half = length // 2
     for i in _pivots(prefix):
         pair = word[i:i + 2]
-        yield f"<{pair}{word[:half]}", i, True
-        yield f">{pair}{word[half:]}", i, True
+        yield f"<{pair}{word[:half]}", i, True, last
+        yield f">{pair}{word[half:]}", i, True, last
     places: dict[str, int | None] = {}
     for i, _ in prefix:
         pair = word[i:i + 2]
@@ -74,9 +75,9 @@ def _entries(word: str, frequency: dict[str, int]) -> Iterator[tuple[str, int |
     ends = {other - other // 2 for other in (length - 1, length, length + 1)}
     for pair, i in places.items():
         for n in starts:
-            yield f"<{pair}{word[:n]}", i, False
+            yield f"<{pair}{word[:n]}", i, False, last
         for n in ends:
-            yield f">{pair}{word[length - n:]}", i, False
+            yield f">{pair}{word[length - n:]}", i, False, last
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -84,30 +85,33 @@ def near_words(words: DataFrame) -> DataFrame:
     replaced letter turns into each other, both ways round.  ``words`` holds distinct
     words of at least four of ``LETTERS``, with a number ``n`` that is passed on."""
     pair = F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, 2))))
-    counted = words.select(pair.alias("pair")).groupBy("pair").count().collect()
-    shared = words.sparkSession.sparkContext.broadcast(dict(map(tuple, counted)))
+    counted = words.select(pair.alias("pair")).groupBy("pair").count().orderBy("count", "pair").collect()
+    shared = words.sparkSession.sparkContext.broadcast({pair: (rank, n) for rank, (pair, n) in enumerate(counted)})
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 20_000) for i in range(0, batch.num_rows, 20_000)):
-                keys, places, pivots, rows = [], [], [], []
+                keys, places, pivots, ends, rows = [], [], [], [], []
                 for row, word in enumerate(part.column("word").to_pylist()):
-                    for key, at, pivot in _entries(word, shared.value):
+                    for key, at, pivot, last in _entries(word, shared.value):
                         keys.append(key)
                         places.append(at)
                         pivots.append(pivot)
+                        ends.append(last)
                         rows.append(row)
                 own = part.take(pa.array(rows, pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.string()), pa.array(places, pa.int32()), pa.array(pivots, pa.bool_()), *own.columns],
-                    ["key", "at", "pivot", "word", "n"],
+                    [pa.array(keys, pa.string()), pa.array(places, pa.int32()), pa.array(pivots, pa.bool_()), pa.array(ends, pa.int32()), *own.columns],
+                    ["key", "at", "pivot", "last", "word", "n"],
                 )
 
-    entries = stage_table(words.select("word", "n").mapInArrow(index, "key string, at int, pivot boolean, word string, n long"), "word-index")
+    schema = "key string, at int, pivot boolean, last int, word string, n long"
+    entries = stage_table(words.select("word", "n").mapInArrow(index, schema), "word-index")
     pivots = entries.where("pivot").drop("pivot")
-    others = entries.where("NOT pivot").select("key", F.col("at").alias("near_at"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    others = entries.where("NOT pivot").select("key", F.col("at").alias("near_at"), F.col("last").alias("near_last"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     found = pivots.join(others, "key").where(
-        (F.col("near_at").isNull() | (F.abs(F.col("at") - F.col("near_at")) <= 1)) & (F.levenshtein("word", "near", 1) == 1)
+        (F.col("last") <= F.col("near_last")) & (F.abs(F.length("word") - F.length("near")) <= 1)
+        & (F.col("near_at").isNull() | (F.abs(F.col("at") - F.col("near_at")) <= 1)) & (F.levenshtein("word", "near", 1) == 1)
     ).select("word", "n", "near", "near_n")
     return found.union(found.select("near", "near_n", "word", "n")).distinct()
 
