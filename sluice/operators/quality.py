@@ -74,30 +74,39 @@ def violations(df: DataFrame, rules: Sequence[Rule], cols: Sequence[str]) -> Dat
     return df.select(F.explode(broken).alias("check_name"), *cols)
 
 
+def rows_per_key(df: DataFrame, key_sets: Sequence[Sequence[str]], measures: dict[str, Column] | None = None) -> DataFrame:
+    """The ``rows`` of every key value, and ``measures`` over them, for several keys in
+    one scan and one shuffle.  ``key_set`` is the place of the key in ``key_sets``; columns
+    outside that key are null.  Null is a key value."""
+    columns = list(dict.fromkeys(c for keys in key_sets for c in keys))
+    aggregates = [F.count(F.lit(1)).alias("rows"), *[m.alias(n) for n, m in (measures or {}).items()]]
+    if len(key_sets) == 1:
+        return df.groupBy(*columns).agg(F.lit(0).alias("key_set"), *aggregates)
+    # grouping_id has a bit for each column, the first one highest: 1 if it is not grouped by.
+    bits = [sum(1 << k for k, c in enumerate(reversed(columns)) if c not in keys) for keys in key_sets]
+    which = F.array_position(F.array(*map(F.lit, bits)), F.grouping_id().cast("int")).cast("int") - 1
+    return df.groupingSets([list(keys) for keys in key_sets], *columns).agg(which.alias("key_set"), *aggregates)
+
+
 def run_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Evaluate ``rules`` on ``df``: one row per rule, in rule order."""
-    key_sets = {r.keys for r in rules if r.kind == "unique"}
-    if len(key_sets) > 1:
-        raise ValueError("one uniqueness key per suite")
+    """Evaluate ``rules`` on ``df``: one row per rule, in rule order.
+
+    Uniqueness rules may name different keys; all are counted in the same scan."""
+    key_sets = list(dict.fromkeys(r.keys for r in rules if r.kind == "unique"))
     parts = {f"__m{i}": r.predicate for i, r in enumerate(rules) if r.predicate is not None}
 
     if key_sets:
-        keys = list(next(iter(key_sets)))
-        per_key = df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("__n"),
-            *[F.count_if(p).alias(n) for n, p in parts.items()],
-        )
+        columns = dict.fromkeys(c for keys in key_sets for c in keys)
+        checked = df.select(*columns, *[p.alias(n) for n, p in parts.items()])
+        per_key = rows_per_key(checked, key_sets, {n: F.count_if(F.col(n)) for n in parts})
+        once = F.col("key_set") == 0  # every row is counted under each set of keys
         folded = per_key.agg(
-            F.sum("__n").alias("__rows"),
-            F.count_if(F.col("__n") > 1).alias("__dups"),
-            *[F.sum(n).alias(n) for n in parts],
+            F.sum(F.when(once, F.col("rows"))).alias("__rows"),
+            *[F.count_if((F.col("key_set") == k) & (F.col("rows") > 1)).alias(f"__dups{k}") for k in range(len(key_sets))],
+            *[F.sum(F.when(once, F.col(n))).alias(n) for n in parts],
         )
     else:
-        folded = df.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            F.lit(0).cast("bigint").alias("__dups"),
-            *[F.count_if(p).alias(n) for n, p in parts.items()],
-        )
+        folded = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(p).alias(n) for n, p in parts.items()])
     rows = F.coalesce(F.col("__rows"), F.lit(0))
 
     entries = []
@@ -108,7 +117,7 @@ def run_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         elif r.kind == "violations":
             metric, ok = m.cast("double"), m == 0
         elif r.kind == "unique":
-            dups = F.coalesce(F.col("__dups"), F.lit(0))
+            dups = F.coalesce(F.col(f"__dups{key_sets.index(r.keys)}"), F.lit(0))
             metric, ok = dups.cast("double"), dups == 0
         elif r.kind == "ratio":
             ratio = F.try_divide(m.cast("double"), rows.cast("double"))

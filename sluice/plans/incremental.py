@@ -1,23 +1,16 @@
-"""Incremental maintenance: merge one landed day into stored Silver, and
-refresh only the Gold periods that day touches.
+"""Merging one landed day into stored Silver transactions, and reading stored Gold.
 
-Both steps are idempotent: merging or refreshing the same day twice changes
-nothing, and days merged one by one give the same tables as a full rebuild.
+Merging the same day twice changes nothing, and days merged one by one give the same
+table as a full rebuild.  ``plans.lake`` keeps all later tables up to date as well.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluice.functions.calendar import iso_week
-from sluice.operators.aggregates import LEVELS, as_levelled, period_totals
+from sluice.operators.aggregates import LEVELS, as_levelled
 from sluice.operators.merge import upsert
 from sluice.plans import banking as B
-from sluice.plans.gold import publish_period_totals
-
-_DEC = "decimal(38,2)"
 
 
 def merge_transactions_day(spark: SparkSession, silver_path: str, bronze_day: DataFrame, work_dir: str) -> bool:
@@ -27,80 +20,6 @@ def merge_transactions_day(spark: SparkSession, silver_path: str, bronze_day: Da
     return upsert(spark, silver_path, typed, ["transaction_id"], order, "year", work_dir)
 
 
-def merge_clients_day(spark: SparkSession, silver_path: str, bronze_day: DataFrame, work_dir: str) -> bool:
-    """Type one landed day of clients and upsert it into stored Silver clients."""
-    typed = B.conform_clients(bronze_day)
-    order = B.newest_first(B.SILVER_CLIENT_COLUMNS, "client_id")
-    return upsert(spark, silver_path, typed, ["client_id"], order, "year", work_dir)
-
-
-def _period_keys(df: DataFrame) -> DataFrame:
-    return df.select(
-        "transaction_date", "year", iso_week("transaction_date").alias("week"),
-        F.month("transaction_date").cast("int").alias("month"),
-    ).distinct()
-
-
-def refresh_gold_day(
-    spark: SparkSession,
-    silver_tx_path: str,
-    silver_clients_path: str,
-    gold_dir: str,
-    tx_day: DataFrame,
-    clients_day: DataFrame,
-    work_dir: str,
-) -> dict[str, bool]:
-    """Merge one day into Silver and rewrite only the Gold periods it changes.
-
-    Period totals depend only on transaction columns, so the affected periods
-    are those of the day's rows and of the stored rows they replace.  Those
-    periods are recomputed from the merged Silver; a grain is rewritten only
-    when one of its periods changed.  Returns which grains were rewritten.
-    """
-    keys = tx_day.select("transaction_id").distinct()
-    current = spark.read.parquet(silver_tx_path)
-    replaced = current.join(keys, current["transaction_id"].eqNullSafe(keys["transaction_id"]), "left_semi")
-    day_typed = B.conform_transactions(tx_day)
-    affected = _period_keys(replaced).unionByName(_period_keys(day_typed)).distinct()
-    affected.write.parquet(f"{work_dir}/affected")
-    affected = spark.read.parquet(f"{work_dir}/affected")
-
-    merge_transactions_day(spark, silver_tx_path, tx_day, f"{work_dir}/tx")
-    merge_clients_day(spark, silver_clients_path, clients_day, f"{work_dir}/clients")
-
-    silver = spark.read.parquet(silver_tx_path).withColumn(
-        "high_value_txn_flag", F.when(F.col("amount") > B.HIGH_VALUE_THRESHOLD, 1).otherwise(0)
-    )
-    rewritten = {}
-    for level in LEVELS:
-        cols = {"daily": ["transaction_date"], "weekly": ["year", "week"], "monthly": ["year", "month"]}[level]
-        hit = affected.select(*cols).distinct()
-        with_keys = silver.withColumns({"week": iso_week("transaction_date"),
-                                        "month": F.month("transaction_date").cast("int")})
-        rows = with_keys.join(hit, _null_safe(with_keys, hit, cols), "left_semi")
-        fresh = period_totals(rows, level, B.period_measures())
-        stored_path = f"{gold_dir}/aggregates/{level}"
-        stored = spark.read.parquet(stored_path)
-        old = stored.join(hit, _null_safe(stored, hit, cols), "left_semi")
-        if fresh.exceptAll(old).isEmpty() and old.exceptAll(fresh).isEmpty():
-            rewritten[level] = False
-            continue
-        untouched = stored.join(hit, _null_safe(stored, hit, cols), "left_anti")
-        staged = f"{work_dir}/gold/{level}"
-        untouched.unionByName(fresh.select(*stored.columns)).write.parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(stored_path)
-        rewritten[level] = True
-    return rewritten
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols):
-    cond = None
-    for c in cols:
-        t = left[c].eqNullSafe(right[c])
-        cond = t if cond is None else cond & t
-    return cond
-
-
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
     """The stored Gold grains in the combined ``level`` shape."""
     out = None
@@ -108,10 +27,3 @@ def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
         part = as_levelled(spark.read.parquet(f"{gold_dir}/aggregates/{level}"), level)
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def build_gold(spark: SparkSession, silver_tx_path: str, silver_clients_path: str, gold_dir: str) -> DataFrame:
-    """Full Gold build from stored Silver (the starting point of incremental refreshes)."""
-    tx = spark.read.parquet(silver_tx_path)
-    cl = spark.read.parquet(silver_clients_path)
-    return publish_period_totals(B.enrich_transactions(tx, cl), gold_dir)
