@@ -23,7 +23,8 @@ from sluice.sources.csv_lines import (
     positional_rows,
     quarantined_lines,
 )
-from sluice.sources.sinks import export_parquet, write_snapshot
+from sluice.sources.csv_records import csv_records, physical_lines
+from sluice.sources.sinks import export_parquet, write_snapshot, write_table
 from sluice.workspace import fresh_root
 
 # The run day of the raw delivery when the caller names none.
@@ -57,6 +58,24 @@ def land_delivery(
     return day.select(*cols, F.lit(run_date).alias("run_date"))
 
 
+def land_csv_files(spark: SparkSession, path: str, dataset: str, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """Land CSV files in ``run_date=<day>`` folders under ``path``, whose quoted fields may
+    hold line breaks, as Bronze snapshots of their days; returns the landed rows.
+
+    Records with another number of fields than their file's header are quarantined with
+    the file and the number of their first line."""
+    fields = EXPECTED_HEADERS[dataset]
+    records = csv_records(physical_lines(spark, path)).withColumns({"dataset": F.lit(dataset), "run_date": F.col("run_date").cast("date")})
+    classified = classify_lines(records).persist()
+    try:
+        export_parquet(quarantined_lines(classified), quarantine_path)
+        write_table(landed_rows(classified, fields, ["run_date"]), bronze_path, ["run_date"])
+    finally:
+        classified.unpersist()
+    schema = ", ".join(f"`{c}` string" for c in fields) + ", run_date date"
+    return spark.read.schema(schema).parquet(bronze_path).select(*fields, "run_date")
+
+
 def ingest_bronze_transactions(
     spark: SparkSession, source_dir: str, root: str | None = None, run_date: dt.date = DEFAULT_DELIVERY_DAY
 ) -> DataFrame:

@@ -21,11 +21,11 @@ from sluice.functions.csvtext import csv_fields, strip_line, unquote_field
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``file_path``, ``dataset``, cleaned ``header`` text and
-    its comma-separated ``names``."""
+    the ``names`` in it, which may be quoted like any field."""
     first = lines.where(F.col("line_number") == 1).dropDuplicates(["file_path"])
     text = strip_line("line", drop_bom=True)
     return first.select(
-        "file_path", "dataset", text.alias("header"), F.split(text, ",", -1).alias("names")
+        "file_path", "dataset", text.alias("header"), F.transform(csv_fields(text), unquote_field).alias("names")
     )
 
 
@@ -61,7 +61,8 @@ def map_by_header(parsed: DataFrame, columns: Sequence[str]) -> list:
 
 
 # A line whose every field is empty: only commas and empty quoted fields.
-ALL_EMPTY_PATTERN = r'^(""|)(,(""|))*\z'
+# It gives back nothing that it has taken, so lines of any length are safe.
+ALL_EMPTY_PATTERN = r'^(?:"")?+(?:,(?:"")?+)*+\z'
 QUARANTINE_COLUMNS = ("file_path", "line_number", "dataset", "field_count", "expected_count", "line")
 
 
@@ -79,10 +80,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome)
 
 
-def landed_rows(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The landed lines as rows of ``columns``, matched by header name."""
+def landed_rows(classified: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The landed lines as rows of ``columns``, matched by header name, and of the
+    columns in ``keep``, which do not come from the file."""
     good = classified.where(F.col("outcome") == "landed")
-    return good.select(*map_by_header(good, columns))
+    return good.select(*map_by_header(good, columns), *keep)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
@@ -116,8 +118,9 @@ def header_mismatches(lines: DataFrame, expected: dict[str, Sequence[str]]) -> D
     heads = headers(lines)
     exp = F.create_map(*[x for ds, cols in expected.items() for x in (F.lit(ds), F.array(*[F.lit(c) for c in cols]))])
     want = F.element_at(exp, F.col("dataset"))
-    differs = want.isNull() | (F.col("names") != want)
-    same = F.coalesce(F.array_sort("names") == F.array_sort(want), F.lit(False))
+    written = F.split("header", ",", -1)  # quotes around a name count as a difference
+    differs = want.isNull() | (written != want)
+    same = F.coalesce(F.array_sort(written) == F.array_sort(want), F.lit(False))
     return heads.where(differs).select("file_path", "dataset", "header", same.alias("same_names"))
 
 
