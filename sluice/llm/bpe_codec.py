@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sluice.llm.bytelevel import PieceWalk, Vocabulary
 from sluice.llm.token_counts import merged_length
 
-#: Pairs of tokens whose compatibility is remembered per worker process.
+#: Pairs of tokens whose compatibility is remembered per worker process, and as many
+#: again that step back for them.
 CACHED_PAIRS = 200_000
 _NEVER = 1 << 60
 
@@ -54,6 +55,7 @@ class Codec:
             self.automaton.add_word(raw.decode("latin-1"), (len(raw), i))
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.older: dict[tuple[int, int], bool] = {}
         self.pieces = PieceWalk(self._encode_packed, b"".join, self.vocabulary.specials)
 
     def _border(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -67,21 +69,23 @@ class Codec:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``left`` directly before ``right`` can occur in an encoding."""
-        merges, opposite = self.vocabulary.merges, self._border(right, 0)
-        # Among equal ranks the leftmost pair merges first.
-        fits = not any(
-            (found := merges.get((a, b))) and found[0] < a_until and found[0] <= b_until
-            for a, a_until in self._border(left, 1) for b, b_until in opposite
-        )
+        fits = self.older.get((left, right))
+        if fits is None:
+            merges, opposite = self.vocabulary.merges, self._border(right, 0)
+            # Among equal ranks the leftmost pair merges first.
+            fits = not any(
+                (found := merges.get((a, b))) and found[0] < a_until and found[0] <= b_until
+                for a, a_until in self._border(left, 1) for b, b_until in opposite
+            )
         if len(self.pairs) >= CACHED_PAIRS:
-            self.pairs.clear()
+            self.older, self.pairs = self.pairs, {}
         self.pairs[left, right] = fits
         return fits
 
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one word."""
         last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
-        known = self.pairs.get
+        known = self.pairs.get  # still valid, if a little behind, once the stores have swapped
         for end, ending in self.automaton.iter(word.decode("latin-1")):
             if last[end + 1] is None:
                 length, token = ending

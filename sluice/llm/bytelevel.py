@@ -18,7 +18,10 @@ from typing import Any
 import regex
 
 #: Words, and pieces of text, remembered per worker process at most; about 150 bytes each.
-REMEMBERED = 240_000
+REMEMBERED = 400_000
+
+#: Signs that form a word of their own after a letter.
+_SIGNS = ".,;:!?)"
 
 #: White space followed by a space: here the run of white space crosses pieces.
 _RUN = regex.compile(r"\s ")
@@ -130,6 +133,7 @@ class PieceWalk:
     """
 
     def __init__(self, of_word: Callable[[bytes], Any], combine: Callable, specials: dict[str, int]) -> None:
+        self.of_word = of_word
         self.words = _Remembered(lambda word: of_word(word.encode()))
         self.spaced = _Remembered(lambda piece: self._value(" " + piece))
         self.combine, self.split = combine, split_pattern().findall
@@ -137,8 +141,11 @@ class PieceWalk:
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if specials else None
 
     def _value(self, text: str):
-        if text[1:].isalpha() and text[0] == " ":
-            return self.words[text]
+        letters = text.rstrip(_SIGNS)
+        if letters[:1] == " " and letters[1:].isalpha():
+            if letters == text:
+                return self.of_word(text.encode())  # remembered as a piece already
+            return self.combine([self.spaced[letters[1:]], self.words[text[len(letters):]]])
         return self.combine(map(self.words.__getitem__, self.split(text)))
 
     def segments(self, text: str) -> list[str]:
