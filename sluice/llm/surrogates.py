@@ -55,8 +55,8 @@ _H = "[0-9A-Fa-f]{1,4}"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": (
-        r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])|A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
-        r"|(?:gh[pousr]_|github_pat_|hf_|npm_|[rsp]k_(?:live|test)_)\w{16,255}+|(?:glpat-|sk-|xox[abeoprs]-|AIza)(?=[A-Za-z_-]{0,99}\d)[\w-]{20,255}+"
+        r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])|A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
+        r"|(?:gh[pousr]_|github_pat_|hf_|npm_|[rsp]k_(?:live|test)_)\w{16,}+|(?:glpat-|sk-|xox[abeoprs]-|AIza)(?=[A-Za-z_-]{0,99}\d)[\w-]{20,}+"
         r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)"
         r"|-----BEGIN (?:[A-Z]{1,9} ){0,2}PRIVATE KEY-----[A-Za-z0-9+/=\s]++"
     ),
