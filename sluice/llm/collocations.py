@@ -29,11 +29,14 @@ from sluice.workspace import stage_table
 
 #: The bit map has two to this power bits (16 MiB), however many phrases there are.
 MAP_POWER = 27
-#: A phrase that makes up a thousandth of all words has its stripe dealt over this
-#: many tasks by the following word; there are a thousand such phrases at most.
+#: Stripes travel in bundles of about this many words, so that neither many short
+#: stripes nor a few long ones burden a task.
+BUNDLE_WORDS, LEAST_BUNDLES = 2_000_000, 1024
+#: A phrase that makes up a thousandth of all words has its stripe dealt over many
+#: bundles by the following word; there are a thousand such phrases at most.
 PARTS, HOT_SHARE = 64, 1000
 
-_STRIPE = "lang string, phrase string, part int, words string, counts binary"
+_BUNDLE = "lang string, bundle long, phrases string, sizes binary, words string, counts binary"
 _COUNTED = "lang string, phrase string, word string, n long, place long"
 _STEP, _ALL = 0x9E3779B97F4A7C15, (1 << 64) - 1
 _END = "\n"  # between the pieces of a text; no word holds one
@@ -56,8 +59,11 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy().astype("int64"), coded.dictionary
 
 
-def _count_stripes(lang: str, texts: pa.Array, length: int, frequent: np.ndarray | None, hot: set) -> pa.RecordBatch:
-    """The stripes of all phrases of ``length`` words in some texts of one language."""
+def _count_stripes(
+    lang: str, texts: pa.Array, length: int, n_words: int, frequent: np.ndarray | None, hot: set
+) -> pa.RecordBatch:
+    """The stripes of all phrases of ``length`` words in some texts of one language.
+    ``n_words`` is the number of words in all texts, as far as it is known."""
     codes, names = _word_codes(texts)
     hashes = np.array([xxh64_intdigest(w) for w in names.to_pylist()], "uint64")
     end = names.index(_END).as_py()
@@ -88,66 +94,88 @@ def _count_stripes(lang: str, texts: pa.Array, length: int, frequent: np.ndarray
         is_hot = np.array([(lang, p) in hot for p in phrases.to_pylist()], bool)
     else:
         phrases, is_hot = pa.array([""]), np.array([True])
-    part = np.where(is_hot[phrase], hashes[word] % np.uint64(PARTS), 0).astype("int64")
-    order = np.lexsort((part, phrase))
-    phrase, part, word, counts = phrase[order], part[order], word[order], counts[order]
-    starts = np.flatnonzero(np.r_[True, (np.diff(phrase) != 0) | (np.diff(part) != 0)]) if len(phrase) else np.array([], "int64")
-    return _stripes(
-        pa.array([lang] * len(starts), pa.string()), phrases.take(pa.array(phrase[starts])), part[starts],
-        names.take(pa.array(word)), counts, starts,
-    )
-
-
-def _stripes(langs: pa.Array, phrases: pa.Array, parts: np.ndarray, words: pa.Array, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Rows of stripes from flat words and counts; stripe i begins at ``starts[i]``."""
-    bounds = np.append(starts, len(words)).astype("int32")
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), words), " ")
-    raw = [None, pa.py_buffer((bounds * 8).astype("int32")), pa.py_buffer(counts.astype("<i8"))]
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), raw)
+    # Very large inputs deal out all stripes, so that no part outgrows a bundle.
+    spread = 1 + n_words // HOT_SHARE // BUNDLE_WORDS
+    part = hashes[word] % np.where(is_hot[phrase], PARTS * spread, spread).astype("uint64")
+    own = np.array([xxh64_intdigest(p) for p in phrases.to_pylist()], "uint64")
+    bundles = max(LEAST_BUNDLES, n_words // BUNDLE_WORDS)
+    bundle = ((own[phrase] + part * np.uint64(_STEP)) % np.uint64(bundles)).astype("int64")
+    order = np.lexsort((phrase, bundle))
+    bundle, phrase, word, counts = bundle[order], phrase[order], word[order], counts[order]
+    heads = _heads(bundle)
+    return _bundled(pa.array([lang] * len(heads), pa.string()), bundle[heads], bundle, phrase, phrases, names.take(pa.array(word)), counts)
+
+
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of keys begins in sorted rows."""
+    changes = np.zeros(max(len(keys[0]) - 1, 0), bool)
+    for key in keys:
+        changes |= np.diff(key) != 0
+    return np.flatnonzero(np.r_[np.ones(min(len(keys[0]), 1), bool), changes])
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Binary rows of 64-bit integers; row i holds those from ``bounds[i]`` on."""
+    buffers = [None, pa.py_buffer((bounds * 8).astype("int32")), pa.py_buffer(values.astype("<i8"))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _bundled(langs: pa.Array, bundles: np.ndarray, row: np.ndarray, phrase: np.ndarray, phrases: pa.Array, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of bundles from flat words and counts, sorted by the ``row`` and ``phrase``
+    they belong to.  A bundle lists its phrases, the size of each stripe, and all stripes."""
+    stripes = _heads(row, phrase)
+    sizes = np.diff(np.append(stripes, len(row)))
+    rows, of_stripes = np.append(_heads(row), len(row)), np.append(_heads(row[stripes]), len(stripes))
+    join = lambda values, bounds, mark: pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype("int32")), values), mark)
     return pa.RecordBatch.from_arrays(
-        [langs, phrases, pa.array(parts.astype("int32")), joined, packed], ["lang", "phrase", "part", "words", "counts"]
+        [langs, pa.array(bundles), join(phrases.take(pa.array(phrase[stripes])), of_stripes, _END), _packed(sizes, of_stripes),
+         join(words, rows, " "), _packed(counts, rows)],
+        ["lang", "bundle", "phrases", "sizes", "words", "counts"],
     )
 
 
-def _merge(stripes: pa.Table) -> pa.RecordBatch:
-    """Add up the stripes of the same phrase and part, which stand next to each other."""
-    columns = [stripes.column(name).combine_chunks() for name in ("lang", "phrase", "part")]
-    changes = np.zeros(max(stripes.num_rows - 1, 0), bool)
-    for column in columns:
-        changes |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+def _merge(bundles: pa.Table) -> pa.RecordBatch:
+    """Add up the stripes of each phrase in bundles of the same number, which stand next
+    to each other."""
+    lang, number, phrases, sizes, words, counts = (c.combine_chunks() for c in bundles.columns)
+    changes = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(number[1:], number[:-1])).to_numpy(zero_copy_only=False)
+    run = np.cumsum(np.r_[0, changes])
     heads = np.flatnonzero(np.r_[True, changes])
-    split = pc.split_pattern(stripes.column("words").combine_chunks(), " ")
-    group = np.repeat(np.cumsum(np.r_[0, changes]), pc.list_value_length(split).to_numpy())
-    coded = split.flatten().dictionary_encode()
-    counts = np.frombuffer(b"".join(stripes.column("counts").to_pylist()), "<i8")
-    size = len(coded.dictionary)
-    pairs, at = np.unique(group * size + coded.indices.to_numpy(), return_inverse=True)
+    numbers = lambda packed: np.frombuffer(b"".join(packed.to_pylist()), "<i8")
+    stripes = pc.split_pattern(phrases, _END)
+    named, followed = stripes.flatten().dictionary_encode(), pc.split_pattern(words, " ").flatten().dictionary_encode()
+    of_stripe = np.repeat(run, pc.list_value_length(stripes).to_numpy()) * len(named.dictionary) + named.indices.to_numpy()
+    size = len(followed.dictionary)
+    pairs, at = np.unique(np.repeat(of_stripe, numbers(sizes)) * size + followed.indices.to_numpy(), return_inverse=True)
     sums = np.zeros(len(pairs), "int64")
-    np.add.at(sums, at, counts)
-    group, word = np.divmod(pairs, size)
-    lang, phrase, part = (column.take(pa.array(heads)) for column in columns)
-    return _stripes(lang, phrase, part.to_numpy(), coded.dictionary.take(pa.array(word)), sums, np.searchsorted(group, np.arange(len(heads))))
+    np.add.at(sums, at, numbers(counts))
+    stripe, word = np.divmod(pairs, size)
+    row, phrase = np.divmod(stripe, len(named.dictionary))
+    return _bundled(lang.take(pa.array(heads)), number.take(pa.array(heads)).to_numpy(), row, phrase, named.dictionary, followed.dictionary.take(pa.array(word)), sums)
 
 
-def _frequent(stripes: pa.RecordBatch, least: int) -> pa.RecordBatch:
+def _frequent(bundles: pa.RecordBatch, least: int) -> pa.RecordBatch:
     """A row for each word in the stripes that follows often enough, and one without
     a word that holds the sum of each stripe of the empty phrase."""
     rows = []
-    for s in stripes.to_pylist():
-        counts = np.frombuffer(s["counts"], "<i8")
-        if not s["phrase"]:
-            rows.append((s["lang"], "", None, int(counts.sum()), None))
+    for b in bundles.to_pylist():
+        counts, sizes = np.frombuffer(b["counts"], "<i8"), np.frombuffer(b["sizes"], "<i8")
+        phrases = b["phrases"].split(_END)
+        if not phrases[0]:
+            rows.append((b["lang"], "", None, int(counts.sum()), None))
         if (often := np.flatnonzero(counts >= least)).size:
-            words, before = s["words"].split(" "), s["phrase"].split(" ") if s["phrase"] else []
-            rows += [(s["lang"], s["phrase"], words[i], int(counts[i]), _place(s["lang"], [*before, words[i]])) for i in often]
+            words = b["words"].split(" ")
+            for i, k in zip(often, np.searchsorted(np.cumsum(sizes), often, side="right")):
+                before = phrases[k].split(" ") if phrases[k] else []
+                rows.append((b["lang"], phrases[k], words[i], int(counts[i]), _place(b["lang"], [*before, words[i]])))
     types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
     columns = zip(*rows) if rows else [[]] * 5
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "phrase", "word", "n", "place"])
 
 
-def _level(docs: DataFrame, length: int, least: int, frequent: np.ndarray | None, hot: set) -> DataFrame:
+def _level(docs: DataFrame, length: int, least: int, n_words: int, frequent: np.ndarray | None, hot: set) -> DataFrame:
     """The frequent words after each phrase of ``length`` words."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, hot))
+    shared = docs.sparkSession.sparkContext.broadcast((n_words, frequent, hot))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +184,7 @@ def _level(docs: DataFrame, length: int, least: int, frequent: np.ndarray | None
                 yield _count_stripes(lang, texts, length, *shared.value)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last stripe so far, which may go on in the next batch
+        held = None  # the last bundle so far, which may go on in the next batch
         for batch in batches:
             if batch.num_rows:
                 merged = _merge(pa.Table.from_batches([batch] if held is None else [held, batch]))
@@ -165,8 +193,8 @@ def _level(docs: DataFrame, length: int, least: int, frequent: np.ndarray | None
         if held is not None:
             yield _frequent(held, least)
 
-    key = ["lang", "phrase", "part"]
-    stripes = docs.mapInArrow(count, _STRIPE).repartition(*key).sortWithinPartitions(*key)
+    key = ["lang", "bundle"]
+    stripes = docs.mapInArrow(count, _BUNDLE).repartition(*key).sortWithinPartitions(*key)
     return stage_table(stripes.mapInArrow(merge, _COUNTED), f"phrases-{length + 1}")
 
 
@@ -189,7 +217,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     ``docs`` holds ``lang`` and ``text``; a null language is ``und``, a null text empty.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    found = _level(texts, 0, least, None, set())
+    found = _level(texts, 0, least, 0, None, set())
     sizes = found.where("word IS NULL").groupBy("lang").agg(F.sum("n").alias("n_words"))
     everything = found.agg(F.sum(F.when(F.col("word").isNull(), F.col("n")))).first()[0] or 0
     whole = F.ltrim(F.concat_ws(" ", "phrase", "word")).alias("phrase")
@@ -200,7 +228,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
         if not frequent.any():
             break
         hot = found.where((F.col("n") * HOT_SHARE >= everything) & F.col("word").isNotNull()).select("lang", whole)
-        found = _level(texts, length, least, frequent, set(map(tuple, hot.collect())))
+        found = _level(texts, length, least, everything, frequent, set(map(tuple, hot.collect())))
         phrases = phrases.union(rows(found, length + 1))
     return phrases, sizes
 

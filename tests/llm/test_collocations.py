@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sluice.llm import collocations as C
@@ -59,10 +61,22 @@ def test_equals_a_count_of_every_phrase(spark, monkeypatch, hot_share, batch):
     assert got == want
 
 
+def test_more_bundles_hold_the_same_counts():
+    texts = pa.array(["a b a c. a b", "b a", "", "a"])
+    every_bit = np.full((1 << C.MAP_POWER) // 8, 255, "uint8")
+
+    def counted(n_words):
+        bundles = C._count_stripes("en", texts, 1, n_words, every_bit, {("en", "a")})
+        merged = C._merge(pa.Table.from_batches([bundles]))
+        return sorted((r["phrase"], r["word"], r["n"]) for r in C._frequent(merged, 1).to_pylist())
+
+    assert counted(0) == counted(10**13) == [("a", "b", 2), ("a", "c", 1), ("b", "a", 2)]
+
+
 def test_a_full_bit_map_changes_nothing(spark, monkeypatch):
     rows = _rows(2, 60)
     docs = spark.createDataFrame(rows, SCHEMA)
-    monkeypatch.setattr(C, "_bit_map", lambda found: C.np.full((1 << C.MAP_POWER) // 8, 255, "uint8"))
+    monkeypatch.setattr(C, "_bit_map", lambda found: np.full((1 << C.MAP_POWER) // 8, 255, "uint8"))
     assert sorted(map(tuple, C.collocations(docs, least=8).collect())) == _by_hand(rows, 5, 8, 2000)
 
 
