@@ -24,6 +24,7 @@ from sluice.operators.aggregates import (
     iso_week_totals,
     period_totals,
 )
+from sluice.operators.joins import join_dimension, prefix_collisions
 from sluice.operators.quality import require_rows
 from sluice.plans import banking as B
 from sluice.plans.silver import (
@@ -103,6 +104,30 @@ def enrich_joined_transactions(spark: SparkSession, source_dir: str, root: str |
 ENRICH_JOINED_TRANSACTIONS_SQL = ENRICHED_SQL
 
 
+def transactions_with_client_profile(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every Silver transaction with all attributes of its client.
+
+    Client columns that the transactions have too get the prefix ``client_``.  Without a
+    client, ``contact`` is UNKNOWN, ``loan_flag`` -1 and everything else null."""
+    tx = silver_transactions(spark, source_dir)
+    clients = prefix_collisions(silver_clients(spark, source_dir), tx, ["client_id"], "client_")
+    wide = join_dimension(tx, clients, ["client_id"]).withColumns({
+        "contact": F.coalesce("contact", F.lit("UNKNOWN")), "loan_flag": F.coalesce("loan_flag", F.lit(-1)),
+    }).select(*tx.columns, *[c for c in clients.columns if c != "client_id"])
+    require_rows(bronze_transactions(spark, source_dir), "transactions with client profile")
+    path = f"{root or fresh_root(spark, 'gold')}/gold/transactions_with_client_profile"
+    write_table(wide, path, ["year"])
+    return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
+
+
+TRANSACTIONS_WITH_CLIENT_PROFILE_SQL = f"""
+SELECT t.*, c.* EXCLUDE (client_id, loan_flag, contact, campaign, pdays, previous, poutcome, created_at, run_date, year),
+  COALESCE(c.loan_flag, -1) AS loan_flag, COALESCE(c.contact, 'UNKNOWN') AS contact,
+  c.campaign, c.pdays, c.previous, c.poutcome, c.created_at, c.run_date AS client_run_date, c.year AS client_year
+FROM ({SILVER_TRANSACTIONS_SQL}) t LEFT JOIN ({SILVER_CLIENTS_SQL}) c ON t.client_id = c.client_id
+"""
+
+
 def publish_mart(df_joined: DataFrame, path: str) -> DataFrame:
     mart = B.transactions_mart(df_joined)
     write_table(mart, path, ["year"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import exact_sum
 from sluice.operators import layout as L
+from sluice.operators.clustering import write_clustered
 from sluice.plans import banking as B
 from sluice.plans.catalog import source_table
 from sluice.plans.silver import SILVER_TRANSACTIONS_SQL, publish_silver, silver_transactions
@@ -38,6 +39,17 @@ def compaction_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.compaction_plan(listing(spark, source_dir))
 
 
+def cluster_silver_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store Silver in at most 64 files by ranges of date and of client, so that a filter
+    on either skips most of them; returns the rows with the ``data_file`` that holds each."""
+    root = root or fresh_root(spark, "clustered")
+    bronze = source_table(spark, source_dir, "bank_transactions")
+    stored = publish_silver(silver_transactions(spark, source_dir), f"{root}/silver/transactions", "silver transactions", bronze)
+    path = f"{root}/silver/transactions_clustered"
+    write_clustered(stored.select(*B.SILVER_TRANSACTION_COLUMNS), path, ["transaction_date", "client_id"])
+    return spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("data_file"))
+
+
 def compact_by_year(spark: SparkSession, stored: str, compacted: str, target_bytes: int = L.TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite a table stored by year into few files; per year, the files and bytes
     before, the files after, and rows and total amount as read back."""
