@@ -2,6 +2,7 @@
 
 Token counts, exact byte-pair encoding and decoding, near-duplicate documents,
 repeated passages and lines, benchmark decontamination, quality scoring and
-rules, surrogates for personal data, and WARC archives.  Each operator takes and
-returns DataFrames or columns; ``jobs`` applies them to the stored tables.
+rules, surrogates for personal data, WARC archives, SentencePiece encoding, spelling
+variants and collocations.  Each operator takes and returns DataFrames or columns;
+``jobs`` applies them to the stored tables.
 """
