@@ -1,10 +1,9 @@
-"""Snapshot history: changes between deliveries, validity intervals and upserts.
+"""Snapshot history: changes between deliveries, validity intervals and versions as of a day.
 
 Landed snapshots are append-only, one ``run_date`` per delivery.  These
 operators read them as a history: what changed from one delivery to the next
 (a per-key ``lag`` over delivery days), which attribute versions were valid when
-(gaps-and-islands over delivery days), and how a new day merges into a table
-that keeps the newest delivery of each key.
+(gaps-and-islands over delivery days), and which version held on a given day.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.cleaning import deduplicate
-
 
 def changed_columns(cols: Sequence[str], prefix: str = "prev_") -> Column:
     """Names of ``cols`` whose value differs from ``prefix + col`` (null equals null)."""
@@ -66,12 +63,20 @@ def validity_intervals(
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """The table that keeps, per key, the first row in ``order_by`` among the
-    current table's rows and the incoming rows.
+def versions_on(
+    days: DataFrame, versions: DataFrame, key: str, day: str, carried: Sequence[str], start: str = "valid_from"
+) -> DataFrame:
+    """``key, day`` rows with ``start`` and ``carried`` of the key's version valid then.
 
-    Because the winner is defined by an order over the rows themselves, merging
-    is associative and idempotent: days merged in any grouping, or merged twice,
-    give the same table as deduplicating all deliveries at once.
+    Days and versions of a key are put in one order, and each version is carried
+    forward to the days after it.  No day is paired with all versions of its key, so
+    keys with many versions stay cheap.  Days before the first version get nulls.
     """
-    return deduplicate(current.unionByName(incoming), keys, order_by)
+    begun = versions.select(key, F.col(start).alias(day), F.struct(start, *carried).alias("__version"))
+    # On the day it starts, a version comes before the day that asks for it.
+    upto = Window.partitionBy(key).orderBy(day, F.col("__version").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    both = begun.unionByName(days.select(key, day), allowMissingColumns=True)
+    valid = both.withColumn("__valid", F.last("__version", ignorenulls=True).over(upto))
+    return valid.where(F.col("__version").isNull()).select(key, day, "__valid.*")

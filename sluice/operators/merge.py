@@ -3,8 +3,9 @@
 Without a transactional table format, a merge rewrites only the partitions it
 touches: the partitions of the incoming rows and those holding current rows of
 the incoming keys (a key may move partition when its year is corrected).  The
-merged contents of those partitions are computed from the current rows and the
-incoming rows, staged in a work folder, and then swapped in with a dynamic
+winners among the stored and incoming rows of the incoming keys are found first;
+only partitions in which they change a row are rewritten.  Their merged contents are
+staged in a work folder, and then swapped in with a dynamic
 partition overwrite; a touched partition left without rows is overwritten with
 an empty file.  A note in the table's ``_swap`` folder, which scans pass over,
 names the staged copy while it is swapped in; should that stop half way, the next
@@ -42,13 +43,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
             return False
 
 
-def _semi_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_keys_of(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``left`` whose keys (null is one) occur in ``right``, or with ``left_anti`` the others."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
         t = left[k].eqNullSafe(r[f"__r_{k}"])
         cond = t if cond is None else cond & t
-    return left.join(r, cond, "left_semi")
+    return left.join(r, cond, how)
 
 
 def partition_in(partition_col: str, values) -> Column:
@@ -98,39 +100,43 @@ def upsert(
     order_by: Sequence[Column],
     partition_col: str,
     work_dir: str,
-    skip_unchanged: bool = True,
 ) -> bool:
     """Merge ``incoming`` into the table at ``table_path``; returns whether the
     table changed.  ``work_dir`` must be a fresh folder for this merge.
 
     Finding where incoming keys live reads only the key and partition columns
-    of the table; the rewrite then reads only the touched partitions.  With
-    ``skip_unchanged`` (two extra passes over the touched partitions) an
-    unchanged result writes nothing, so a rerun leaves the files untouched."""
+    of the table.  The rows of those keys are then read from the partitions found
+    and compared with the winners, so a delivery that changes nothing costs no
+    rewrite and leaves the files untouched."""
     columns = incoming.columns
     if not table_exists(spark, table_path):
         deduplicate(incoming, keys, order_by).write.partitionBy(partition_col).parquet(table_path)
         return True
     finish_swap(spark, table_path, incoming.schema, partition_col)
-    # With the schema given, a table that an interrupted first write left empty reads as empty.
-    current = spark.read.schema(incoming.schema).parquet(table_path).select(*columns)
-    inc = incoming.select(*columns)
-    moved = _semi_null_safe(current, inc, keys).select(partition_col)
-    touched = inc.select(partition_col).union(moved).distinct()
-    staged_touched = f"{work_dir}/touched"
-    touched.write.parquet(staged_touched)
-    touched = spark.read.parquet(staged_touched)
-    touched_values = [r[0] for r in touched.collect()]
-    before = current.where(partition_in(partition_col, touched_values))
-    merged = deduplicate(before.unionByName(inc), keys, order_by)
-    staged = f"{work_dir}/merged"
-    merged.write.partitionBy(partition_col).parquet(staged)
-    after = spark.read.schema(incoming.schema).parquet(staged).select(*columns)
-    if skip_unchanged and after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
+
+    def stored(path: str) -> DataFrame:
+        # With the schema given, a table that an interrupted first write left empty reads as empty.
+        return spark.read.schema(incoming.schema).parquet(path).select(*columns)
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work_dir}/{name}")
+        return stored(f"{work_dir}/{name}")
+
+    values = lambda df: [r[0] for r in df.select(partition_col).distinct().collect()]
+    current = stored(table_path)
+    found = current.where(partition_in(partition_col, values(_with_keys_of(current, incoming, keys))))
+    old = staged(_with_keys_of(found, incoming, keys), "replaced")
+    new = staged(deduplicate(old.unionByName(incoming), keys, order_by), "winners")
+    touched = values(new.exceptAll(old).union(old.exceptAll(new)))
+    if not touched:
         return False
-    kept = {r[0] for r in after.select(partition_col).distinct().collect()}
-    emptied = [NULL_PARTITION if v is None else str(v) for v in touched_values if v not in kept]
-    _note_swap(spark, table_path, staged, emptied)
+    there = partition_in(partition_col, touched)
+    merged = _with_keys_of(current.where(there), new, keys, "left_anti").union(new.where(there))
+    merged.write.partitionBy(partition_col).parquet(f"{work_dir}/merged")
+    after = stored(f"{work_dir}/merged")
+    kept = values(after)
+    emptied = [NULL_PARTITION if v is None else str(v) for v in touched if v not in kept]
+    _note_swap(spark, table_path, f"{work_dir}/merged", emptied)
     _swap_in(table_path, after, partition_col, emptied)
     _note_swap(spark, table_path, None)
     return True

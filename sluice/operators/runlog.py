@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.joins import join_null_safe
+from sluice.operators.windows import nearest_ranks
+from sluice.workspace import stage_table
+
 # Bytes assumed per cell when sizing a stage's output from rows × columns.
 BYTES_PER_CELL = 100
 
@@ -97,14 +101,12 @@ def failures_logged_as_completed(log: DataFrame) -> DataFrame:
 
 def duration_stats(metrics: DataFrame) -> DataFrame:
     """Per stage, over completed runs with a duration: count, min, nearest-rank
-    median and 95th percentile, max and mean.  ``percentile_disc`` is exact and
-    keeps a value histogram per stage, which is bounded by the number of runs."""
+    median and 95th percentile, max and mean, all exact.  Runs are counted per
+    duration first, so no task holds all runs of a stage."""
     ok = metrics.where((F.col("status") == "COMPLETED") & F.col("duration_s").isNotNull())
-    return ok.groupBy("stage").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.min("duration_s").alias("min_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_s)").alias("p50_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_s)").alias("p95_s"),
-        F.max("duration_s").alias("max_s"),
-        F.avg("duration_s").alias("mean_s"),
+    counts = stage_table(ok.groupBy("stage", "duration_s").agg(F.count(F.lit(1)).alias("n")), "duration-counts")
+    totals = counts.groupBy("stage").agg(
+        F.sum("n").alias("runs"), F.min("duration_s").alias("min_s"), F.max("duration_s").alias("max_s"),
+        (F.sum(F.col("duration_s") * F.col("n")) / F.sum("n")).alias("mean_s"),
     )
+    return join_null_safe(totals, nearest_ranks(counts, "stage", "duration_s", "n", {"p50_s": 50, "p95_s": 95}), ["stage"])

@@ -120,3 +120,27 @@ def previous_row(
         *df.columns,
         *[F.when(first, F.col(f"__carry.{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in cols],
     )
+
+
+def nearest_ranks(counts: DataFrame, group: str, value: str, n: str, percents: dict[str, int]) -> DataFrame:
+    """Per group, exact nearest-rank percentiles, as one column for each of ``percents``.
+
+    ``counts`` holds how often (``n``) each finite ``value`` occurs in its group.  Totals
+    per whole number tell between which two of them a rank lies, and only the values
+    there are put in order.  So no task orders a whole group, however many values it has.
+    """
+    unit = F.floor(value)
+    units = counts.groupBy(group, unit.alias("__unit")).agg(F.sum(n).alias("__n"))
+    each = Window.partitionBy(group)
+    # The smallest rank that is at least this share of all, in whole numbers.
+    rank = lambda percent: F.call_function("div", F.col("__total") * percent + 99, F.lit(100))
+    wanted = units.select(
+        group, "__unit", "__n", F.sum("__n").over(each.orderBy("__unit")).alias("__upto"), F.sum("__n").over(each).alias("__total")
+    ).select(
+        group, "__unit", (F.col("__upto") - F.col("__n")).alias("__before"), "__upto",
+        F.explode(F.array(*(F.struct(F.lit(name).alias("name"), rank(p).alias("rank")) for name, p in percents.items()))).alias("__r"),
+    ).where((F.col("__r.rank") > F.col("__before")) & (F.col("__r.rank") <= F.col("__upto")))
+    near = join_null_safe(counts.withColumn("__unit", unit), wanted, [group, "__unit"], "inner")
+    upto = F.col("__before") + F.sum(n).over(Window.partitionBy(group, "__r.name").orderBy(value))
+    reached = near.withColumn("__at", upto).where(F.col("__at") >= F.col("__r.rank"))
+    return reached.groupBy(group).agg(*(F.min(F.when(F.col("__r.name") == name, F.col(value))).alias(name) for name in percents))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_date
 from sluice.operators.cleaning import conform, deduplicate
-from sluice.operators.history import snapshot_diff, validity_intervals
+from sluice.operators.history import snapshot_diff, validity_intervals, versions_on
 from sluice.plans import banking as B
 from sluice.workspace import stage_table
 from sluice.plans.silver import (
@@ -198,23 +198,16 @@ FROM w LEFT JOIN nk ON w.run_date = nk.run_date LEFT JOIN lt ON w.run_date = lt.
 def client_changes_join_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each Silver transaction with the client version valid on its landing day.
 
-    A range join per transaction would pair every transaction of a client with
-    all of that client's versions.  Instead the distinct (client, landing day)
-    pairs -- at most one per client and day -- are matched to versions, and
-    transactions then join that table on the exact (client, day) key, which is
-    many-to-one.
+    A range join would pair every transaction of a client with all of that
+    client's versions.  Instead one ordered pass carries versions forward to the
+    distinct (client, landing day) pairs, and transactions then join that table on
+    the exact (client, day) key, which is many-to-one.
     """
     tx = stage_table(
         silver_transactions(spark, source_dir).select("transaction_id", "client_id", "run_date"), "pit-join-input"
     )
-    versions = client_versions(spark, source_dir).select(
-        "client_id", "valid_from", "valid_to", "loan_flag", "contact"
-    )
     days = tx.where(F.col("client_id").isNotNull()).select("client_id", "run_date").distinct()
-    valid = days.join(versions, "client_id").where(
-        (F.col("valid_from") <= F.col("run_date"))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("run_date")))
-    ).select("client_id", "run_date", "loan_flag", "contact", "valid_from")
+    valid = versions_on(days, client_versions(spark, source_dir), "client_id", "run_date", ["loan_flag", "contact"])
     return tx.join(valid, ["client_id", "run_date"], "left").select(
         "transaction_id", "client_id", "run_date",
         F.coalesce("loan_flag", F.lit(-1)).cast("int").alias("loan_flag"),

@@ -83,24 +83,25 @@ def run_daily_totals(
         # dates of the stored winners it replaces.  Recorded before the merge and
         # reused on a replay, when the winners table may already be merged.
         winners = f"{state}/winners"
+        keyed = counted.withColumn("date_month", F.trunc("transaction_date", "month"))
+        # With the schema given, winners of an empty first delivery can be read.
+        stored_winners = lambda: spark.read.schema(keyed.schema).parquet(winners)
         touched_path = f"{state}/touched/epoch={epoch_id}"
         if not table_exists(spark, f"{touched_path}/_SUCCESS"):
             touched = counted.select("transaction_date")
             if table_exists(spark, winners):
-                replaced = _null_safe_keys(spark.read.parquet(winners), counted, "left_semi")
+                replaced = _null_safe_keys(stored_winners(), counted, "left_semi")
                 touched = touched.unionByName(replaced.select("transaction_date"))
             export_parquet(touched.distinct(), touched_path)
         touched = spark.read.parquet(touched_path)
 
         order = B.newest_first(B.SILVER_TRANSACTION_COLUMNS, "transaction_id")
-        keyed = counted.withColumn("date_month", F.trunc("transaction_date", "month"))
-        upsert(spark, winners, keyed, ["transaction_id"], order, "date_month", f"{work}/merge",
-               skip_unchanged=False)
+        upsert(spark, winners, keyed, ["transaction_id"], order, "date_month", f"{work}/merge")
 
         dates = [r[0] for r in touched.collect()]
         months = sorted({d.replace(day=1) if d is not None else None for d in dates},
                         key=lambda d: (d is None, d))
-        stored = spark.read.parquet(winners).where(partition_in("date_month", months))
+        stored = stored_winners().where(partition_in("date_month", months))
         hit = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_semi")
         totals = period_totals(hit, "daily", daily_measures())
         # A touched date left without rows gets a row of null measures, which

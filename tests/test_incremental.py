@@ -105,3 +105,17 @@ def test_merging_an_empty_delivery_changes_nothing(spark, tmp_path):
         changed = upsert(spark, str(tmp_path / "t"), delivery, ["k"], [F.col("v").desc()], "p", str(tmp_path / f"w{k}"))
         assert changed == (k == 0)
     assert spark.read.parquet(str(tmp_path / "t")).count() == 1
+
+
+def test_merge_rewrites_only_partitions_it_changes(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int, p int")
+    table, best = tmp_path / "t", [F.col("v").desc()]
+    files = lambda: {f: f.stat().st_mtime_ns for f in table.glob("p=*/*.parquet")}
+    upsert(spark, str(table), rows(("a", 5, 2020), ("b", 1, 2021), (None, 1, 2022), ("d", 1, 2021)), ["k"], best, "p", str(tmp_path / "w0"))
+    before = files()
+    # The row for "a" is older than the stored one, so 2020 stays; the null key moves to 2023.
+    assert upsert(spark, str(table), rows(("a", 2, 2020), ("b", 2, 2021), (None, 3, 2023)), ["k"], best, "p", str(tmp_path / "w1"))
+    kept = {f.parent.name for f in before.keys() & files().keys() if before[f] == files()[f]}
+    assert kept == {"p=2020"}
+    stored = spark.read.parquet(str(table)).select("k", "v", "p")
+    assert {tuple(r) for r in stored.collect()} == {("a", 5, 2020), ("b", 2, 2021), ("d", 1, 2021), (None, 3, 2023)}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.layout import compact
+from sluice.operators.windows import nearest_ranks
 from sluice.plans import layout as LY
 from sluice.plans import runlog as RL
 from sluice.plans.silver import silver_transactions
@@ -32,6 +34,16 @@ def test_matches_reference_sql(spark, sf, duck, name, job, sql):
     assert_same(job(spark, sf), duck, sql)
 
 
+def test_percentiles_are_the_nearest_ranks(spark):
+    draw = random.Random(5)
+    groups = {None: [3.25], "one value": [-1.5] * 40, "many": [draw.choice([draw.uniform(-3, 3), 0.5, 1e6]) for _ in range(999)]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
+    found = nearest_ranks(rows.groupBy("g", "v").agg(F.count("*").alias("n")), "g", "v", "n", percents)
+    want = {g: tuple(sorted(v)[-(-len(v) * p // 100) - 1] for p in percents.values()) for g, v in groups.items()}
+    assert {r.g: tuple(r)[1:] for r in found.collect()} == want
+
+
 def test_repartition_by_key_laws(spark, sf):
     out = LY.repartition_by_key(spark, sf)
     rows = out.collect()
