@@ -3,10 +3,14 @@
 E-mail addresses, phone numbers, IP addresses, card numbers, secrets and names are
 found by pattern; names by what stands before them: a form of address, a greeting,
 the end of a letter or an introduction.  Each is replaced by an invented one
-of the same kind and format: digits stand for digits, names keep their script and
-the gender that the form of address shows.  Surrogates come from a keyed hash, so
-the same value gets the same surrogate everywhere, and without the key nobody can
-tell which value it stands for.
+of the same kind and format: digits stand for digits, letters keep their case, and
+names their script and the gender that a form of address shows anywhere.  Surrogates
+come from a keyed hash, so the same value gets the same surrogate everywhere, and
+without the key nobody can tell which value it stands for.
+
+Names are replaced word by word, so "Mrs. Anna Bell", "Anna Bell" and "Mr. Bell" stay
+as related as they were.  A text in which a name was found loses its further mentions
+too, whatever stands before them, unless it also writes the word in small letters.
 
 Two values could draw the same surrogate, or one that is another person's real
 value.  The distinct values of the whole corpus are therefore checked, and those
@@ -79,6 +83,10 @@ PATTERNS = {
     + "|" + _AFTER % (_INTRODUCTIONS, r"[ \t]{1,3}") + _NAME + ")",
 }
 ANY = "|".join(PATTERNS.values())
+#: A word with a capital initial, without the ending of a genitive.
+_CAPITALISED = r"(?<!\p{L}|\p{L}['-])\p{Lu}[\p{L}'-]*?(?=(?:'s)?(?!\p{L}|['-]\p{L}))"
+#: Kinds of words in a name: the given name of a woman or a man, or any other.
+_NAMES = ["woman", "man", "name"]
 
 #: Syllables of invented names, and the letters that write them in Cyrillic.
 _SYLLABLES = ["ba", "de", "ka", "li", "mo", "na", "re", "sa", "ti", "vo", "lu", "mi", "no", "ra", "se", "tu"]
@@ -113,19 +121,11 @@ def _name(draw: Column, first: int, syllables: int, end: Column) -> Column:
     return F.initcap(F.concat(*parts, end))
 
 
-def _person(value: Column, draw: Column, again: Column) -> Column:
-    """An invented name with as many parts, after the same form of address if there is one."""
-    parts = F.split(value, r"[ \t]+")
-    address = F.when(F.get(parts, F.lit(0)).isin(FEMALE + MALE), F.get(parts, F.lit(0)))
-    female = F.get(parts, F.lit(0)).isin(FEMALE)
-    given = _name(draw, 0, 3, F.when(female, "na").otherwise("n"))
-    family = _name(draw, 8, 4, F.when(again > 2, F.concat(F.lower(_name(draw, 20, 4, F.lit(""))), F.lit("r"))).otherwise("r"))
-    count = F.size(parts) - F.when(address.isNull(), 0).otherwise(1)
-    name = F.when(count == 1, family).when(count == 2, F.concat_ws(" ", given, family)).otherwise(
-        F.concat_ws(" ", given, _name(draw, 16, 2, F.when(female, "a").otherwise("s")), family)
-    )
-    written = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(F.lower(name), _LATIN, _CYRILLIC)).otherwise(F.lower(name))
-    return F.concat_ws(" ", address, written)
+def _name_word(kind: Column, value: Column, draw: Column, again: Column) -> Column:
+    """An invented word of a name, in the script of the value."""
+    more = F.when(again > 2, F.lower(_name(draw, 20, 4, F.lit("")))).otherwise("")
+    name = F.lower(_name(draw, 0, 4, F.concat(more, F.when(kind == "woman", "na").when(kind == "man", "n").otherwise("r"))))
+    return F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(name, _LATIN, _CYRILLIC)).otherwise(name)
 
 
 def _surrogate(kind: Column, value: Column, draw: Column, again: Column) -> Column:
@@ -146,7 +146,7 @@ def _surrogate(kind: Column, value: Column, draw: Column, again: Column) -> Colu
         .when(kind == "ip", F.concat_ws(".", *(_number(draw, F.lit(k)) % 254 + 1 for k in range(4))))
         .when(kind == "phone", after(r"^(?:(?:\+|00)\d{1,3}|\(?0)"))
         .when(kind == "card", _same_format(F.concat(value, more), draw))
-        .otherwise(_person(value, draw, again))
+        .otherwise(_name_word(kind, value, draw, again))
     )
 
 
@@ -160,7 +160,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     drawn, open_values = None, values.withColumn("again", F.lit(0))
     real = values.select(F.col("value").alias("surrogate"))
     while True:
-        draw = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "value", "again"), 512)
+        draw = F.sha2(F.concat_ws("\n", F.lit(key), "value", "again"), 512)
         fresh = open_values.withColumn("draw", draw).select(
             "kind", "value", "again", _surrogate(F.col("kind"), F.col("value"), F.col("draw"), F.col("again")).alias("surrogate")
         )
@@ -178,43 +178,86 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         drawn = both.join(clash, "value", "left_anti")
 
 
-def _as_written(value: Column, surrogate: Column) -> Column:
-    """The surrogate in capitals, with capital initials or in small letters, as the value is."""
-    small, large = F.lower(value), F.upper(value)
-    return F.when((value == large) & (small != large), F.upper(surrogate)).when(
-        value.rlike(rf"^{_NAME}$") & ~value.rlike(rf"^(?iu:{_ADDRESS})[ \t]"), F.initcap(surrogate)
-    ).when(
-        value.rlike(r"^[\p{L}.-]+[ \t]+\p{Lu}"), F.concat_ws(" ", F.regexp_extract(value, r"^\S+", 0), F.initcap(F.regexp_replace(surrogate, r"^\S+\s+", "")))
-    ).otherwise(surrogate)
+def _as_written(kind: Column, written: Column, surrogate: Column) -> Column:
+    """The lower-case surrogate with capitals where the value has them."""
+    small, large = F.lower(written), F.upper(written)
+    each = let(F.split(written, ""), lambda old: F.array_join(F.transform(
+        F.split(surrogate, ""), lambda c, i: F.when(F.get(old, i).rlike(r"\p{Lu}"), F.upper(c)).otherwise(c)
+    ), ""))
+    return F.when((written == large) & (small != large), F.upper(surrogate)).when(
+        kind.isin(_NAMES), F.initcap(surrogate)).when(written == small, surrogate).otherwise(each)
+
+
+def _pieces(written: Column, kind: Column) -> Column:
+    """What was found as ``kind, lead, word`` structs: a name word by word, with the spaces before each, and all else whole."""
+    piece = lambda kind, lead, word: F.struct(kind.alias("kind"), lead.alias("lead"), word.alias("word"))
+
+    def of_name(parts: Column) -> Column:
+        first = F.lower(F.get(parts, F.lit(0)))
+        given = F.when(F.size(parts) > 2, F.when(first.isin(FEMALE), "woman").when(first.isin(MALE), "man"))
+        return F.transform(parts, lambda part, k: let(F.ltrim(F.translate(part, "\t", " ")), lambda word: piece(
+            F.when((k == 0) & first.isin(FEMALE + MALE), "address").when(word.rlike(r"^\p{L}\.$"), "initial")
+            .when(k == 1, F.coalesce(given, F.lit("name"))).otherwise("name"),
+            F.regexp_extract(part, r"^[ \t]*", 0), word,
+        )))
+
+    name = let(F.regexp_extract_all(written, F.lit(r"[ \t]*[^ \t]+"), F.lit(0)), of_name)
+    return F.when(kind == "person", name).otherwise(F.array(piece(kind, F.lit(""), written)))
+
+
+def _further_mentions(part: Column, names: Column) -> Column:
+    """``part`` with surrogates for its capitalised words that are keys of ``names``."""
+    swap = lambda word: F.coalesce(_as_written(F.lit("name"), word, F.try_element_at(names, F.lower(word))), word, F.lit(""))
+    return let(F.regexp_extract_all(part, F.lit(_CAPITALISED), F.lit(0)), lambda found: F.array_join(
+        F.transform(F.split(part, _CAPITALISED, -1), lambda between, i: F.concat(between, swap(F.get(found, i)))), ""
+    ))
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_replaced, text`` for every row of ``docs``.
 
     ``key`` decides the surrogates; keep it secret, and the same for texts whose
-    references should still match.  Values that differ in case only are one.  Null
-    texts stay null.  Other columns are ignored.
+    references should still match.  Values that differ in case only are one.
+    ``n_replaced`` counts what the patterns found, without further mentions of names.
+    Null texts stay null.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("print", F.xxhash64("text"))
-    found = stage_table(
-        rows.withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).where(F.size("found") > 0)
-        .select("id", "print", F.posexplode("found").alias("place", "written")), "personal-data",
+    found = rows.withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).where(F.size("found") > 0).select(
+        "id", "print", F.posexplode("found").alias("place", "written")
+    )
+    pieces = stage_table(
+        found.select("id", "print", "place", F.posexplode(_pieces(F.col("written"), kind_of(F.col("written")))).alias("k", "piece"))
+        .select("id", "print", "place", "k", "piece.*").withColumn("value", F.lower("word")), "personal-data",
+    )
+    kind, shown = F.col("kind"), lambda kind: F.max(F.col("kind") == kind)
+    values = pieces.where(~kind.isin("address", "initial")).groupBy("value").agg(
+        F.when(shown("woman") & ~shown("man"), "woman").when(shown("man") & ~shown("woman"), "man")
+        .otherwise(F.min(F.when(kind.isin(_NAMES), "name").otherwise(kind))).alias("kind")
+    )
+    surrogates = assign_surrogates(values.select("kind", "value"), key)
+    letter = _same_format(F.col("value"), F.sha2(F.concat_ws("\n", F.lit(key), "value"), 512))
+    new_word = F.when(kind == "address", F.col("word")).when(kind == "initial", F.upper(letter)).otherwise(
+        _as_written(kind, F.col("word"), F.col("surrogate"))
+    )
+    in_place = pieces.join(surrogates, "value", "left").groupBy("id", "print", "place").agg(
+        F.sort_array(F.collect_set(F.struct("k", F.concat("lead", new_word).alias("text")))).alias("words"),
+        F.collect_set(F.when(kind.isin(_NAMES), F.struct("value", "surrogate"))).alias("names"),
     )
-    values = found.select(F.lower("written").alias("value"), "written").groupBy("value").agg(F.min("written").alias("written"))
-    surrogates = assign_surrogates(values.select(kind_of(F.col("written")).alias("kind"), "value"), key)
-    placed = (
-        found.withColumn("value", F.lower("written")).join(surrogates, "value")
-        .groupBy("id", "print").agg(F.sort_array(F.collect_set(F.struct(
-            "place", _as_written(F.col("written"), F.col("surrogate")).alias("surrogate")
-        ))).alias("new"))
+    placed = in_place.groupBy("id", "print").agg(
+        F.sort_array(F.collect_set(F.struct("place", F.array_join("words.text", "").alias("surrogate")))).alias("new"),
+        F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
     )
     new = placed.withColumnsRenamed({"id": "new_id", "print": "new_print"})
     joined = rows.join(new, F.col("id").eqNullSafe(F.col("new_id")) & (F.col("print") == F.col("new_print")), "left")
-    between = F.split("text", ANY, -1)
-    woven = let(between, lambda parts: F.array_join(F.transform(
-        parts, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("new"), i)["surrogate"], F.lit("")))
+    weave = lambda other: let(F.split("text", ANY, -1), lambda parts: F.array_join(F.transform(
+        parts, lambda part, i: F.concat(other(part), F.coalesce(F.get(F.col("new"), i)["surrogate"], F.lit("")))
     ), ""))
+    small = F.regexp_extract_all("text", F.lit(r"(?<!\p{L})\p{Ll}[\p{L}'-]*+"), F.lit(0))
+    only_names = let(F.array_except(F.map_keys("names"), small), lambda keys: F.map_from_arrays(
+        keys, F.transform(keys, lambda k: F.try_element_at(F.col("names"), k))
+    ))
+    with_names = let(only_names, lambda names: weave(lambda part: _further_mentions(part, names)))
     return joined.select(
         F.col("id").alias(id_col), F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"),
-        F.when(F.col("new").isNull(), F.col("text")).otherwise(woven).alias("text"),
+        F.when(F.col("new").isNull(), F.col("text")).when(F.size("names") > 0, with_names).otherwise(weave(lambda part: part)).alias("text"),
     )

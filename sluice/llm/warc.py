@@ -172,6 +172,7 @@ def read_warc(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) ->
     payload_bytes, payload_digest, is_last``.  Length and digest are those of the
     payload up to the chunk's end, so the last chunk has the whole payload's.  A
     revisit has one row without payload, with the length and digest it states.
+    Payloads are bytes in any encoding.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +184,7 @@ def read_warc(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) ->
         pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
         for batch in batches:
             for value in batch.column(0):
-                for row in records.feed(value.as_py().encode() + b"\r\n\r\n"):
+                for row in records.feed(value.as_py() + b"\r\n\r\n"):
                     rows.append(row)
                     held += len(row[5]) + 200
                     if held >= _BATCH_BYTES:
@@ -192,4 +193,4 @@ def read_warc(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) ->
         if rows:
             yield pack()
 
-    return spark.read.option("lineSep", _GAP).text(path).select("value").mapInArrow(parse, CHUNKS)
+    return spark.read.option("lineSep", _GAP).text(path).select(F.col("value").cast("binary")).mapInArrow(parse, CHUNKS)
