@@ -27,8 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that nearly equal an earlier one."""
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(without(F.col("text"), F.col("gone")))
-    cut = docs.join(near_lines(docs), "doc_id", "left").withColumn("text", text)
+    lines = near_lines(docs)
+    text = F.when(lines["gone"].isNull(), docs["text"]).otherwise(without(docs["text"], lines["gone"]))
+    cut = docs.join(lines, "doc_id", "left").select(*((text if c == "text" else docs[c]).alias(c) for c in docs.columns))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
