@@ -118,6 +118,15 @@ def latest_transactions(typed: DataFrame) -> DataFrame:
     )
 
 
+def latest_landed(bronze: DataFrame) -> DataFrame:
+    """The landed row, as it came, behind each row of ``silver_transactions``.  Among rows
+    that are equal once typed, it is the one with the smallest texts in column order."""
+    typed = conform(bronze.select("*", F.struct(*bronze.columns).alias("__landed")), {**transaction_spec(), "__landed": None}, keep_unlisted=False)
+    ties = [F.col(f"__landed.{c}").asc_nulls_last() for c in TRANSACTION_FIELDS]
+    order = [*newest_first(SILVER_TRANSACTION_COLUMNS, "transaction_id"), *ties]
+    return deduplicate(typed, ["transaction_id"], order).select("__landed.*")
+
+
 def latest_clients(typed: DataFrame) -> DataFrame:
     """One typed row per ``client_id`` (null is one key), newest delivery wins."""
     return deduplicate(typed, ["client_id"], newest_first(SILVER_CLIENT_COLUMNS, "client_id"))

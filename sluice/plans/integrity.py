@@ -1,5 +1,5 @@
-"""Whether each delivery can be trusted: unique identifiers, and no transaction whose
-client nobody has delivered."""
+"""Whether each delivery can be trusted: unique identifiers, no transaction whose client
+nobody has delivered, and columns that look as they did before."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.quality import rows_per_key
+from sluice.plans.banking import CLIENT_FIELDS, TRANSACTION_FIELDS
 from sluice.plans.gold import DEFAULT_RUN_AT, publish_report
 from sluice.plans.silver import bronze_clients, bronze_transactions
 from sluice.workspace import fresh_root
@@ -68,3 +69,48 @@ found AS (
 SELECT '20260106_000000' AS run_id, run_date, check_name, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
   CAST(n AS DOUBLE) AS metric_value, '0' AS threshold, TIMESTAMP '2026-01-06 00:00:00' AS timestamp FROM found
 """
+
+
+def column_profiles(df: DataFrame, day: str = "run_date") -> DataFrame:
+    """Per day and text column of ``df``: rows, nulls, blanks, different values, shortest
+    and longest value, and the most frequent value (ties: the smallest in binary order).
+
+    All columns are counted in one scan.  Equal values of a day are counted before the
+    first shuffle, and only their counts meet per column, so neither a large day nor a
+    value on most rows burdens one task.
+    """
+    columns = [c for c in df.columns if c != day]
+    value, n = F.col("value"), F.col("n")
+    counts = df.unpivot(day, columns, "column_name", "value").groupBy(day, "column_name", "value").agg(F.count("*").alias("n"))
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("less"), value.alias("value"))))
+    found = counts.groupBy(day, "column_name").agg(
+        F.sum("n").alias("rows"), rows(value.isNull()).alias("nulls"), rows(F.btrim(value, F.lit(" \t\n\r")) == "").alias("blanks"),
+        F.count("value").alias("distinct_values"), F.min(F.length("value")).alias("min_length"), F.max(F.length("value")).alias("max_length"),
+        top.alias("top"),
+    )
+    return found.select("*", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_rows")).drop("top")
+
+
+def profile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The profile of every source column on each delivery day, for both datasets."""
+    datasets = {"transactions": bronze_transactions(spark, source_dir), "clients": bronze_clients(spark, source_dir)}
+    tx, cl = (column_profiles(rows).select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items())
+    return tx.unionByName(cl)
+
+
+def _profile_sql(dataset: str, table: str, columns: tuple[str, ...]) -> str:
+    long = " UNION ALL ".join(f"SELECT run_date, '{c}' AS column_name, \"{c}\" AS v FROM {table}" for c in columns)
+    return f"""
+SELECT '{dataset}' AS dataset, run_date, column_name, CAST(sum(n) AS BIGINT) AS rows,
+  CAST(COALESCE(sum(n) FILTER (v IS NULL), 0) AS BIGINT) AS nulls,
+  CAST(COALESCE(sum(n) FILTER (regexp_full_match(v, '[ \\t\\n\\r]*')), 0) AS BIGINT) AS blanks,
+  count(v) AS distinct_values, CAST(min(length(v)) AS INTEGER) AS min_length, CAST(max(length(v)) AS INTEGER) AS max_length,
+  first(v ORDER BY n DESC, v) FILTER (v IS NOT NULL) AS top_value, COALESCE(max(n) FILTER (v IS NOT NULL), 0) AS top_rows
+FROM (SELECT run_date, column_name, v, count(*) AS n FROM ({long}) l GROUP BY ALL) c GROUP BY run_date, column_name"""
+
+
+PROFILE_DELIVERIES_SQL = (
+    _profile_sql("transactions", "bank_transactions", TRANSACTION_FIELDS)
+    + "\nUNION ALL" + _profile_sql("clients", "bank_clients", CLIENT_FIELDS)
+)

@@ -1,4 +1,5 @@
-"""A stored lake that follows its deliveries: land a day, withdraw a day, erase a client.
+"""A stored lake that follows its deliveries: land a day, withdraw a day, erase a client,
+thin out old landed rows.
 
 Each job works out which keys the change touches, stores the old and new Silver row
 of each key whose row changes, and from these finds the partitions to replace in the
@@ -170,6 +171,41 @@ class Lake:
         rows = [(name, before[name], table.count()) for name, table in self.tables().items()]
         return self.spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
 
+    def expire(self, keep: int = 2) -> bool:
+        """Thin out the landed transactions of all but the ``keep`` newest days; returns
+        whether any row went.
+
+        Of all older rows together, each transaction keeps the one that Silver would take
+        from them.  So Silver stays as it is, also if newer days are withdrawn later.  An
+        older day can no longer be withdrawn as if it had never landed.  Only keys that
+        repeat among the older rows are sorted, and only days that lose rows are rewritten.
+        """
+        self.journal.finish()
+        if keep < 1:
+            raise ValueError("at least the newest day is kept")
+        work = f"{self.root}/_work/{uuid.uuid4().hex[:12]}"
+        spec, bronze = DATASETS["transactions"], self.bronze("transactions")
+        newest = sorted(_values(bronze, "run_date"))[-keep:]
+        older = bronze.where(~partition_in("run_date", newest))
+        repeated = older.groupBy(spec.key).agg(F.count("*").alias("n")).where("n > 1").select(spec.key)
+
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.parquet(f"{work}/{name}")
+            return self.spark.read.schema(bronze.schema).parquet(f"{work}/{name}")
+
+        rivals = stored(_among(older, repeated), "rivals")
+        winners = stored(B.latest_landed(rivals), "winners")
+        per_day = lambda rows: rows.groupBy("run_date").agg(F.count("*").alias("n"))
+        days = _values(per_day(rivals).exceptAll(per_day(winners)), "run_date")
+        if not days:
+            return False
+        there = partition_in("run_date", days)
+        after = _among(older.where(there), winners.select(spec.key), "left_anti").unionByName(winners.where(there))
+        _, emptied = stage_partitions(after, f"{work}/bronze", "run_date", days)
+        change = Replacement(f"{self.root}/bronze/transactions", f"{work}/bronze", "run_date", emptied, after.columns)
+        self.journal.commit(f"expire all but {keep}", [change])
+        return True
+
     # --- working out a change ------------------------------------------------
 
     def _of_days(self, name: str, days: list[dt.date], rows: DataFrame) -> tuple[list[dt.date], DataFrame]:

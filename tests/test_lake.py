@@ -131,3 +131,31 @@ def test_the_last_day_stays(built):
         lake.withdraw(D1)
     assert not lake.withdraw(D3)
     assert _contents(lake) == before
+
+
+def test_expired_rows_are_never_missed(built):
+    lake, whole = built(), built()
+    before = _contents(lake)
+    assert lake.expire(1) and not lake.expire(1)
+    left = [(r.transaction_id, r.run_date) for r in lake.bronze("transactions").collect()]
+    assert sorted(left, key=str) == sorted([("T1", D2), ("T2", D2), ("T3", D1), ("T4", D2), (None, D1), ("T5", D3), (None, D3)], key=str)
+    after = _contents(lake)
+    assert {k: v for k, v in after.items() if k != "bronze_transactions"} == {k: v for k, v in before.items() if k != "bronze_transactions"}
+    assert lake.withdraw(D3) and whole.withdraw(D3)
+    assert spark_rows(lake.totals()) == spark_rows(whole.totals()) and spark_rows(lake.silver("transactions")) == spark_rows(whole.silver("transactions"))
+    assert not built().expire(3)
+
+
+def test_an_expiry_that_stops_is_finished(built, monkeypatch):
+    lake, want = built(), built()
+    want.expire(1)
+
+    def stop(spark, change):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(journal, "_replace", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            lake.expire(1)
+    assert not lake.expire(1)
+    assert _contents(lake) == _contents(want)

@@ -7,14 +7,14 @@ import os
 
 import pytest
 
-from tests import test_activity, test_added, test_analytics, test_gold, test_history, test_layout_runlog, test_raw, test_silver
+from tests import test_activity, test_added, test_analytics, test_deliveries, test_gold, test_history, test_layout_runlog, test_raw, test_silver
 from tests.compare import assert_same
 from tests.conftest import TABLES
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 CASES = [
     *test_silver.CASES, *test_gold.CASES, *test_analytics.CASES, *test_history.CASES,
-    *test_raw.CASES, *test_layout_runlog.CASES, *test_added.CASES, *test_activity.CASES,
+    *test_raw.CASES, *test_layout_runlog.CASES, *test_added.CASES, *test_activity.CASES, *test_deliveries.CASES,
 ]
 
 
