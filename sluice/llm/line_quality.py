@@ -20,8 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.workspace import stage_table
+
 #: Labelled documents that a model is fitted on at most.
 TRAINING_DOCUMENTS = 6_000
+#: Lines of these documents that it is fitted on at most.
+TRAINING_LINES = 200_000
 
 #: Kinds of bytes whose share of a line is a feature; bytes in none of them are the last kind.
 _KINDS = [bytes(range(65, 91)), bytes(range(97, 123)), b"0123456789", b" \t\r\x0b\x0c", b".,;:", b"!?", b"|", b"#*$%&<>{}[]=+~^_\\/@"]
@@ -30,6 +34,7 @@ for _k, _bytes in enumerate(_KINDS):
     _KIND_OF[list(_bytes)] = _k
 _KIND_OF[10] = 255  # line ends belong to no line
 _OWN = len(_KINDS) + 7  # features of a line itself
+_LENGTH = len(_KINDS) + 5  # the one that tells its length
 FEATURES = 3 * _OWN + 1
 #: Bytes of text whose features are held at once, beside a single longer text.
 _AT_ONCE = 1 << 22
@@ -124,8 +129,8 @@ class LineModel:
         return np.clip(np.concatenate(scores), 0, 1)
 
 
-def fit_lines(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int = 300, ridge: float = 1e-3) -> LineModel:
-    """The model under which the labels are likeliest; every line carries its document's label.
+def fit_lines(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int = 300, ridge: float = 1e-5) -> LineModel:
+    """The model under which these labels of the lines are likeliest.
 
     Gradient ascent with momentum and per-weight step sizes, from zero: the result
     depends on the data alone.
@@ -133,12 +138,12 @@ def fit_lines(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps
     model = LineModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
     if not len(sizes):
         return model
-    y = np.repeat(labels, sizes).astype(float)
+    y = labels.astype(float)
     later = np.ones(len(y), bool)
     later[np.cumsum(sizes) - sizes] = False
     later = np.flatnonzero(later)
     seen = np.zeros((2, 2))
-    np.add.at(seen, (y[later - 1].astype(int), y[later].astype(int)), 1)
+    np.add.at(seen, (labels[later - 1], labels[later]), 1)
     mean, spread = np.zeros(len(model.weights) + 4), np.zeros(len(model.weights) + 4)
     for step in range(1, steps + 1):
         own, forward, backward = model.messages(features, sizes)
@@ -155,34 +160,79 @@ def fit_lines(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps
     return model
 
 
+def labels_of_lines(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, rounds: int = 2) -> np.ndarray:
+    """A label for every line, from the labels of whole documents.
+
+    All lines of a good document are good.  A bad one can hold good lines too, so which
+    of its lines are bad is worked out from what lines look like by themselves, apart
+    from their neighbours: first every line counts as its document does, then lines
+    that look good become good, and the look of good and bad lines is learned anew.
+    More than half of a bad document's text stays bad, its worst lines first.
+    """
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    given = np.repeat(labels, sizes).astype(int)
+    if not len(sizes):
+        return given
+    alone, each = features.copy(), np.ones(len(features), int)
+    alone[:, _OWN : 3 * _OWN] = 0
+    length = np.exp(5.0 * features[:, _LENGTH])
+    first, found = np.cumsum(sizes) - sizes, given
+    for _ in range(rounds):
+        good = fit_lines(alone, each, found).good(alone, each)
+        worst = np.lexsort((good, document))
+        size = length[worst]
+        before = np.cumsum(size) - size
+        share = (before - before[first][document]) / np.add.reduceat(length, first)[document]
+        found = given.copy()
+        found[worst] |= (good[worst] >= 0.5) & (share > 0.5)
+    return found
+
+
 def fit_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    limit: int = TRAINING_DOCUMENTS,
+    limit: int = TRAINING_DOCUMENTS, line_limit: int = TRAINING_LINES,
 ) -> LineModel:
     """A model from the texts in ``docs`` that ``labels`` marks 1 (good) or 0 (bad).
 
-    At most ``limit`` labelled documents are used, chosen by a hash of their id.
-    Their features are computed where the texts are; only those reach the driver.
+    At most ``limit`` labelled documents are used, chosen by a hash of their id, and of
+    these only as many as have ``line_limit`` lines together.  Their features are
+    computed where the texts are; only those reach the driver, 200 bytes for each line.
     Without any labelled text the model gives every document 0.5.
     """
     chosen = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("id"), "id").limit(limit)
+        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("place"))
+        .orderBy("place", "id").limit(limit)
     )
 
     @F.pandas_udf("binary")
     def features_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: line_features([text])[0].tobytes())
 
-    rows = (
+    rows = stage_table(
         docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "id").select("id", "label", features_of("text").alias("features"))
-        .toPandas().sort_values("id", kind="stable")
+        .join(F.broadcast(chosen), "id").select("id", "place", "label", features_of("text").alias("features")), "line-features"
     )
-    found = [np.frombuffer(raw, np.float32).reshape(-1, FEATURES) for raw in rows["features"]]
-    sizes = np.array([len(f) for f in found], int)
-    return fit_lines(np.concatenate(found or [np.zeros((0, FEATURES), np.float32)]), sizes, rows["label"].to_numpy())
+    kept, lines = [], 0
+    sizes = rows.groupBy("place").agg(F.sum(F.octet_length("features") / (4 * FEATURES)))
+    for place, n in sizes.orderBy("place").collect():
+        if lines + n <= line_limit:
+            kept.append(place)
+            lines += n
+    used = rows.where(F.col("place").isin(kept)).toPandas().sort_values(["place", "id"], kind="stable")
+    found = [np.frombuffer(raw, np.float32).reshape(-1, FEATURES) for raw in used["features"]]
+    features, counts = np.concatenate(found or [np.zeros((0, FEATURES), np.float32)]), np.array([len(f) for f in found], int)
+    return fit_lines(features, counts, labels_of_lines(features, counts, used["label"].to_numpy()))
+
+
+def line_quality_column(model: LineModel, text: Column) -> Column:
+    """The probability that each line of a text is good, as an array; a null text is empty."""
+
+    @F.pandas_udf("array<double>")
+    def judge(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.good(*line_features([text])[::2]).astype(float) for text in texts], dtype=object)
+
+    return judge(F.coalesce(text, F.lit("")))
 
 
 def quality_column(model: LineModel, text: Column) -> Column:
