@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.benchmark_overlap import overlap_column
+from sluice.llm.benchmark_overlap import mark_test_passages
 from sluice.llm.bpe_codec import ColumnCodec
 from sluice.llm.jobs import held_out, vocabulary_path
 from sluice.llm.line_dedup import near_lines, without
@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     tests = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(overlap_column(docs, tests, F.coalesce("text", F.lit("")))["hit_words"]) == 0)
+    return mark_test_passages(docs, tests, "__found").where(F.size("__found.hit_words") == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
