@@ -10,6 +10,7 @@ bytes reaches five and its bits then differ in at most three places.
 
 Equal fingerprints are one node of the graph, so a text with a million copies
 costs as much as one.  A node has at most 43,744 neighbours, whatever the data.
+No table is broadcast, as each has a row for every distinct text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.links import components
+from sluice.operators.links import components
 from sluice.workspace import stage_table
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -92,7 +93,7 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3, indexed: int = 4) ->
     ))
     listed = fingerprints.select("fp", F.explode(entries).alias("e")).select("fp", "e.choice", "e.bytes")
     a, b = listed.withColumnRenamed("fp", "a"), listed.withColumnRenamed("fp", "b")
-    met = a.join(b, ["choice", "bytes"]).where(
+    met = a.join(b.hint("merge"), ["choice", "bytes"]).where(
         (F.col("a") < F.col("b"))
         & (_shared_bytes(F.col("a"), F.col("b")) >= least)
         & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
@@ -123,9 +124,9 @@ def near_duplicates(
     links = near_pairs(nodes.select("fp"), max_bits)
     first = components(links, "a", "b").withColumnRenamed("node", "fp")
     # A component's id is the smallest document id, not that of its smallest fingerprint.
-    grouped = nodes.join(first, "fp", "left").withColumn("root", F.coalesce("component", "fp"))
+    grouped = nodes.join(first.hint("merge"), "fp", "left").withColumn("root", F.coalesce("component", "fp"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    named = grouped.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(named.hint("merge"), "fp").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )

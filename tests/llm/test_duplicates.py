@@ -11,6 +11,7 @@ from sluice.llm.line_dedup import remove_near_lines, within_edits
 from sluice.llm.links import components
 from sluice.llm.passages import remove_repeated_passages
 from sluice.llm.simhash import fingerprint, near_duplicates, near_pairs
+from sluice.operators.links import _onto_smallest
 
 
 def _edits(a: str, b: str) -> int:
@@ -110,3 +111,20 @@ def test_lines_equal_brute_force(spark):
     found = remove_near_lines(_docs(spark, texts), least_chars=8).collect()
     assert {r.doc_id: (r.n_lines, r.n_removed, r.kept) for r in found} == expected
     assert remove_near_lines(_docs(spark, texts).limit(0)).count() == 0
+
+
+def _plan(df):
+    """The plan as it ran."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_are_never_broadcast(spark):
+    """The driver would hold each broadcast table, however many links there are."""
+    links = spark.range(50).selectExpr("id AS u", "id + 1 AS v")
+    assert "SortMergeJoin" in (plan := _plan(_onto_smallest(links))) and "Broadcast" not in plan
+
+
+def test_fingerprints_are_never_broadcast(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text number ', id % 20) AS text")
+    assert "SortMergeJoin" in (plan := _plan(near_duplicates(docs))) and "Broadcast" not in plan
