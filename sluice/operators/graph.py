@@ -1,14 +1,9 @@
 """Connected components of a bipartite graph held as an edge table.
 
-Edges link an entity (e.g. a client) to a shared item (e.g. an account).  Every
-entity starts labelled with itself; each round gives every item the smallest
-label of its entities and every entity the smallest label of its items.  Labels
-only decrease, so the loop ends, and at the end each entity carries the smallest
-entity of its component, however long the chains.  A round is two
-min-aggregates (combined on the map side, so a hot item or entity costs no
-single task) and two joins.  The edges and each round's labels are checkpointed
-into the session's shared checkpoint folder, which cuts the lineage and lets a
-lost executor's work be re-read rather than recomputed from the first round.
+Edges link an entity (e.g. a client) to a shared item (e.g. an account).  Each item
+links its entities to the smallest of them, so an item with n entities gives n - 1
+links and one with a single entity, as most have, gives none.  Only these links take
+part in the rounds that follow, which grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -16,20 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators import links
+from sluice.workspace import stage_table
+
 
 def components(edges: DataFrame, entity: str, item: str) -> DataFrame:
     """``entity, component`` for every entity in ``edges``; ``component`` is the
     smallest entity (binary order) reachable through shared items."""
-    e = edges.select(entity, item).distinct().checkpoint()
-    labels = e.select(entity).distinct().withColumn("label", F.col(entity))
-    while True:
-        item_label = e.join(labels, entity).groupBy(item).agg(F.min("label").alias("label"))
-        proposed = e.join(item_label, item).groupBy(entity).agg(F.min("label").alias("proposed"))
-        step = labels.join(proposed, entity, "left").select(
-            entity,
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("changed"),
-        ).checkpoint()
-        if step.where(F.col("changed")).isEmpty():
-            return step.select(entity, F.col("label").alias("component"))
-        labels = step.drop("changed")
+    e = stage_table(edges.select(entity, item).distinct(), "edges")
+    shared = e.groupBy(item).agg(F.min(entity).alias("first"), F.max(entity).alias("last")).where("first < last")
+    linked = links.components(e.join(shared, item).select(entity, "first"), entity, "first").withColumnRenamed("node", entity)
+    return e.select(entity).distinct().join(linked, entity, "left").select(entity, F.coalesce("component", entity).alias("component"))
