@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.graph import components
@@ -90,3 +91,26 @@ def test_segments_cover_every_client(spark, sf):
     n_clients = silver_clients(spark, sf).where("client_id IS NOT NULL").count()
     assert seg.count() == n_clients
     assert seg.where(f"segment < 0 OR segment >= {I.SEGMENTS}").count() == 0
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    edges = spark.range(40).selectExpr("inline(array(struct(id AS client, id AS account), struct(id + 1 AS client, id AS account)))")
+    kind, rounds = type(edges), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args: rounds.append(1) or checkpoint(df, *args))
+    assert {r.component for r in components(edges, "client", "account").collect()} == {0}
+    assert len(rounds) <= 10
+
+
+def test_segments_are_fitted_on_stored_features(spark, sf, monkeypatch):
+    """Each pass of the fit would otherwise deduplicate all landed rows again."""
+    class Seen(Exception):
+        pass
+
+    def fit(features, *_):
+        raise Seen(features._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(I, "kmeans_segments", fit)
+    with pytest.raises(Seen) as seen:
+        I.client_segments_kmeans(spark, sf)
+    assert "Join" not in str(seen.value) and "Window" not in str(seen.value)
