@@ -38,11 +38,14 @@ class Replacement:
     format: str = "parquet"
 
 
-def stage_partitions(rows: DataFrame, staged: str, partition_by: str, values: Sequence) -> tuple[DataFrame, list[str]]:
+def stage_partitions(rows: DataFrame, staged: str, partition_by: str, values: Sequence, mixed: bool = True) -> tuple[DataFrame, list[str]]:
     """Store the rows that partitions ``values`` will hold; returns them as stored, and
-    the folder names of those partitions that will hold none."""
+    the folder names of those partitions that will hold none.
+
+    Rows of one partition are brought together here, once for all tables that take
+    them.  Rows read from a table with these partitions are not ``mixed`` and stay put."""
     with shuffles_freed(rows.sparkSession):
-        rows.write.parquet(staged)
+        (rows.hint("rebalance", partition_by) if mixed else rows).write.parquet(staged)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(staged)
     held = {r[0] for r in stored.select(partition_by).distinct().collect()}
     return stored, [f"{partition_by}={NULL_PARTITION if v is None else v}" for v in values if v not in held]
@@ -57,7 +60,7 @@ def replaced(current: DataFrame, partition_by: str, values: Sequence, contents:
 def _replace(spark: SparkSession, change: Replacement) -> None:
     rows = spark.read.parquet(change.staged).select(*change.columns)
     writer = lambda df: df.write.mode("overwrite").format(change.format).option("header", True)
-    writer(rows.hint("rebalance", change.partition_by)).option("partitionOverwriteMode", "dynamic").partitionBy(change.partition_by).save(change.table)
+    writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(change.partition_by).save(change.table)
     for folder in change.emptied:
         writer(rows.drop(change.partition_by).limit(0)).save(f"{change.table}/{folder}")
 

@@ -132,7 +132,7 @@ class Lake:
             write_table(DATASETS[name].latest(DATASETS[name].conform(self.bronze(name))), f"{self.root}/silver/{name}", ["year"])
         enriched = B.enrich_transactions(self.silver("transactions"), self.silver("clients"))
         write_table(enriched, f"{self.root}/silver/joined", ["year"])
-        write_table(B.transactions_mart(self.enriched()), f"{self.root}/gold/transactions_mart", ["year"])
+        write_table(B.transactions_mart(self.enriched()), f"{self.root}/gold/transactions_mart", ["year"], rebalance=False)  # stored by year already
         for level in LEVELS:
             write_table(_grain(B.flag_transactions(self.silver("transactions")), level), f"{self.root}/gold/aggregates/{level}", ["part"])
             self.grain(level).write.mode("overwrite").partitionBy("part").option("header", True).csv(f"{self.root}/gold/exports/{level}_csv")
@@ -140,8 +140,11 @@ class Lake:
     def land(self, day: dt.date, transactions: DataFrame, clients: DataFrame) -> bool:
         """Land a day's rows in place of those it had; returns whether anything changed."""
         self.journal.finish()
-        rows = {"transactions": transactions, "clients": clients}
-        return self._change(f"land {day}", {name: self._of_days(name, [day], rows[name]) for name in DATASETS})
+        changes = {}
+        for name, rows in (("transactions", transactions), ("clients", clients)):
+            rows, there = rows.select(*DATASETS[name].fields, "run_date"), self._of_days(name, [day])
+            changes[name] = [day], rows, there.exceptAll(rows), rows.exceptAll(there)
+        return self._change(f"land {day}", changes)
 
     def withdraw(self, day: dt.date) -> bool:
         """Make the lake as if ``day`` had never landed; returns whether anything changed.
@@ -149,7 +152,11 @@ class Lake:
         Raises, with nothing changed, if a Silver table would be left without rows.
         """
         self.journal.finish()
-        return self._change(f"withdraw {day}", {name: self._of_days(name, [day], self.bronze(name).limit(0)) for name in DATASETS})
+        changes = {}
+        for name in DATASETS:
+            none = self.bronze(name).limit(0)
+            changes[name] = [day], none, self._of_days(name, [day]), none
+        return self._change(f"withdraw {day}", changes)
 
     def erase(self, client_id: str) -> DataFrame:
         """Remove every row of a client, also under ids with white space around them.
@@ -166,7 +173,8 @@ class Lake:
             changes = {}
             for name in DATASETS:
                 days = _values(self.bronze(name).where(theirs), "run_date")
-                changes[name] = self._of_days(name, days, self.bronze(name).where(partition_in("run_date", days) & ~theirs))
+                there = self._of_days(name, days)
+                changes[name] = days, there.where(~theirs), there.where(theirs), there.limit(0)
             self._change(request, changes, before, may_empty=True)
         rows = [(name, before[name], table.count()) for name, table in self.tables().items()]
         return self.spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
@@ -208,25 +216,28 @@ class Lake:
 
     # --- working out a change ------------------------------------------------
 
-    def _of_days(self, name: str, days: list[dt.date], rows: DataFrame) -> tuple[list[dt.date], DataFrame]:
-        return days, rows.select(*DATASETS[name].fields, "run_date")
+    def _of_days(self, name: str, days: list[dt.date]) -> DataFrame:
+        return self.bronze(name).where(partition_in("run_date", days))
 
     def _change(self, request: str, changes: dict, before: dict[str, int] | None = None, may_empty: bool = False) -> bool:
-        """Give days of Bronze new rows and bring all later tables up to date."""
+        """Give days of Bronze new rows and bring all later tables up to date.
+
+        ``changes`` has for each dataset the days, the rows they will hold, and which
+        rows go and come with that."""
         work = f"{self.root}/_work/{uuid.uuid4().hex[:12]}"
         replacements: list[Replacement] = []
 
-        def replace(table: str, rows: DataFrame, partition_by: str, values: list, copies: tuple = ()) -> DataFrame:
+        def replace(table: str, rows: DataFrame, partition_by: str, values: list, copies: tuple = (), mixed: bool = True) -> DataFrame:
             """Stage new contents of some partitions, also for tables with some of the columns."""
             staged = f"{work}/{table.replace('/', '-')}"
-            stored, emptied = stage_partitions(rows, staged, partition_by, values)
+            stored, emptied = stage_partitions(rows, staged, partition_by, values, mixed)
             for path, columns, kind in ((table, rows.columns, "parquet"), *copies):
                 replacements.append(Replacement(f"{self.root}/{path}", staged, partition_by, emptied, list(columns), kind))
             return stored
 
         silver, moved = {}, {}
-        for name, (days, rows) in changes.items():
-            silver[name], moved[name] = self._change_silver(name, days, rows, work, replace)
+        for name, change in changes.items():
+            silver[name], moved[name] = self._change_silver(name, *change, work, replace)
             if moved[name] is not None and not may_empty and silver[name].isEmpty():
                 raise ValueError(f"{request}: silver {name} would be left without rows; nothing is changed")
         if not replacements:
@@ -237,22 +248,27 @@ class Lake:
         self.journal.commit(request, replacements, before)
         return True
 
-    def _change_silver(self, name: str, days: list, rows: DataFrame, work: str, replace: Callable) -> tuple[DataFrame, DataFrame | None]:
+    def _change_silver(
+        self, name: str, days: list, rows: DataFrame, gone: DataFrame, new: DataFrame, work: str, replace: Callable
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Silver as it will be, and the old and new row of every key whose row changes
         (``None`` if the days already hold these rows)."""
         spec, bronze, silver = DATASETS[name], self.bronze(name), self.silver(name)
-        there = bronze.where(partition_in("run_date", days))
-        gone, new = there.exceptAll(rows), rows.exceptAll(there)
         nothing_gone = gone.isEmpty()
         if nothing_gone and new.isEmpty():
             return silver, None
-        rows = replace(f"bronze/{name}", rows, "run_date", days)
+        rows = replace(f"bronze/{name}", rows, "run_date", days, mixed=False)
         keys = gone.unionByName(new).select(spec.key)
         old = _among(silver, keys)
         if nothing_gone:  # the stored winners stand for all earlier days
             rivals = old.unionByName(spec.conform(new))
         else:
-            rivals = spec.conform(_among(replaced(bronze, "run_date", days, rows), keys))
+            # Most keys have no other landed row.  Those that do are found by the key column
+            # alone, so that whole rows are looked up for few keys.
+            left = replaced(bronze, "run_date", days, rows)
+            _among(left.select(spec.key), keys).distinct().write.parquet(f"{work}/shared-{name}")
+            shared = self.spark.read.schema(left.select(spec.key).schema).parquet(f"{work}/shared-{name}")
+            rivals = spec.conform(_among(left, shared))
         winners = spec.latest(rivals)
         sides = old.withColumn("is_new", F.lit(False)).unionByName(winners.withColumn("is_new", F.lit(True)))
         changed = sides.groupBy(*spec.silver_columns).agg(F.count("*").alias("n"), F.max("is_new").alias("is_new")).where("n = 1").drop("n")

@@ -159,3 +159,11 @@ def test_an_expiry_that_stops_is_finished(built, monkeypatch):
             lake.expire(1)
     assert not lake.expire(1)
     assert _contents(lake) == _contents(want)
+
+
+def test_partitions_are_brought_together_once(spark, tmp_path):
+    """Every table that takes staged rows can then copy them without a shuffle."""
+    rows = spark.range(80).selectExpr("id", "id % 2 AS part").repartition(8)
+    stored, emptied = journal.stage_partitions(rows, f"{tmp_path}/staged", "part", [0, 1, 2])
+    assert stored.count() == 80 and emptied == ["part=2"]
+    assert len(stored.inputFiles()) <= 2
