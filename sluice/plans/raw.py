@@ -25,7 +25,7 @@ from sluice.sources.csv_lines import (
 )
 from sluice.sources.csv_records import csv_records, physical_lines
 from sluice.sources.sinks import export_parquet, write_snapshot, write_table
-from sluice.workspace import fresh_root
+from sluice.workspace import fresh_root, stage_table
 
 # The run day of the raw delivery when the caller names none.
 DEFAULT_DELIVERY_DAY = dt.date(2026, 1, 6)
@@ -63,15 +63,13 @@ def land_csv_files(spark: SparkSession, path: str, dataset: str, bronze_path: st
     hold line breaks, as Bronze snapshots of their days; returns the landed rows.
 
     Records with another number of fields than their file's header are quarantined with
-    the file and the number of their first line."""
+    the file and the number of their first line.  The records are stored once, as text,
+    for the headers and both outputs; parsed fields would take several times the room."""
     fields = EXPECTED_HEADERS[dataset]
     records = csv_records(physical_lines(spark, path)).withColumns({"dataset": F.lit(dataset), "run_date": F.col("run_date").cast("date")})
-    classified = classify_lines(records).persist()
-    try:
-        export_parquet(quarantined_lines(classified), quarantine_path)
-        write_table(landed_rows(classified, fields, ["run_date"]), bronze_path, ["run_date"])
-    finally:
-        classified.unpersist()
+    classified = classify_lines(stage_table(records, "records"))
+    export_parquet(quarantined_lines(classified), quarantine_path)
+    write_table(landed_rows(classified, fields, ["run_date"]), bronze_path, ["run_date"])
     schema = ", ".join(f"`{c}` string" for c in fields) + ", run_date date"
     return spark.read.schema(schema).parquet(bronze_path).select(*fields, "run_date")
 

@@ -5,8 +5,8 @@ Line 1 of each file is its header.  Parsing is done with built-in expressions
 only: a trailing carriage return and the header's byte-order mark are removed,
 fields are split on commas outside double quotes, quotes are undone and empty
 fields become null.  Data lines meet their file's header through a join on
-``file_path`` against a table with one row per file, so lines of one large file
-are spread over many tasks rather than gathered into one.
+``file_path`` against a table with one row per file.  Every task gets that small
+table, so lines of one large file stay spread over many tasks.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def field_values(fields_col: str = "fields"):
 def with_header(body: DataFrame, heads: DataFrame) -> DataFrame:
     """Each data line with its file's header names and header field count."""
     h = heads.select("file_path", "names", F.size("names").cast("int").alias("expected_count"))
-    return body.join(h, "file_path", "left")
+    return body.join(F.broadcast(h), "file_path", "left")
 
 
 def map_by_header(parsed: DataFrame, columns: Sequence[str]) -> list:

@@ -1,11 +1,11 @@
 """Records of CSV files whose quoted fields may hold line breaks.
 
 Whether a line begins a record depends on all quotes before it in the file: it does
-if their number is even.  Files are still read in pieces by many tasks.  Each piece
-counts its lines and quotes; sums over the pieces of a file, of which there are few,
-tell each piece what came before it.  Lines that are whole records, nearly all as a
-rule, are never gathered.  A quote that nothing closes makes the rest of its file one
-record, which must then fit into a task.
+if their number is even.  Files are still read in pieces by many tasks.  Each block of
+lines in a piece counts its lines and quotes; sums over the blocks of a file, of which
+there are few, tell each block what came before it.  So the lines of a large file stay
+spread over many tasks, and only records of several lines are put together.  A quote
+that nothing closes makes the rest of its file one record, which must then fit into a task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: The most lines of a file that one window sorts.
+BLOCK_LINES = 50_000
+
 
 def physical_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files under ``path`` with ``file_path``, the ``piece`` of the file
@@ -28,25 +31,27 @@ def physical_lines(spark: SparkSession, path: str) -> DataFrame:
 def csv_records(lines: DataFrame) -> DataFrame:
     """One row per record: ``file_path``, ``line_number`` of its first line, ``line`` (its
     whole text) and all other columns of ``lines``, which must be the same throughout a file."""
-    piece, others = ["file_path", "piece"], [c for c in lines.columns if c not in ("file_path", "piece", "place", "line")]
-    so_far = Window.partitionBy(*piece).orderBy("place")
+    block, others = ["file_path", "piece", "block"], [c for c in lines.columns if c not in ("file_path", "piece", "place", "line")]
+    so_far = Window.partitionBy(*block).orderBy("place")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    counted = lines.withColumn("quotes", F.length("line") - F.length(F.replace("line", F.lit('"')))).withColumns({
+    counted = lines.withColumns({
+        "quotes": F.length("line") - F.length(F.replace("line", F.lit('"'))), "block": F.floor(F.col("place") / BLOCK_LINES),
+    }).withColumns({
         "quotes_before": F.coalesce(F.sum("quotes").over(earlier), F.lit(0)), "n": F.row_number().over(so_far),
     })
     even = F.col("quotes_before") % 2 == 0
-    # The last line of each piece that begins a record: if the piece begins outside quotes, and if inside.
-    pieces = counted.groupBy(*piece).agg(
+    # The last line of each block that begins a record: if the block begins outside quotes, and if inside.
+    blocks = counted.groupBy(*block).agg(
         F.sum("quotes").alias("all_quotes"), F.count("*").alias("all_lines"),
         F.max(F.when(even, F.col("n"))).alias("outside"), F.max(F.when(~even, F.col("n"))).alias("inside"),
     )
-    before = Window.partitionBy("file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.withColumns({
+    before = Window.partitionBy("file_path").orderBy("piece", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumns({
         "quotes_earlier": F.coalesce(F.sum("all_quotes").over(before), F.lit(0)), "lines_earlier": F.coalesce(F.sum("all_lines").over(before), F.lit(0)),
     }).withColumn("last", F.col("lines_earlier") + F.when(F.col("quotes_earlier") % 2 == 0, F.col("outside")).otherwise(F.col("inside")))
-    offsets = offsets.select(*piece, "quotes_earlier", "lines_earlier", F.last("last", ignorenulls=True).over(before).alias("begun"))
+    offsets = offsets.select(*block, "quotes_earlier", "lines_earlier", F.last("last", ignorenulls=True).over(before).alias("begun"))
     begins = (F.col("quotes_before") + F.col("quotes_earlier")) % 2 == 0
-    placed = counted.join(offsets, piece).withColumns({"line_number": F.col("n") + F.col("lines_earlier"), "begins": begins})
+    placed = counted.join(offsets, block).withColumns({"line_number": F.col("n") + F.col("lines_earlier"), "begins": begins})
     whole = F.col("begins") & (F.col("quotes") % 2 == 0)
     first = F.coalesce(F.last(F.when(F.col("begins"), F.col("line_number")), ignorenulls=True).over(so_far), "begun")
     parts = placed.withColumn("first", first).where(~whole)

@@ -8,8 +8,10 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans.raw import land_csv_files
+from sluice.sources import csv_records as R
 from sluice.sources.csv_lines import classify_lines, land_by_header
 from sluice.sources.csv_records import csv_records, physical_lines
 
@@ -45,6 +47,27 @@ def test_records_do_not_depend_on_where_files_are_cut(spark, tmp_path, cut_small
     assert records.where("line_number = 1").count() == 2
 
 
+def test_records_go_on_over_blocks_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(R, "BLOCK_LINES", 3)
+    texts = [f'{i},"{"x" * (i % 3)}{chr(10) * (i % 11)}"' for i in range(60)]
+    (tmp_path / "a.csv").write_text("\n".join(texts) + "\n")
+    records = csv_records(physical_lines(spark, str(tmp_path))).orderBy("line_number").collect()
+    assert [r.line for r in records] == texts
+    assert [r.line_number for r in records] == [1 + sum(t.count("\n") + 1 for t in texts[:i]) for i in range(60)]
+
+
+def test_lines_of_one_file_are_parsed_by_many_tasks(spark):
+    columns = "'f' AS file_path", "id + 1 AS line_number", "if(id = 0, 'a,b', '1,2') AS line", "'x' AS dataset"
+    lines = spark.range(0, 4000, 1, 4).selectExpr(*columns)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parsed = classify_lines(lines).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r["count"] for r in parsed) == [999, 1000, 1000, 1000]
+
+
 def test_files_land_by_day_and_name(spark, tmp_path):
     folder = tmp_path / "raw" / "run_date=2026-01-06"
     folder.mkdir(parents=True)
