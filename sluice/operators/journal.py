@@ -25,6 +25,10 @@ _NOTE = (
 )
 
 
+#: Replaced partitions are written twice, so they are kept small.
+COMPRESSION = "zstd"
+
+
 @dataclass(frozen=True)
 class Replacement:
     """New contents for some partitions of ``table``: the ``columns`` of the rows staged
@@ -43,9 +47,9 @@ def stage_partitions(rows: DataFrame, staged: str, partition_by: str, values: Se
     the folder names of those partitions that will hold none.
 
     Rows of one partition are brought together here, once for all tables that take
-    them.  Rows read from a table with these partitions are not ``mixed`` and stay put."""
+    them.  Rows that mostly come from a table with these partitions are not ``mixed`` and stay put."""
     with shuffles_freed(rows.sparkSession):
-        (rows.hint("rebalance", partition_by) if mixed else rows).write.parquet(staged)
+        (rows.hint("rebalance", partition_by) if mixed else rows).write.option("compression", COMPRESSION).parquet(staged)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(staged)
     held = {r[0] for r in stored.select(partition_by).distinct().collect()}
     return stored, [f"{partition_by}={NULL_PARTITION if v is None else v}" for v in values if v not in held]
@@ -59,7 +63,8 @@ def replaced(current: DataFrame, partition_by: str, values: Sequence, contents:
 
 def _replace(spark: SparkSession, change: Replacement) -> None:
     rows = spark.read.parquet(change.staged).select(*change.columns)
-    writer = lambda df: df.write.mode("overwrite").format(change.format).option("header", True)
+    options = {"compression": COMPRESSION} if change.format == "parquet" else {"header": True}
+    writer = lambda df: df.write.mode("overwrite").format(change.format).options(**options)
     writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(change.partition_by).save(change.table)
     for folder in change.emptied:
         writer(rows.drop(change.partition_by).limit(0)).save(f"{change.table}/{folder}")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.calendar import iso_week
 from sluice.operators.aggregates import GRAIN_KEYS, LEVELS, as_levelled, period_totals
-from sluice.operators.journal import Journal, Replacement, replaced, stage_partitions
+from sluice.operators.journal import COMPRESSION, Journal, Replacement, replaced, stage_partitions
 from sluice.operators.merge import partition_in
 from sluice.plans import banking as B
 from sluice.sources.sinks import write_table
@@ -128,11 +128,12 @@ class Lake:
     def build(self, transactions: DataFrame, clients: DataFrame) -> None:
         """Replace the whole lake with one built from these landed rows."""
         for name, rows in (("transactions", transactions), ("clients", clients)):
-            write_table(rows.select(*DATASETS[name].fields, "run_date"), f"{self.root}/bronze/{name}", ["run_date"])
-            write_table(DATASETS[name].latest(DATASETS[name].conform(self.bronze(name))), f"{self.root}/silver/{name}", ["year"])
+            # Landed rows lie together by day as a rule, so they are written where they are read.
+            write_table(rows.select(*DATASETS[name].fields, "run_date"), f"{self.root}/bronze/{name}", ["run_date"], rebalance=False, compression=COMPRESSION)
+            write_table(DATASETS[name].latest(DATASETS[name].conform(self.bronze(name))), f"{self.root}/silver/{name}", ["year"], compression=COMPRESSION)
         enriched = B.enrich_transactions(self.silver("transactions"), self.silver("clients"))
-        write_table(enriched, f"{self.root}/silver/joined", ["year"])
-        write_table(B.transactions_mart(self.enriched()), f"{self.root}/gold/transactions_mart", ["year"], rebalance=False)  # stored by year already
+        write_table(enriched, f"{self.root}/silver/joined", ["year"], compression=COMPRESSION)
+        write_table(B.transactions_mart(self.enriched()), f"{self.root}/gold/transactions_mart", ["year"], rebalance=False, compression=COMPRESSION)  # stored by year already
         for level in LEVELS:
             write_table(_grain(B.flag_transactions(self.silver("transactions")), level), f"{self.root}/gold/aggregates/{level}", ["part"])
             self.grain(level).write.mode("overwrite").partitionBy("part").option("header", True).csv(f"{self.root}/gold/exports/{level}_csv")
@@ -227,7 +228,7 @@ class Lake:
         work = f"{self.root}/_work/{uuid.uuid4().hex[:12]}"
         replacements: list[Replacement] = []
 
-        def replace(table: str, rows: DataFrame, partition_by: str, values: list, copies: tuple = (), mixed: bool = True) -> DataFrame:
+        def replace(table: str, rows: DataFrame, partition_by: str, values: list, copies: tuple = (), mixed: bool = False) -> DataFrame:
             """Stage new contents of some partitions, also for tables with some of the columns."""
             staged = f"{work}/{table.replace('/', '-')}"
             stored, emptied = stage_partitions(rows, staged, partition_by, values, mixed)
@@ -242,12 +243,22 @@ class Lake:
                 raise ValueError(f"{request}: silver {name} would be left without rows; nothing is changed")
         if not replacements:
             return False
-        self._change_enriched(silver, moved, replace)
+        self._change_enriched(silver, moved, work, replace)
         if moved["transactions"] is not None:
             self._change_totals(silver["transactions"], moved["transactions"], replace)
         self.journal.commit(request, replacements, before)
         return True
 
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+        """``rows`` written once.  Their true size is then known, so that few keys are sent to
+        the rows of a large table and not the other way round."""
+        rows.write.mode("ignore").option("compression", COMPRESSION).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _replaced_keys(self, name: str, moved: DataFrame, work: str) -> DataFrame:
+        """The keys whose stored row goes or changes."""
+        return self._stored(moved.where("NOT is_new").select(DATASETS[name].key).distinct(), f"{work}/replaced-{name}")
+
     def _change_silver(
         self, name: str, days: list, rows: DataFrame, gone: DataFrame, new: DataFrame, work: str, replace: Callable
     ) -> tuple[DataFrame, DataFrame | None]:
@@ -257,7 +268,7 @@ class Lake:
         nothing_gone = gone.isEmpty()
         if nothing_gone and new.isEmpty():
             return silver, None
-        rows = replace(f"bronze/{name}", rows, "run_date", days, mixed=False)
+        rows = replace(f"bronze/{name}", rows, "run_date", days)
         keys = gone.unionByName(new).select(spec.key)
         old = _among(silver, keys)
         if nothing_gone:  # the stored winners stand for all earlier days
@@ -266,34 +277,41 @@ class Lake:
             # Most keys have no other landed row.  Those that do are found by the key column
             # alone, so that whole rows are looked up for few keys.
             left = replaced(bronze, "run_date", days, rows)
-            _among(left.select(spec.key), keys).distinct().write.parquet(f"{work}/shared-{name}")
-            shared = self.spark.read.schema(left.select(spec.key).schema).parquet(f"{work}/shared-{name}")
+            shared = self._stored(_among(left.select(spec.key), keys).distinct(), f"{work}/shared-{name}")
             rivals = spec.conform(_among(left, shared))
         winners = spec.latest(rivals)
         sides = old.withColumn("is_new", F.lit(False)).unionByName(winners.withColumn("is_new", F.lit(True)))
         changed = sides.groupBy(*spec.silver_columns).agg(F.count("*").alias("n"), F.max("is_new").alias("is_new")).where("n = 1").drop("n")
-        changed.write.parquet(f"{work}/changed-{name}")
-        moved = self.spark.read.schema(changed.schema).parquet(f"{work}/changed-{name}")
+        moved = self._stored(changed, f"{work}/changed-{name}")
         years = _values(moved, "year")
         if years:
-            others = _among(silver.where(partition_in("year", years)), moved.select(spec.key), "left_anti")
-            after = others.unionByName(moved.where("is_new").drop("is_new"))
+            others = _among(silver.where(partition_in("year", years)), self._replaced_keys(name, moved, work), "left_anti")
+            after = others.unionByName(moved.where("is_new").drop("is_new").hint("rebalance", "year"))
             silver = replaced(silver, "year", years, replace(f"silver/{name}", after, "year", years))
         return silver, moved
 
-    def _change_enriched(self, silver: dict, moved: dict, replace: Callable) -> None:
-        """The years with a changed transaction or a transaction of a changed client."""
+    def _change_enriched(self, silver: dict, moved: dict, work: str, replace: Callable) -> None:
+        """Join changed transactions, and those of changed clients, anew.  The other rows of
+        their years stay as they are stored."""
+        tx, stored = silver["transactions"], self.enriched()
         years: set = set()
+        fresh = tx.limit(0)
         if moved["transactions"] is not None:
             years |= set(_values(moved["transactions"], "year"))
+            fresh = moved["transactions"].where("is_new").select(*tx.columns)
+            stored = _among(stored, self._replaced_keys("transactions", moved["transactions"], work), "left_anti")
         if moved["clients"] is not None:
             seen = moved["clients"].select("client_id", "contact", "created_at", "loan_flag", "is_new")
-            clients = _differences(seen.where("is_new").drop("is_new"), seen.where("NOT is_new").drop("is_new")).select("client_id")
-            years |= set(_values(silver["transactions"].join(clients, "client_id", "left_semi"), "year"))
+            differing = _differences(seen.where("is_new").drop("is_new"), seen.where("NOT is_new").drop("is_new")).select("client_id")
+            clients = self._stored(differing.where("client_id IS NOT NULL").distinct(), f"{work}/clients-changed")
+            theirs = self._stored(_among(tx, clients), f"{work}/transactions-of-clients")
+            years |= set(_values(theirs, "year"))
+            fresh = _among(fresh, clients, "left_anti").unionByName(theirs)
+            stored = _among(stored, clients, "left_anti")
         if years:
-            touched = silver["transactions"].where(partition_in("year", list(years)))
-            rows = B.enrich_transactions(touched, silver["clients"])
-            replace("silver/joined", rows, "year", list(years), (("gold/transactions_mart", B.MART_COLUMNS, "parquet"),))
+            rows = B.enrich_transactions(fresh, silver["clients"]).hint("rebalance", "year")
+            after = stored.where(partition_in("year", list(years))).unionByName(rows)
+            replace("silver/joined", after, "year", list(years), (("gold/transactions_mart", B.MART_COLUMNS, "parquet"),))
 
     def _change_totals(self, transactions: DataFrame, moved: DataFrame, replace: Callable) -> None:
         """The parts of each grain that hold a period whose totals change."""
@@ -309,7 +327,7 @@ class Lake:
             if parts:
                 there = partition_in("part", parts)
                 after = _among(stored.where(there), keys, "left_anti").unionByName(fresh.where(there))
-                replace(f"gold/aggregates/{level}", after, "part", parts, ((f"gold/exports/{level}_csv", after.columns, "csv"),))
+                replace(f"gold/aggregates/{level}", after, "part", parts, mixed=True, copies=((f"gold/exports/{level}_csv", after.columns, "csv"),))
 
 
 def _with_periods(df: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     format: str = "parquet",
     rebalance: bool = True,
+    compression: str | None = None,
 ) -> None:
     """Replace a whole table, optionally partitioned.
 
@@ -60,6 +61,8 @@ def write_table(
     if partition_by and rebalance:
         out = df.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").format(format)
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -124,6 +124,20 @@ def test_an_erasure_reports_each_table(built):
     assert all(r.rows_before == r.rows_after for r in lake.erase("C1").collect())
 
 
+@pytest.mark.parametrize("job, other", [("erase", "T5")])
+def test_unchanged_rows_are_not_joined_again(built, monkeypatch, job, other):
+    start, run, _ = JOBS[job]
+    lake, join, joined = built(start), B.enrich_transactions, []
+
+    def record(transactions, clients):
+        joined.append({r.transaction_id for r in transactions.select("transaction_id").collect()})
+        return join(transactions, clients)
+
+    monkeypatch.setattr(B, "enrich_transactions", record)
+    run(lake)
+    assert any(keys and other not in keys for keys in joined)
+
+
 def test_the_last_day_stays(built):
     lake = built(lambda row: row[-1] == D1)
     before = _contents(lake)
