@@ -270,7 +270,8 @@ class Lake:
             return silver, None
         rows = replace(f"bronze/{name}", rows, "run_date", days)
         keys = gone.unionByName(new).select(spec.key)
-        old = _among(silver, keys)
+        # Whole rows are looked up only for keys that are there, which the key column alone tells.
+        old = _among(silver, self._stored(_among(silver.select(spec.key), keys).distinct(), f"{work}/known-{name}"))
         if nothing_gone:  # the stored winners stand for all earlier days
             rivals = old.unionByName(spec.conform(new))
         else:

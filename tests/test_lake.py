@@ -124,7 +124,7 @@ def test_an_erasure_reports_each_table(built):
     assert all(r.rows_before == r.rows_after for r in lake.erase("C1").collect())
 
 
-@pytest.mark.parametrize("job, other", [("erase", "T5")])
+@pytest.mark.parametrize("job, other", [("erase", "T5"), ("land", "T2")])
 def test_unchanged_rows_are_not_joined_again(built, monkeypatch, job, other):
     start, run, _ = JOBS[job]
     lake, join, joined = built(start), B.enrich_transactions, []
