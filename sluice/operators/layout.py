@@ -138,11 +138,12 @@ def compact(
         "__first", F.sum("files_after").over(so_far) - F.col("files_after")
     )
     total = plan.agg(F.sum("files_after")).first()[0] or 1
-    # A missing value is stored under a folder name of its own.
+    # A missing value is stored under a folder name of its own.  Every task gets the plan: a
+    # shuffle by partition would gather the rows of a whole partition in one task.
     keyed = table.withColumns({
         n: F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")) for c, n in zip(partition_by, names)
     }) if names else table
-    placed = keyed.join(plan, names, "left") if names else keyed.withColumns({"__first": F.lit(0), "files_after": F.lit(total)})
+    placed = keyed.join(F.broadcast(plan), names, "left") if names else keyed.withColumns({"__first": F.lit(0), "files_after": F.lit(total)})
     slot = F.col("__first") + F.pmod(F.xxhash64(*table.columns), F.col("files_after"))
     out = placed.withColumn("__slot", slot.cast("int")).repartitionById(int(total), "__slot").select(*table.columns)
     write_table(out, dst, partition_by, format=format, rebalance=False)

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import layout
 from sluice.operators.layout import compact
 from sluice.operators.windows import nearest_ranks
 from sluice.plans import layout as LY
@@ -92,3 +93,18 @@ def test_convert_refuses_overlap_and_unknown_format(spark, sf, tmp_path):
         convert_table(spark, src, src, "orc")
     with pytest.raises(Exception):
         convert_table(spark, src, str(tmp_path / "d"), "no_such_format")
+
+
+def test_compaction_gathers_no_partition_in_one_task(spark, tmp_path, monkeypatch):
+    spark.range(40).selectExpr("id", "id % 2 AS year").write.partitionBy("year").parquet(f"{tmp_path}/src")
+    written, write = [], layout.write_table
+    monkeypatch.setattr(layout, "write_table", lambda df, *a, **k: written.append(df) or write(df, *a, **k))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        compact(spark, f"{tmp_path}/src", f"{tmp_path}/dst", ["year"])
+        plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert spark.read.parquet(f"{tmp_path}/dst").count() == 40
