@@ -4,13 +4,13 @@ Per micro-batch the watermark is the latest transaction date of all earlier
 batches minus the allowed lateness.  A key is late when, in the batch where it
 first appears, every row of it is dated before that watermark; its rows go to a
 late-rows output and it is never counted, even if re-delivered.  Other keys
-keep their newest version (Silver's rule) in a stored winners table, and the
-totals of the dates a batch touches are recomputed from it.
+count with their newest version (Silver's rule).
 
-State is three tables: per-epoch progress (the batch's latest date), per-epoch
-key registrations (first sighting and whether late) and the winners table,
-partitioned by the month of the transaction date, so a batch re-reads only the
-months it touched.
+State is three tables with one folder per epoch: progress (the batch's latest
+dates), versions (for each key of the batch, the row that counts from now on, or
+that the key is late) and changes (what the batch adds to the totals of each date
+and takes from them).  A batch looks up its own keys in the versions of earlier
+epochs and writes rows for these keys only; nothing stored is rewritten.
 Per-epoch folders are overwritten on replay and a replay only reads state of
 earlier epochs, so a stop at any point cannot double-count.
 """
@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.aggregates import period_totals
-from sluice.operators.merge import partition_in, table_exists, upsert
+from sluice.functions.parsing import money_parts
+from sluice.operators.cleaning import deduplicate
+from sluice.operators.merge import table_exists
 from sluice.plans import banking as B
 from sluice.sources.sinks import export_parquet
 from sluice.streaming.common import attempt_dir, file_stream, run_available
+from sluice.workspace import shuffles_freed
 
 LATENESS_DAYS = 30
 
@@ -36,13 +38,27 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 
 def _earlier(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
-    if not table_exists(spark, path):
+    if epoch_id == 0 or not table_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("epoch") < epoch_id)
 
 
-def daily_measures():
-    return B.period_measures(F.when(F.col("amount") > B.HIGH_VALUE_THRESHOLD, 1).otherwise(0))
+def _changes(counted: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """Per date, the measures of the rows that now count less those of the rows they replace.
+
+    Amounts that are not whole cents can't be taken from a sum without a trace, so
+    each such amount has a row of its own that says how often it was added."""
+    rows = counted.select("transaction_id", "transaction_date", "amount", F.lit(1).alias("sign"))
+    if replaced is not None:
+        rows = rows.unionByName(replaced.select("transaction_id", "transaction_date", "amount", F.lit(-1).alias("sign")))
+    cents, other = money_parts("amount")
+    sign = F.col("sign")
+    return rows.groupBy("transaction_date", other.alias("other_amount")).agg(
+        F.sum(sign).alias("nb_rows"),
+        F.sum(F.when(F.col("transaction_id").isNotNull(), sign).otherwise(0)).alias("nb_transactions"),
+        F.sum(F.when(sign > 0, cents).otherwise(-cents)).alias("cents"),
+        F.sum(F.when(F.col("amount") > B.HIGH_VALUE_THRESHOLD, sign).otherwise(0)).alias("high_value_count"),
+    )
 
 
 def run_daily_totals(
@@ -51,76 +67,71 @@ def run_daily_totals(
 ) -> StreamingQuery:
     """Fold every snapshot file not yet processed into the totals under ``state``."""
     schema = spark.read.parquet(bronze_path).schema
+    newest = B.newest_first(B.SILVER_TRANSACTION_COLUMNS, "transaction_id")
 
     def handle(batch: DataFrame, epoch_id: int):
         work = attempt_dir(f"{state}/_work", epoch_id)
-        typed = B.conform_transactions(batch)
-        typed.write.parquet(f"{work}/batch")
-        typed = spark.read.parquet(f"{work}/batch")
-        prev = _earlier(spark, f"{state}/progress", epoch_id)
-        prev_max = prev.agg(F.max("max_date")).first()[0] if prev is not None else None
-        export_parquet(typed.agg(F.max("transaction_date").alias("max_date")), f"{state}/progress/epoch={epoch_id}")
-
-        known = _earlier(spark, f"{state}/keys", epoch_id)
-        if prev_max is None:
-            old = F.lit(False)
-        else:
-            watermark = F.date_sub(F.lit(prev_max), lateness_days)
-            old = F.col("transaction_date").isNotNull() & (F.col("transaction_date") < watermark)
-        per_key = typed.groupBy("transaction_id").agg(
-            F.count(F.lit(1)).alias("__n"), F.count_if(old).alias("__old")
-        )
-        fresh = per_key if known is None else _null_safe_keys(per_key, known, "left_anti")
-        registered = fresh.select("transaction_id", (F.col("__n") == F.col("__old")).alias("late"))
-        export_parquet(registered, f"{state}/keys/epoch={epoch_id}")
-
-        all_keys = spark.read.parquet(f"{state}/keys").where(F.col("epoch") <= epoch_id)
-        late_keys = all_keys.where(F.col("late"))
-        export_parquet(_null_safe_keys(typed, late_keys, "left_semi"), f"{state}/late_rows/epoch={epoch_id}")
-        counted = _null_safe_keys(typed, late_keys, "left_anti")
-
-        # Dates whose totals this batch can change: its own rows' dates and the
-        # dates of the stored winners it replaces.  Recorded before the merge and
-        # reused on a replay, when the winners table may already be merged.
-        winners = f"{state}/winners"
-        keyed = counted.withColumn("date_month", F.trunc("transaction_date", "month"))
-        # With the schema given, winners of an empty first delivery can be read.
-        stored_winners = lambda: spark.read.schema(keyed.schema).parquet(winners)
-        touched_path = f"{state}/touched/epoch={epoch_id}"
-        if not table_exists(spark, f"{touched_path}/_SUCCESS"):
-            touched = counted.select("transaction_date")
-            if table_exists(spark, winners):
-                replaced = _null_safe_keys(stored_winners(), counted, "left_semi")
-                touched = touched.unionByName(replaced.select("transaction_date"))
-            export_parquet(touched.distinct(), touched_path)
-        touched = spark.read.parquet(touched_path)
-
-        order = B.newest_first(B.SILVER_TRANSACTION_COLUMNS, "transaction_id")
-        upsert(spark, winners, keyed, ["transaction_id"], order, "date_month", f"{work}/merge")
-
-        dates = [r[0] for r in touched.collect()]
-        months = sorted({d.replace(day=1) if d is not None else None for d in dates},
-                        key=lambda d: (d is None, d))
-        stored = stored_winners().where(partition_in("date_month", months))
-        hit = stored.join(touched, stored["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_semi")
-        totals = period_totals(hit, "daily", daily_measures())
-        # A touched date left without rows gets a row of null measures, which
-        # hides its earlier totals.
-        refreshed = touched.join(
-            totals, touched["transaction_date"].eqNullSafe(totals["transaction_date"]), "left"
-        ).select(touched["transaction_date"], *[totals[c] for c in totals.columns if c != "transaction_date"])
-        export_parquet(refreshed, f"{state}/totals/epoch={epoch_id}")
-
-    return run_available(file_stream(spark, bronze_path, schema, max_files), handle, checkpoint, "daily_totals")
+
+        def staged(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{work}/{name}")
+            return spark.read.parquet(f"{work}/{name}")
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            export_parquet(df, f"{state}/{name}/epoch={epoch_id}")
+            return spark.read.parquet(f"{state}/{name}/epoch={epoch_id}")
+
+        typed = staged(B.conform_transactions(batch), "batch")
+        # A row without a delivery day is older than any other.
+        day = F.coalesce("run_date", F.lit("0001-01-01").cast("date"))
+        now = stored(typed.agg(F.max("transaction_date").alias("max_date"), F.min(day).alias("first_day"),
+                               F.max(day).alias("last_day")), "progress").first()
+        progress = _earlier(spark, f"{state}/progress", epoch_id)
+        if progress is None:
+            stored(deduplicate(typed, ["transaction_id"], newest).withColumn("late", F.lit(False)), "versions")
+            stored(typed.limit(0), "late_rows")
+            stored(_changes(spark.read.parquet(f"{state}/versions/epoch={epoch_id}"), None), "changes")
+            return
+        max_date, last_day = progress.agg(F.max("max_date"), F.max("last_day")).first()
+
+        # Rows of a newer delivery win whatever else they hold, so of the versions they
+        # replace only what was counted is read.
+        newer = None in (now["first_day"], last_day) or now["first_day"] > last_day
+        columns = ["transaction_id", "transaction_date", "amount"] if newer else B.SILVER_TRANSACTION_COLUMNS
+        versions = _earlier(spark, f"{state}/versions", epoch_id).select(*columns, "late", "epoch")
+        known = staged(deduplicate(_null_safe_keys(versions, typed, "left_semi"), ["transaction_id"], [F.desc("epoch")]), "known")
+
+        old = F.lit(False)
+        if max_date is not None:
+            old = F.coalesce(F.col("transaction_date") < F.date_sub(F.lit(max_date.isoformat()).cast("date"), lateness_days), F.lit(False))
+        only_old = typed.groupBy("transaction_id").agg(F.every(old).alias("late")).where("late")
+        late = staged(_null_safe_keys(only_old, known, "left_anti").unionByName(known.where("late").select("transaction_id", "late")), "late")
+        stored(_null_safe_keys(typed, late, "left_semi"), "late_rows")
+
+        replaced = known.where(~F.col("late"))
+        rivals = _null_safe_keys(typed, late, "left_anti")
+        if not newer:
+            rivals = rivals.unionByName(replaced.select(*columns))
+        winners = deduplicate(rivals, ["transaction_id"], newest).withColumn("late", F.lit(False))
+        counted = stored(winners.unionByName(late, allowMissingColumns=True), "versions").where(~F.col("late"))
+        stored(_changes(counted, replaced), "changes")
+
+    with shuffles_freed(spark):
+        return run_available(file_stream(spark, bronze_path, schema, max_files), handle, checkpoint, "daily_totals")
 
 
 def current_totals(spark: SparkSession, state: str) -> DataFrame:
-    """The latest totals of every date: each date's row from the newest epoch that refreshed it."""
-    t = spark.read.parquet(f"{state}/totals")
-    latest = t.groupBy("transaction_date").agg(F.max("epoch").alias("epoch"))
-    j = t.join(latest, t["transaction_date"].eqNullSafe(latest["transaction_date"]) & (t["epoch"] == latest["epoch"]),
-               "left_semi")
-    return j.drop("epoch").where(F.col("nb_transactions").isNotNull())
+    """The totals of every date that has rows: the sum of all changes to it."""
+    measures = ("nb_rows", "nb_transactions", "cents", "high_value_count")
+    left = (
+        spark.read.parquet(f"{state}/changes").groupBy("transaction_date", "other_amount")
+        .agg(*[F.sum(m).alias(m) for m in measures]).where(F.col("nb_rows") > 0)
+    )
+    exact, rest = F.sum("cents").cast("double"), F.sum(F.col("other_amount") * F.col("nb_rows"))
+    return left.groupBy("transaction_date").agg(
+        F.sum("nb_transactions").alias("nb_transactions"),
+        F.coalesce(exact + rest, exact, rest).alias("total_amount"),
+        F.sum("high_value_count").alias("high_value_count"),
+    )
 
 
 def late_rows(spark: SparkSession, state: str) -> DataFrame:
